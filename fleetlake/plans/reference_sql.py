@@ -28,10 +28,13 @@ FROM (
 )
 """
 
-_TYPED_FIELDS = ",\n    ".join(
-    [f"CASE WHEN json_type(j, '$.payload.{r}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
-     f"THEN CAST(json_extract(j, '$.payload.{r}') AS DOUBLE) END AS {r}" for r in _READINGS]
-    + [f"CASE WHEN json_type(j, '$.payload.{t}') = 'VARCHAR' THEN json_extract_string(j, '$.payload.{t}') END AS {t}"
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+
+# Payload fields, reading the last occurrence of a repeated key.
+_PAYLOAD_FIELDS = ",\n    ".join(
+    [f"max(CASE WHEN key = '{r}' AND type IN {_NUMBER_TYPES} THEN CAST(value AS DOUBLE) END) AS {r}"
+     for r in _READINGS]
+    + [f"max(CASE WHEN key = '{t}' AND type = 'VARCHAR' THEN json_extract_string(value, '$') END) AS {t}"
        for t in ["ignition", "driver_id"]])
 
 SILVER_EVENTS_SQL = f"""
@@ -42,12 +45,24 @@ ranked AS (
                                          ORDER BY enqueued_time, sequence_number) END AS rk
   FROM bronze
 ),
+kept AS (SELECT * FROM ranked WHERE rk = 1),
+payload_kv AS (
+  SELECT k.sequence_number, e.key, arg_max(e.value, e.id) AS value, arg_max(e.type, e.id) AS type
+  FROM kept k, json_each(k.j, '$.payload') e
+  WHERE json_type(k.j, '$.payload') = 'OBJECT'
+  GROUP BY k.sequence_number, e.key
+),
+payload AS (
+  SELECT sequence_number,
+    {_PAYLOAD_FIELDS}
+  FROM payload_kv GROUP BY sequence_number
+),
 typed AS (
-  SELECT vehicle_id, timestamp,
-    CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id') END AS event_id,
-    CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN json_extract_string(j, '$.event_type') END AS event_type,
-    {_TYPED_FIELDS}
-  FROM ranked WHERE rk = 1
+  SELECT k.vehicle_id, k.timestamp,
+    CASE WHEN json_type(k.j, '$.event_id') = 'VARCHAR' THEN json_extract_string(k.j, '$.event_id') END AS event_id,
+    CASE WHEN json_type(k.j, '$.event_type') = 'VARCHAR' THEN json_extract_string(k.j, '$.event_type') END AS event_type,
+    p.* EXCLUDE (sequence_number)
+  FROM kept k LEFT JOIN payload p USING (sequence_number)
 )
 SELECT event_id, vehicle_id, timestamp, event_type, {", ".join(_READINGS)}, ignition, driver_id,
        event_id IS NOT NULL AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL AS is_valid,
