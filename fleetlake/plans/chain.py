@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bronze as bronze_ops
 from ..operators import enrich, silver, trips
-from ..sources import read_messages, read_table
+from ..sources import read_messages, read_table, table_path
 
 # Pinned clocks.  Every job takes its clock as a parameter; these defaults
 # make repeated runs over the same lake give the same answer.
@@ -25,36 +25,71 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return bronze_ops.bronze_ingest(read_messages(spark, root))
 
 
-def silver_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+def silver_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Silver trip events from all captured messages, as one batch (nothing is late).
 
     Reads the capture directly: the deduplication aggregate also folds
-    redelivered copies, which saves bronze's separate shuffle.
+    redelivered copies, which saves bronze's separate shuffle.  Jobs that
+    read silver several times pass ``reuse=True``: when the cluster names a
+    shared checkpoint folder, silver is then parsed once, checkpointed there
+    (which also cuts the lineage back to the raw JSON) and shared by every
+    such job of the session over the same, unchanged capture.
     """
-    return silver.silver_from_messages(read_messages(spark, root), as_of)
+    events = silver.silver_from_messages(read_messages(spark, root), as_of)
+    if not spark.sparkContext.getCheckpointDir():
+        return events
+    key = (id(spark), root, str(as_of), _fingerprint(spark, table_path(root, "telemetry_messages")))
+    shared = _SHARED.get(key)
+    if shared is None and reuse:
+        shared = events.checkpoint(eager=True)
+        _SHARED[key] = shared
+    return shared if shared is not None else events
 
 
-def valid_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+def share_silver(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> None:
+    """Parse silver once for the jobs that follow (when a shared checkpoint folder is configured)."""
+    silver_events(spark, root, as_of, reuse=True)
+
+
+def valid_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Silver trip events that passed validation."""
-    return silver_events(spark, root, as_of).filter("is_valid")
+    return silver_events(spark, root, as_of, reuse).filter("is_valid")
+
+
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Total size and newest modification time of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    size, newest, count = 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        size += status.getLen()
+        newest = max(newest, status.getModificationTime())
+        count += 1
+    return size, newest, count
 
 
-def enriched_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+def enriched_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Silver events with weather and region."""
-    return enrich.silver_enrich(silver_events(spark, root, as_of), read_table(spark, root, "weather_cells"))
+    return enrich.silver_enrich(silver_events(spark, root, as_of, reuse), read_table(spark, root, "weather_cells"))
 
 
-def staged_trips(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+def staged_trips(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Valid enriched events in the staging shape (``event_at``)."""
-    return trips.stage_trips(enriched_events(spark, root, as_of))
+    return trips.stage_trips(enriched_events(spark, root, as_of, reuse))
 
 
 def segments(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF,
-             extra_previous: list[str] | None = None) -> DataFrame:
+             extra_previous: list[str] | None = None, reuse: bool = False) -> DataFrame:
     """Trip segments over all valid events."""
-    return trips.trip_segments(staged_trips(spark, root, as_of), extra_previous=extra_previous)
+    return trips.trip_segments(staged_trips(spark, root, as_of, reuse), extra_previous=extra_previous)
 
 
-def daily_stats(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+def daily_stats(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Vehicle-day statistics over all segments."""
-    return trips.daily_vehicle_stats(segments(spark, root, as_of))
+    return trips.daily_vehicle_stats(segments(spark, root, as_of, reuse=reuse))

@@ -24,7 +24,7 @@ from ..operators import contracts as contract_ops
 from ..operators import control, costs, enrich, episodes, geofence, monitoring, privacy, quality, reports
 from ..operators import silver as silver_ops
 from ..operators import trips, vehicles
-from ..operators.tables import merge_rows, recent_rows
+from ..operators.tables import merge_recent
 from ..sources import read_messages, read_table
 from . import chain
 from .chain import PIPELINE_AS_OF
@@ -97,8 +97,7 @@ def daily_distance_end_to_end(spark: SparkSession, root: str, as_of=PIPELINE_AS_
 def trip_facts_upsert(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
     """Trip facts after a first full load and a merge of the last three days at ``as_of``."""
     facts = trips.trip_facts(chain.segments(spark, root, as_of))
-    since = midnight_before(as_of, LOOKBACK_DAYS)
-    return merge_rows(facts, recent_rows(facts, "event_at", since), "event_id")
+    return merge_recent(facts, "event_id", "event_at", midnight_before(as_of, LOOKBACK_DAYS))
 
 
 def daily_fleet_summary_upsert(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
@@ -106,7 +105,7 @@ def daily_fleet_summary_upsert(spark: SparkSession, root: str, as_of=PIPELINE_AS
     from ..functions.timeutil import as_date
     daily = trips.daily_facts(chain.daily_stats(spark, root, as_of))
     since = as_date(as_of) - timedelta(days=LOOKBACK_DAYS)
-    return merge_rows(daily, daily.filter(F.col("date_day") >= F.lit(since)), "vehicle_day_id")
+    return merge_recent(daily, "vehicle_day_id", "date_day", since)
 
 
 def geodesic_segment_distance(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
@@ -116,6 +115,7 @@ def geodesic_segment_distance(spark: SparkSession, root: str, as_of=PIPELINE_AS_
 
 def fuel_consumption_with_refuels(spark: SparkSession, root: str, refuel_pct: float = 5.0) -> DataFrame:
     """Fuel used per vehicle and day, counting large rises as refuels."""
+    chain.share_silver(spark, root)
     return trips.fuel_consumption(chain.valid_events(spark, root), refuel_pct)
 
 
@@ -212,6 +212,7 @@ def route_deviation_alerts(spark: SparkSession, root: str, max_m: float = 500.0)
 
 def geofence_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Forbidden-zone entries and mandatory-zone exits of gated vehicles."""
+    chain.share_silver(spark, root)
     flags = read_table(spark, root, "alert_flags")
     events = control.gate_and_canary(chain.valid_events(spark, root), flags, geofence.GEOFENCE_ALERT)
     return geofence.geofence_breaches(events, read_table(spark, root, "geofences"))
@@ -219,6 +220,7 @@ def geofence_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_alert_feed(spark: SparkSession, root: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Idle, route and geofence alerts in one shape."""
+    chain.share_silver(spark, root)
     return alert_ops.combined_feed(delivered_idle_alerts(spark, root, as_of),
                                    route_deviation_alerts(spark, root),
                                    geofence_breach_alerts(spark, root), as_of)
@@ -226,16 +228,19 @@ def combined_alert_feed(spark: SparkSession, root: str, as_of=ALERT_AS_OF) -> Da
 
 def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     """One dashboard push message per alert."""
+    chain.share_silver(spark, root)
     return alert_ops.alert_outbox(combined_alert_feed(spark, root))
 
 
 def active_alerts(spark: SparkSession, root: str, serve_at=ALERT_AS_OF) -> DataFrame:
     """Alerts younger than 24 hours at ``serve_at``."""
+    chain.share_silver(spark, root)
     return alert_ops.active_alerts(combined_alert_feed(spark, root), serve_at)
 
 
 def idle_episodes(spark: SparkSession, root: str, min_minutes: float = 5) -> DataFrame:
     """Continuous idle stretches longer than ``min_minutes``."""
+    chain.share_silver(spark, root)
     return episodes.idle_episodes(chain.valid_events(spark, root), min_minutes)
 
 
@@ -248,6 +253,7 @@ def logic_version_assignment(spark: SparkSession, root: str,
 
 def versioned_idle_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Idle episodes judged by the minimum duration of the version in force at their start."""
+    chain.share_silver(spark, root)
     runs = episodes.idle_runs(chain.valid_events(spark, root))
     keyed = runs.withColumn("timestamp", F.col("episode_start")).withColumn("event_id", F.lit(None).cast("string"))
     versioned = control.apply_logic_version(
@@ -346,6 +352,7 @@ def weekly_distance_by_vehicle(spark: SparkSession, root: str, as_of=PIPELINE_AS
 
 def trip_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """Trip facts with the vehicle's latest status and last-seen time."""
+    chain.share_silver(spark, root)
     out = reports.facts_with_vehicle(trip_facts_upsert(spark, root), vehicle_dimension(spark, root))
     return out.select(*trips.TRIP_FACT_COLUMNS, "latest_status", "last_seen_at")
 
@@ -357,6 +364,7 @@ def fleet_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles, moving vehicles, alerts and alerted vehicles."""
+    chain.share_silver(spark, root)
     return reports.fleet_overview(vehicle_dimension(spark, root), combined_alert_feed(spark, root))
 
 
@@ -419,6 +427,7 @@ def freshness_check(spark: SparkSession, root: str, check_at=CHECK_AT, days: int
 
 def key_uniqueness_checks(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate keys across the published models."""
+    chain.share_silver(spark, root)
     checks = [
         (chain.staged_trips(spark, root), "event_id", "staged_trips"),
         (chain.segments(spark, root), "event_id", "trip_segments"),
@@ -437,6 +446,7 @@ def key_uniqueness_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def not_null_checks(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the declared not-null columns of the published models."""
+    chain.share_silver(spark, root)
     checks = [
         (chain.staged_trips(spark, root), ["event_id", "vehicle_id", "event_at"], "staged_trips"),
         (chain.segments(spark, root), ["event_id"], "trip_segments"),

@@ -15,8 +15,23 @@ MESSAGE_SCHEMA = TABLE_SCHEMAS["telemetry_messages"]
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """All captured messages as a batch DataFrame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, "telemetry_messages"))
+    """All captured messages as a batch DataFrame, spread over the cluster's cores.
+
+    JSON parsing dominates every job that reads the capture.  A large
+    capture splits into many scan tasks by itself; a small one written as a
+    few large row groups would be parsed by a few tasks only, so it is
+    spread round-robin over all cores first (a shuffle of a small input).
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, "telemetry_messages"))
+    return spread_small_input(messages)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",

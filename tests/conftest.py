@@ -18,9 +18,11 @@ def lake(scale: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
     session = build_session("fleetlake-tests", master="local[*]",
-                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+                                  "spark.checkpoint.dir": checkpoints})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
