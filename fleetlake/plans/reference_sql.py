@@ -117,3 +117,263 @@ SELECT vehicle_id || '_' || strftime(CAST(event_at AS DATE), '%Y-%m-%d') AS vehi
        max(fuel_level_percent) - min(fuel_level_percent) AS est_fuel_consumed_percent
 FROM seg GROUP BY vehicle_id, CAST(event_at AS DATE)
 """
+
+# ---------------------------------------------------------------------------
+# Further models, built from the statements above as common table expressions.
+
+BILLING_AS_OF_SQL = "DATE '2025-03-16'"
+ALERT_AS_OF_SQL = "TIMESTAMP '2025-03-17 00:10:00'"
+PRIVACY_CUTOFF_SQL = "TIMESTAMP '2025-03-12 00:00:00'"
+
+_SILVER = f"silver AS ({SILVER_EVENTS_SQL})"
+_VALID = "valid AS (SELECT * FROM silver WHERE is_valid)"
+_SEGMENTS = f"seg AS ({TRIP_SEGMENTS_SQL})"
+_DAILY = f"daily AS ({DAILY_VEHICLE_STATS_SQL})"
+_FACTS = ("facts AS (SELECT event_id, vehicle_id, event_at, event_type, latitude, longitude, region, speed_kmh, "
+          "duration_seconds, distance_km, fuel_level_percent, weather_condition, CAST(event_at AS DATE) AS date_day "
+          "FROM seg)")
+
+BRONZE_INGEST_SQL = f"""
+SELECT sequence_number, raw_payload, enqueued_time, partition_id, vehicle_id, timestamp,
+       CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month,
+       CAST(day(timestamp) AS INTEGER) AS day
+FROM ({BRONZE_ROWS_SQL})
+"""
+
+SILVER_ENRICH_SQL = f"""
+WITH {_SILVER},
+cells AS (SELECT DISTINCT grid_lat, grid_lon, weather_lookup FROM weather_cells)
+SELECT s.*, coalesce(c.weather_lookup, 'Unknown') AS weather_condition, 'EU-West' AS region
+FROM silver s LEFT JOIN cells c
+  ON c.grid_lat = CAST(round(CAST(s.latitude AS DECIMAL(18, 8)), 0) AS BIGINT)
+ AND c.grid_lon = CAST(round(CAST(s.longitude AS DECIMAL(18, 8)), 0) AS BIGINT)
+"""
+
+TRIP_FACTS_SQL = f"WITH {_SEGMENTS}, {_FACTS} SELECT * FROM facts"
+
+GEODESIC_SEGMENT_DISTANCE_SQL = f"""
+WITH {_SEGMENTS}
+SELECT event_id, vehicle_id, event_at, distance_km AS speed_distance_km,
+       2 * 6371.0 * asin(sqrt(least(1.0,
+         pow(sin(radians(latitude - prev_lat) / 2), 2)
+         + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2)))) AS geodesic_km
+FROM seg
+"""
+
+VEHICLE_STATE_SQL = f"""
+WITH {_SILVER}, {_VALID}
+SELECT vehicle_id, max(timestamp) AS last_seen,
+  arg_max({{'lat': latitude, 'lon': longitude}}, (timestamp, event_id))
+      FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS current_location,
+  arg_max(CASE WHEN speed_kmh >= 1 THEN 'moving' WHEN ignition = 'on' THEN 'idle' ELSE 'stopped' END,
+          (timestamp, event_id)) FILTER (WHERE speed_kmh IS NOT NULL) AS status,
+  arg_max(fuel_level_percent, (timestamp, event_id)) FILTER (WHERE fuel_level_percent IS NOT NULL) AS fuel_level
+FROM valid GROUP BY vehicle_id
+"""
+
+VEHICLE_DIMENSION_SQL = f"""
+SELECT vehicle_id, status AS latest_status, fuel_level AS latest_fuel_level, last_seen AS last_seen_at,
+       current_location.lat AS current_latitude, current_location.lon AS current_longitude,
+       {PIPELINE_AS_OF_SQL} AS dwh_updated_at
+FROM ({VEHICLE_STATE_SQL})
+"""
+
+IDLE_WINDOWS_SQL = f"""
+WITH {_SILVER}, {_VALID}
+SELECT vehicle_id, time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, timestamp) + INTERVAL 5 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS idle_ticks
+FROM valid WHERE speed_kmh < 1 AND ignition = 'on'
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+IDLE_EPISODES_SQL = f"""
+WITH {_SILVER}, {_VALID},
+marked AS (
+  SELECT vehicle_id, timestamp, event_id, coalesce(speed_kmh < 1 AND ignition = 'on', false) AS tick
+  FROM valid
+),
+runs AS (
+  SELECT *, sum(CASE WHEN tick THEN 0 ELSE 1 END) OVER (PARTITION BY vehicle_id ORDER BY timestamp, event_id
+                                                       ROWS UNBOUNDED PRECEDING) AS run_id
+  FROM marked
+),
+episodes AS (
+  SELECT vehicle_id, min(timestamp) AS episode_start, max(timestamp) AS episode_end, CAST(count(*) AS BIGINT) AS ticks
+  FROM runs WHERE tick GROUP BY vehicle_id, run_id
+)
+SELECT vehicle_id, episode_start, episode_end, ticks,
+       CAST((epoch_us(episode_end) - epoch_us(episode_start)) // 1000000 AS BIGINT) AS duration_seconds
+FROM episodes WHERE epoch_us(episode_end) - epoch_us(episode_start) > 300000000
+"""
+
+FUEL_CONSUMPTION_WITH_REFUELS_SQL = f"""
+WITH {_SILVER}, {_VALID},
+pairs AS (
+  SELECT vehicle_id, timestamp,
+         fuel_level_percent - lag(fuel_level_percent) OVER (PARTITION BY vehicle_id ORDER BY timestamp, event_id) AS delta,
+         lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp, event_id) AS prev_ts
+  FROM valid WHERE fuel_level_percent IS NOT NULL
+)
+SELECT vehicle_id, CAST(timestamp AS DATE) AS date_day, CAST(count(*) AS BIGINT) AS pairs,
+       coalesce(sum(-delta) FILTER (WHERE delta < 0), 0.0) AS consumed_percent,
+       CAST(count(*) FILTER (WHERE delta > 5) AS BIGINT) AS refuel_count,
+       coalesce(sum(delta) FILTER (WHERE delta > 5), 0.0) AS refuelled_percent
+FROM pairs WHERE prev_ts IS NOT NULL GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH b AS ({BRONZE_ROWS_SQL}),
+lagged AS (SELECT timestamp, (epoch_us(enqueued_time) // 1000000) - (epoch_us(timestamp) // 1000000) AS lag_s
+           FROM b WHERE timestamp IS NOT NULL)
+SELECT CAST(timestamp AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE lag_s > 600) AS BIGINT) AS late_messages,
+       CAST(count(*) FILTER (WHERE lag_s < 0) AS BIGINT) AS early_messages,
+       CAST(max(lag_s) AS BIGINT) AS max_lag_seconds
+FROM lagged GROUP BY ALL
+"""
+
+_COST = "CAST(usage_quantity AS DECIMAL(18, 2)) * CAST(list_price AS DECIMAL(18, 2))"
+
+DAILY_COST_BY_SKU_SQL = f"""
+SELECT usage_date, sku_name, CAST(sum(usage_quantity) AS DECIMAL(28, 2)) AS dbu_consumed,
+       CAST(sum({_COST}) AS DECIMAL(38, 4)) AS estimated_cost
+FROM billing_usage WHERE usage_date >= {BILLING_AS_OF_SQL} - INTERVAL 30 DAY
+GROUP BY ALL
+"""
+
+COSTLIEST_JOBS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_cost DESC, job_id) AS INTEGER) AS rank, job_id, total_cost
+FROM (SELECT usage_metadata.job_id AS job_id, CAST(sum({_COST}) AS DECIMAL(38, 4)) AS total_cost
+      FROM billing_usage
+      WHERE usage_date >= {BILLING_AS_OF_SQL} - INTERVAL 30 DAY AND usage_metadata.job_id IS NOT NULL
+      GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+BUDGET_BURN_SQL = f"""
+SELECT CAST(coalesce(sum({_COST}), 0) AS DECIMAL(38, 4)) AS current_spend, 2000 AS budget_limit,
+       CAST(coalesce(sum({_COST}), 0) AS DOUBLE) / 2000 * 100 AS burn_percent
+FROM billing_usage
+WHERE year(usage_date) = year({BILLING_AS_OF_SQL}) AND month(usage_date) = month({BILLING_AS_OF_SQL})
+"""
+
+COST_ANOMALIES_SQL = f"""
+WITH d AS (SELECT usage_date, CAST(sum({_COST}) AS DECIMAL(38, 4)) AS daily_cost FROM billing_usage GROUP BY 1),
+w AS (
+  SELECT usage_date, daily_cost,
+         avg(CAST(daily_cost AS DOUBLE)) OVER win AS avg_7d,
+         stddev_samp(CAST(daily_cost AS DOUBLE)) OVER win AS stddev_7d
+  FROM d WINDOW win AS (ORDER BY usage_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT usage_date, daily_cost, avg_7d, stddev_7d, CAST(daily_cost AS DOUBLE) - avg_7d AS cost_excess,
+       CASE WHEN CAST(daily_cost AS DOUBLE) > avg_7d * 1.5 THEN 'High Anomaly'
+            WHEN CAST(daily_cost AS DOUBLE) > avg_7d * 1.2 THEN 'Medium Warning' ELSE 'Normal' END AS status
+FROM w WHERE usage_date >= {BILLING_AS_OF_SQL} - INTERVAL 30 DAY
+"""
+
+COST_PER_EVENT_SQL = f"""
+WITH {_SILVER}, {_VALID},
+c AS (SELECT usage_date, CAST(sum({_COST}) AS DECIMAL(38, 4)) AS cost FROM billing_usage GROUP BY 1),
+e AS (SELECT CAST(timestamp AS DATE) AS usage_date, count(*) AS n FROM valid GROUP BY 1)
+SELECT c.usage_date, c.cost, CAST(coalesce(e.n, 0) AS BIGINT) AS events,
+       CASE WHEN coalesce(e.n, 0) > 0 THEN CAST(c.cost AS DOUBLE) / e.n END AS cost_per_event,
+       CASE WHEN coalesce(e.n, 0) > 0 THEN CAST(c.cost AS DOUBLE) / e.n <= 0.001 END AS within_target
+FROM c LEFT JOIN e USING (usage_date)
+"""
+
+WEEKLY_DISTANCE_BY_VEHICLE_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}
+SELECT vehicle_id, CAST(count(*) AS BIGINT) AS segments, sum(distance_km) AS total_km
+FROM facts WHERE date_day >= DATE '2025-03-10' GROUP BY 1
+"""
+
+SPEED_BY_HOUR_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}
+SELECT CAST(hour(event_at) AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS facts, avg(speed_kmh) AS avg_speed_kmh
+FROM facts GROUP BY 1
+"""
+
+EVENT_HOTSPOTS_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}
+SELECT CAST(floor(latitude / 0.1) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.1) AS BIGINT) AS cell_lon,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles
+FROM facts WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+"""
+
+FLEET_DAILY_KPIS_SQL = f"""
+WITH {_SEGMENTS}, {_DAILY}
+SELECT date_day, CAST(count(*) AS BIGINT) AS vehicles, sum(total_distance_km) AS total_km, avg(avg_speed_kmh) AS avg_speed_kmh
+FROM daily GROUP BY 1
+"""
+
+NEGATIVE_DISTANCE_CHECK_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}
+SELECT event_id, vehicle_id, event_at, speed_kmh, distance_km FROM facts WHERE distance_km < 0
+"""
+
+ORPHAN_VEHICLE_CHECK_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}
+SELECT vehicle_id, CAST(count(*) AS BIGINT) AS fact_rows, min(event_at) AS first_event_at, max(event_at) AS last_event_at
+FROM facts WHERE vehicle_id NOT IN (SELECT vehicle_id FROM fleet_vehicles) GROUP BY 1
+"""
+
+PLANNER_VIEW_SQL = f"""
+WITH {_SILVER}, {_VALID}
+SELECT event_id, vehicle_id, timestamp, event_type, speed_kmh, heading, fuel_level_percent, engine_temp_c, ignition
+FROM valid
+"""
+
+OPT_OUT_EXCLUSION_SQL = f"""
+WITH {_SILVER}, {_VALID},
+o AS (SELECT driver_id, min(opted_out_at) AS since FROM driver_opt_outs GROUP BY 1)
+SELECT v.event_id, v.vehicle_id, v.timestamp, v.driver_id, v.latitude, v.longitude, v.speed_kmh
+FROM valid v LEFT JOIN o ON v.driver_id = o.driver_id
+WHERE o.since IS NULL OR v.timestamp < timezone('UTC', o.since)
+"""
+
+RETENTION_PURGE_SQL = f"""
+WITH {_SILVER}
+SELECT event_id, vehicle_id, timestamp, event_type, is_valid FROM silver
+WHERE timestamp IS NULL OR timestamp >= TIMESTAMP '2025-03-10 00:00:00'
+"""
+
+FRESHNESS_CHECK_SQL = f"""
+WITH {_SILVER}, {_VALID}
+SELECT max(timestamp) AS newest_event_at,
+       CAST(epoch(TIMESTAMP '2025-03-17 12:00:00') - (epoch_us(max(timestamp)) // 1000000) AS BIGINT) AS age_seconds,
+       coalesce(max(timestamp) >= TIMESTAMP '2025-03-15 12:00:00', false) AS passed
+FROM valid
+"""
+
+VEHICLE_MASTER_ENRICHMENT_SQL = f"""
+WITH e AS ({SILVER_ENRICH_SQL})
+SELECT e.event_id, e.vehicle_id, e.timestamp, e.event_type, e.latitude, e.longitude, e.speed_kmh, e.is_valid,
+       e.weather_condition, e.region, f.vehicle_type, f.fuel_capacity_l
+FROM e LEFT JOIN fleet_vehicles f ON e.vehicle_id = f.vehicle_id
+"""
+
+REGION_ENRICHMENT_SQL = f"""
+WITH e AS ({SILVER_ENRICH_SQL}),
+ranked AS (
+  SELECT e.event_id, e.vehicle_id, e.timestamp, e.latitude, e.longitude, e.is_valid, r.region AS box,
+         row_number() OVER (PARTITION BY e.rowid_ ORDER BY r.priority, r.region) AS rk
+  FROM (SELECT *, row_number() OVER () AS rowid_ FROM e) e
+  LEFT JOIN region_boxes r
+    ON e.latitude BETWEEN r.min_lat AND r.max_lat AND e.longitude BETWEEN r.min_lon AND r.max_lon
+)
+SELECT event_id, vehicle_id, timestamp, latitude, longitude, is_valid, coalesce(box, 'EU-West') AS region
+FROM ranked WHERE rk = 1
+"""
+
+SUBJECT_EXPORT_SQL = f"""
+WITH {_SILVER}
+SELECT event_id, vehicle_id, timestamp, event_type, latitude, longitude, speed_kmh, driver_id, is_valid
+FROM silver WHERE driver_id IN (SELECT driver_id FROM driver_opt_outs)
+"""
+
+GDPR_AUDIT_RAW_SQL = f"""
+WITH {_SILVER}
+SELECT CAST(count(*) FILTER (WHERE timestamp < {PRIVACY_CUTOFF_SQL}) AS BIGINT) AS old_rows
+FROM silver
+"""

@@ -50,6 +50,8 @@ def _norm(value):
         return None
     if type(value).__name__ == "Decimal":
         return float(value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

@@ -14,6 +14,37 @@ CASES = [
     ("daily_vehicle_stats", reference_sql.DAILY_VEHICLE_STATS_SQL),
 ]
 
+MORE_CASES = [
+    ("bronze_ingest", reference_sql.BRONZE_INGEST_SQL),
+    ("silver_enrich", reference_sql.SILVER_ENRICH_SQL),
+    ("trip_facts_upsert", reference_sql.TRIP_FACTS_SQL),
+    ("geodesic_segment_distance", reference_sql.GEODESIC_SEGMENT_DISTANCE_SQL),
+    ("vehicle_state", reference_sql.VEHICLE_STATE_SQL),
+    ("vehicle_dimension", reference_sql.VEHICLE_DIMENSION_SQL),
+    ("idle_windows", reference_sql.IDLE_WINDOWS_SQL),
+    ("idle_episodes", reference_sql.IDLE_EPISODES_SQL),
+    ("fuel_consumption_with_refuels", reference_sql.FUEL_CONSUMPTION_WITH_REFUELS_SQL),
+    ("late_arrival_report", reference_sql.LATE_ARRIVAL_REPORT_SQL),
+    ("daily_cost_by_sku", reference_sql.DAILY_COST_BY_SKU_SQL),
+    ("costliest_jobs", reference_sql.COSTLIEST_JOBS_SQL),
+    ("budget_burn", reference_sql.BUDGET_BURN_SQL),
+    ("cost_anomalies", reference_sql.COST_ANOMALIES_SQL),
+    ("cost_per_event", reference_sql.COST_PER_EVENT_SQL),
+    ("weekly_distance_by_vehicle", reference_sql.WEEKLY_DISTANCE_BY_VEHICLE_SQL),
+    ("speed_by_hour", reference_sql.SPEED_BY_HOUR_SQL),
+    ("event_hotspots", reference_sql.EVENT_HOTSPOTS_SQL),
+    ("fleet_daily_kpis", reference_sql.FLEET_DAILY_KPIS_SQL),
+    ("negative_distance_check", reference_sql.NEGATIVE_DISTANCE_CHECK_SQL),
+    ("orphan_vehicle_check", reference_sql.ORPHAN_VEHICLE_CHECK_SQL),
+    ("planner_view", reference_sql.PLANNER_VIEW_SQL),
+    ("opt_out_exclusion", reference_sql.OPT_OUT_EXCLUSION_SQL),
+    ("retention_purge", reference_sql.RETENTION_PURGE_SQL),
+    ("freshness_check", reference_sql.FRESHNESS_CHECK_SQL),
+    ("vehicle_master_enrichment", reference_sql.VEHICLE_MASTER_ENRICHMENT_SQL),
+    ("region_enrichment", reference_sql.REGION_ENRICHMENT_SQL),
+    ("subject_export", reference_sql.SUBJECT_EXPORT_SQL),
+]
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
@@ -21,11 +52,16 @@ def test_matches_reference_sql(spark, scale, name, sql):
     root = lake(scale)
     df = getattr(queries, name)(spark, root)
     cols, expected = duck_run(root, sql)
-    if name == "trip_segments":
-        cols = [c for c in cols]
-        df = df.select(*cols)
-    else:
-        df = df.select(*cols)
+    df = df.select(*cols)
+    assert_rows_equal(spark_rows(df), expected, rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_models_match_reference_sql(spark, scale, name, sql):
+    root = lake(scale)
+    cols, expected = duck_run(root, sql)
+    df = getattr(queries, name)(spark, root).select(*cols)
     assert_rows_equal(spark_rows(df), expected, rel=1e-9, abs_tol=1e-9)
 
 
