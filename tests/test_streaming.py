@@ -135,3 +135,58 @@ def test_vehicle_state_stream_equals_batch(spark, tmp_path):
     batch = queries.vehicle_state(spark, root)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def _silver_by_day(spark, root):
+    silver = queries.silver_validate_dedup(spark, root, AS_OF).withColumns(
+        {"year": F.year("timestamp"), "month": F.month("timestamp"), "day": F.dayofmonth("timestamp")})
+    days = sorted({r.day for r in silver.select("day").distinct().collect() if r.day is not None})
+    return silver, days
+
+
+def test_idle_episode_stream_equals_batch(spark, tmp_path):
+    from fleetlake.streaming import detectors
+    root = lake("sf0.01")
+    silver, days = _silver_by_day(spark, root)
+    silver_path, out, ckpt = str(tmp_path / "silver"), str(tmp_path / "episodes"), str(tmp_path / "ckpt")
+    for d in days:
+        silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
+        detectors.start_idle_episodes(spark, silver_path, out, ckpt).awaitTermination()
+    streamed = detectors.episodes_table(spark, out)
+    batch = queries.idle_episodes(spark, root)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_geofence_stream_equals_batch(spark, tmp_path):
+    from fleetlake.streaming import detectors
+    root = lake("sf0.01")
+    silver, days = _silver_by_day(spark, root)
+    silver_path, out, ckpt = str(tmp_path / "silver"), str(tmp_path / "geo"), str(tmp_path / "ckpt")
+    zones = spark.read.parquet(f"{root}/geofences.parquet")
+    for d in days:
+        silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
+        detectors.start_geofence_alerts(spark, silver_path, f"{root}/alert_flags.parquet", zones, out,
+                                        ckpt).awaitTermination()
+    streamed = spark.read.parquet(f"{out}/geofence_alerts").drop("batch_id")
+    batch = queries.geofence_breach_alerts(spark, root)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_route_stream_equals_batch(spark, tmp_path):
+    from fleetlake.streaming import detectors
+    root = lake("sf0.001")
+    silver, days = _silver_by_day(spark, root)
+    silver_path, out, ckpt = str(tmp_path / "silver"), str(tmp_path / "route"), str(tmp_path / "ckpt")
+    routes = spark.read.parquet(f"{root}/planned_routes.parquet")
+    for d in days[:3]:
+        silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
+    for d in days[3:]:
+        silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
+        detectors.start_route_alerts(spark, silver_path, f"{root}/alert_flags.parquet", routes, out, ckpt,
+                                     trigger={"availableNow": True}).awaitTermination()
+    streamed = spark.read.parquet(out).drop("batch_id")
+    batch = queries.route_deviation_alerts(spark, root)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
