@@ -411,8 +411,7 @@ def contract_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Bronze scored against completeness, validity, ingest-age and duplicate targets."""
-    b = chain.bronze(spark, root)
-    return quality.quality_scorecard(b, contract_ops.validate_contract(b))
+    return quality.quality_scorecard(contract_ops.validate_contract(chain.bronze(spark, root)))
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:

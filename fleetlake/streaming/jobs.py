@@ -260,3 +260,29 @@ def start_vehicle_state(spark: SparkSession, silver_path: str, state_path: str,
 def vehicle_state_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The state table in the published shape (provenance columns dropped)."""
     return current_vehicle_state(spark, state_path).select(*vehicles.STATE_COLUMNS)
+
+
+# -------------------------------------------------------------- contracts ---
+
+def start_quarantine(spark: SparkSession, bronze_path: str, rejected_path: str, accepted_path: str,
+                     checkpoint_root: str, as_of=None, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Judge streamed bronze messages by the event contract and route them.
+
+    Two file-sink queries over the same bronze stream: rejects (with raw
+    text, broken rules and quarantine time) go to the dead-letter table and
+    accepted messages to the table the silver job reads.  Each has its own
+    checkpoint, so a restart neither loses nor duplicates a message.
+    """
+    from ..operators import contracts
+    src = stream_table(spark, bronze_path, BRONZE_SCHEMA)
+    verdicts = contracts.validate_contract(src)
+    stamp = F.lit(as_of_instant(as_of)) if as_of is not None else F.current_timestamp()
+    rejected = (verdicts.filter(~F.col("is_valid"))
+                .select("sequence_number", "enqueued_time", "schema_version", "rules", "raw_payload",
+                        stamp.alias("quarantined_at")))
+    accepted = verdicts.filter(F.col("is_valid")).drop("schema_version", "is_valid", "rules")
+    q1 = _trigger(rejected.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_root}/rejected"),
+                  trigger).start(rejected_path)
+    q2 = _trigger(accepted.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_root}/accepted")
+                  .partitionBy(*DATE_PARTITIONS), trigger).start(accepted_path)
+    return q1, q2

@@ -213,3 +213,20 @@ def test_upsert_partitions_touches_only_changed_dates(spark, tmp_path):
     rows = sorted((r.event_id, r.distance_km) for r in spark.read.parquet(path).collect())
     assert rows == [("e1", 1.0), ("e2", 5.0), ("e3", 3.0)]
     assert sorted(p.name for p in (tmp_path / "facts" / "date_day=2025-03-01").iterdir()) == untouched
+
+
+def test_control_table_rewrite_and_version_seeds(spark, tmp_path):
+    path = str(tmp_path / "flags")
+    control.default_flag_seeds(spark, "2025-03-01").write.parquet(path)
+    flags = spark.read.parquet(path)
+    out = tables.rewrite_table(spark, control.disable_alert(flags, "idle_detection", "2025-03-02"), path)
+    assert {r.alert_type: r.enabled for r in out.collect()}["idle_detection"] is False
+    versions = control.default_version_seeds(spark, "2025-01-01")
+    seeded = control.seed_config(versions.limit(1), versions, ["feature_name", "version"])
+    assert seeded.count() == 2
+    assert control.seed_config(seeded, versions, ["feature_name", "version"]).count() == 2
+    closed = control.close_version(seeded, "idle_detection_threshold", "v1.0", "2025-02-01")
+    promoted = control.promote_version(closed, "idle_detection_threshold", "v2.0-beta")
+    rows = {r.version: r for r in promoted.collect()}
+    assert rows["v1.0"].valid_to == datetime(2025, 2, 1)
+    assert rows["v2.0-beta"].is_active and rows["v2.0-beta"].target_audience == "ALL"

@@ -190,3 +190,43 @@ def test_route_stream_equals_batch(spark, tmp_path):
     batch = queries.route_deviation_alerts(spark, root)
     assert streamed.count() == batch.count() > 0
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_quarantine_stream_routes_every_message_once(spark, tmp_path):
+    root = lake("sf0.001")
+    bronze_path = str(tmp_path / "bronze")
+    bronze_ops.bronze_ingest(read_messages(spark, root)).write.partitionBy("year", "month", "day").parquet(bronze_path)
+    rejected, accepted = str(tmp_path / "rejected"), str(tmp_path / "accepted")
+    for q in jobs.start_quarantine(spark, bronze_path, rejected, accepted, str(tmp_path / "ckpt"), as_of=AS_OF):
+        q.awaitTermination()
+    for q in jobs.start_quarantine(spark, bronze_path, rejected, accepted, str(tmp_path / "ckpt"), as_of=AS_OF):
+        q.awaitTermination()
+    rej = spark.read.parquet(rejected)
+    acc = spark.read.parquet(accepted)
+    expected = queries.contract_quarantine(spark, root, AS_OF)
+    assert rej.count() == expected.count() > 0
+    assert rej.count() + acc.count() == queries.bronze_ingest(spark, root).count()
+    assert rej.select("sequence_number").intersect(acc.select("sequence_number")).count() == 0
+
+
+def test_enrich_stream_and_evolving_reads(spark, tmp_path):
+    from fleetlake.streaming import sinks
+    root = lake("sf0.001")
+    silver_path = str(tmp_path / "silver")
+    (queries.silver_validate_dedup(spark, root, AS_OF)
+     .withColumns({"year": F.year("timestamp"), "month": F.month("timestamp"), "day": F.dayofmonth("timestamp")})
+     .write.partitionBy("year", "month", "day").parquet(silver_path))
+    out = str(tmp_path / "enriched")
+    grid = spark.read.parquet(f"{root}/weather_cells.parquet")
+    jobs.start_enrich(spark, silver_path, grid, out, str(tmp_path / "ckpt")).awaitTermination()
+    streamed = spark.read.parquet(out).drop("year", "month", "day")
+    batch = queries.silver_enrich(spark, root, AS_OF)
+    assert streamed.count() == batch.count()
+    keys = ["vehicle_id", "timestamp", "weather_condition", "region"]
+    assert streamed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+    evolving = str(tmp_path / "evolving")
+    sinks.append_evolving(batch.limit(5), evolving)
+    sinks.append_evolving(batch.limit(5).withColumn("vehicle_type", F.lit("van")), evolving)
+    merged = sinks.read_evolving(spark, evolving)
+    assert "vehicle_type" in merged.columns
+    assert merged.filter(F.col("vehicle_type").isNull()).count() == 5
