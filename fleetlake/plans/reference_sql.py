@@ -377,3 +377,242 @@ WITH {_SILVER}
 SELECT CAST(count(*) FILTER (WHERE timestamp < {PRIVACY_CUTOFF_SQL}) AS BIGINT) AS old_rows
 FROM silver
 """
+
+_IDLE_OUTCOMES = f"""
+WITH {_SILVER}, {_VALID},
+flag AS (SELECT * FROM alert_flags WHERE alert_type = 'idle_detection' AND enabled),
+win AS (
+  SELECT vehicle_id, time_bucket(INTERVAL 5 MINUTE, timestamp) + INTERVAL 5 MINUTE AS window_end
+  FROM valid WHERE speed_kmh < 1 AND ignition = 'on'
+  GROUP BY ALL HAVING count(*) >= 5
+),
+cand AS (
+  SELECT w.vehicle_id, 'idle_detection' AS alert_type, 'Vehicle idle > 5 min' AS message,
+         w.window_end AS detection_time, f.max_alerts_per_minute AS cap
+  FROM win w, flag f
+  WHERE f.canary_vehicle_ids IS NULL OR len(f.canary_vehicle_ids) = 0
+     OR list_contains(f.canary_vehicle_ids, 'ALL') OR list_contains(f.canary_vehicle_ids, w.vehicle_id)
+),
+per_vehicle AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY detection_time) AS rv FROM cand
+),
+per_minute AS (
+  SELECT *, CASE WHEN rv = 1 THEN row_number() OVER (PARTITION BY rv = 1, time_bucket(INTERVAL 1 MINUTE, detection_time)
+                                                   ORDER BY detection_time, vehicle_id) END AS rm
+  FROM per_vehicle
+)
+SELECT vehicle_id, alert_type, message, detection_time, {ALERT_AS_OF_SQL} AS alert_timestamp,
+       CAST(epoch({ALERT_AS_OF_SQL}) - (epoch_us(detection_time) // 1000000) AS BIGINT) AS latency_seconds,
+       CASE WHEN rv > 1 OR rm > cap THEN 'dead_letter' ELSE 'delivered' END AS outcome,
+       CASE WHEN rv > 1 THEN 'rate_limit_exceeded' WHEN rm > cap THEN 'minute_limit_exceeded' END AS failure_reason
+FROM per_minute
+"""
+
+IDLE_ALERT_STREAM_SQL = _IDLE_OUTCOMES
+
+STAGED_ALERTS_SQL = f"""
+SELECT vehicle_id, alert_type, message, alert_timestamp AS triggered_at, detection_time, latency_seconds
+FROM ({_IDLE_OUTCOMES}) WHERE outcome = 'delivered'
+"""
+
+MUTED_VEHICLE_SUPPRESSION_SQL = f"""
+SELECT a.vehicle_id, a.alert_type, a.message, a.detection_time, a.alert_timestamp, a.latency_seconds
+FROM ({_IDLE_OUTCOMES}) a
+WHERE a.outcome = 'delivered' AND NOT EXISTS (
+  SELECT 1 FROM muted_vehicles m
+  WHERE m.vehicle_id = a.vehicle_id AND timezone('UTC', m.muted_at) <= a.detection_time
+    AND (m.muted_until IS NULL OR timezone('UTC', m.muted_until) > a.detection_time))
+"""
+
+ALERT_LATENCY_METRICS_SQL = f"""
+SELECT alert_type, avg(latency_seconds) AS avg_latency,
+       CAST(list_sort(list(latency_seconds))[CAST(ceil(0.95 * count(*)) AS BIGINT)] AS BIGINT) AS p95_latency,
+       max(latency_seconds) AS max_latency, CAST(count(*) AS BIGINT) AS alert_count, {ALERT_AS_OF_SQL} AS log_time
+FROM ({_IDLE_OUTCOMES}) WHERE outcome = 'delivered' GROUP BY alert_type
+"""
+
+_DLQ = f"(SELECT *, {ALERT_AS_OF_SQL} AS dlq_ingest_time FROM ({_IDLE_OUTCOMES}) WHERE outcome = 'dead_letter')"
+
+DEAD_LETTER_VOLUME_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, dlq_ingest_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, dlq_ingest_time) + INTERVAL 5 MINUTE AS window_end,
+       alert_type, failure_reason, CAST(count(*) AS BIGINT) AS blocked_alert_count
+FROM {_DLQ} d WHERE dlq_ingest_time > {ALERT_AS_OF_SQL} - INTERVAL 1 HOUR GROUP BY ALL
+"""
+
+ALERT_STORM_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS blocked_last_minute FROM {_DLQ} d
+WHERE dlq_ingest_time > {ALERT_AS_OF_SQL} - INTERVAL 1 MINUTE AND dlq_ingest_time <= {ALERT_AS_OF_SQL}
+HAVING count(*) > 1000
+"""
+
+NOISIEST_VEHICLES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id, n AS blocked_count
+FROM (SELECT vehicle_id, CAST(count(*) AS BIGINT) AS n FROM {_DLQ} d
+      WHERE dlq_ingest_time >= TIMESTAMP '2025-03-16 00:00:00' GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+KILL_SWITCH_VOLUME_SQL = f"""
+SELECT time_bucket(INTERVAL 1 MINUTE, log_time) AS minute_start,
+       time_bucket(INTERVAL 1 MINUTE, log_time) + INTERVAL 1 MINUTE AS minute_end,
+       CAST(sum(alert_count) AS BIGINT) AS alerts_sent
+FROM ({ALERT_LATENCY_METRICS_SQL}) m
+WHERE alert_type = 'idle_detection' AND log_time > {ALERT_AS_OF_SQL} - INTERVAL 1 HOUR GROUP BY ALL
+"""
+
+LATENCY_ROLLUP_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, log_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, log_time) + INTERVAL 5 MINUTE AS window_end, alert_type,
+       avg(avg_latency) AS avg_latency_s, max(p95_latency) AS p95_latency_s, max(max_latency) AS max_latency_s
+FROM ({ALERT_LATENCY_METRICS_SQL}) m WHERE log_time > {ALERT_AS_OF_SQL} - INTERVAL 1 HOUR GROUP BY ALL
+"""
+
+SEED_CONFIG_SQL = f"""
+WITH seeds(alert_type, enabled, canary_vehicle_ids, max_alerts_per_minute) AS (VALUES
+  ('idle_detection', true, ['VEH000101', 'VEH000102'], 100),
+  ('route_deviation', false, CAST([] AS VARCHAR[]), 50),
+  ('geofence_breach', false, ['VEH000103'], 200),
+  ('speeding', false, CAST(NULL AS VARCHAR[]), 60))
+SELECT alert_type, enabled, canary_vehicle_ids, max_alerts_per_minute, timezone('UTC', updated_at) AS updated_at
+FROM alert_flags
+UNION ALL
+SELECT alert_type, enabled, canary_vehicle_ids, max_alerts_per_minute, {PIPELINE_AS_OF_SQL}
+FROM seeds WHERE alert_type NOT IN (SELECT alert_type FROM alert_flags)
+"""
+
+CONFIG_UPDATE_SQL = f"""
+SELECT alert_type, CASE WHEN alert_type = 'idle_detection' THEN false ELSE enabled END AS enabled,
+       canary_vehicle_ids, max_alerts_per_minute,
+       CASE WHEN alert_type = 'idle_detection' THEN {PIPELINE_AS_OF_SQL} ELSE timezone('UTC', updated_at) END AS updated_at
+FROM alert_flags
+"""
+
+ACTIVE_LOGIC_VERSION_SQL = """
+SELECT feature_name, version, parameters_json, target_audience, timezone('UTC', valid_from) AS valid_from
+FROM logic_versions WHERE feature_name = 'idle_detection_threshold' AND is_active
+ORDER BY valid_from DESC, version DESC LIMIT 1
+"""
+
+LOGIC_VERSION_ASSIGNMENT_SQL = f"""
+WITH {_SILVER}, {_VALID},
+canary AS (SELECT DISTINCT unnest(canary_vehicle_ids) AS vehicle_id FROM alert_flags WHERE alert_type = 'idle_detection'),
+v AS (SELECT version, parameters_json, target_audience, timezone('UTC', valid_from) AS vf, timezone('UTC', valid_to) AS vt
+      FROM logic_versions WHERE feature_name = 'idle_detection_threshold' AND is_active),
+cand AS (
+  SELECT e.event_id, e.vehicle_id, e.timestamp, v.version, v.parameters_json,
+         row_number() OVER (PARTITION BY e.event_id, e.vehicle_id, e.timestamp
+                            ORDER BY CASE WHEN v.target_audience = 'CANARY' THEN 0 ELSE 1 END, v.vf DESC, v.version DESC) AS rk
+  FROM valid e LEFT JOIN v
+    ON v.vf <= e.timestamp AND (v.vt IS NULL OR e.timestamp < v.vt)
+   AND (v.target_audience = 'ALL' OR (v.target_audience = 'CANARY'
+        AND e.vehicle_id IN (SELECT vehicle_id FROM canary WHERE vehicle_id <> 'ALL')))
+)
+SELECT event_id, vehicle_id, timestamp, version, parameters_json FROM cand WHERE rk = 1
+"""
+
+BUDGET_STATUS_SQL = f"""
+WITH s AS (SELECT environment, sum({_COST}) AS spend FROM billing_usage
+           WHERE usage_date >= DATE '2025-03-01' AND usage_date <= {BILLING_AS_OF_SQL} GROUP BY 1)
+SELECT b.environment, b.monthly_budget, CAST(coalesce(s.spend, 0) AS DECIMAL(38, 4)) AS spend,
+       CAST(coalesce(s.spend, 0) AS DOUBLE) / 16 * 31 AS forecast,
+       coalesce(s.spend, 0) >= b.monthly_budget * 0.8 AS reached_80,
+       coalesce(s.spend, 0) >= b.monthly_budget AS reached_100,
+       CAST(coalesce(s.spend, 0) AS DOUBLE) / 16 * 31 > CAST(b.monthly_budget AS DOUBLE) AS forecast_over
+FROM cost_budgets b LEFT JOIN s USING (environment)
+"""
+
+RECENT_VEHICLES_SQL = f"""
+SELECT * FROM ({VEHICLE_DIMENSION_SQL}) WHERE last_seen_at >= TIMESTAMP '2025-03-16 00:00:00'
+"""
+
+DAILY_FLEET_SUMMARY_UPSERT_SQL = DAILY_VEHICLE_STATS_SQL
+
+BRONZE_COMPACTION_SQL = BRONZE_INGEST_SQL
+
+_SEGMENTS_WITH_FUEL = "seg AS (" + TRIP_SEGMENTS_SQL.replace(
+    "END AS segment_qa_status\nFROM seg", "END AS segment_qa_status, prev_fuel_level_percent\nFROM seg") + ")"
+
+FUEL_VS_SPEED_SQL = f"""
+WITH {_SEGMENTS_WITH_FUEL}
+SELECT CAST(floor(speed_kmh / 10) * 10 AS INTEGER) AS band_start_kmh, CAST(count(*) AS BIGINT) AS segments,
+       coalesce(sum(prev_fuel_level_percent - fuel_level_percent)
+                FILTER (WHERE prev_fuel_level_percent - fuel_level_percent > 0), 0.0) AS fuel_drop_percent,
+       sum(distance_km) AS distance_km,
+       CASE WHEN sum(distance_km) <> 0 THEN coalesce(sum(prev_fuel_level_percent - fuel_level_percent)
+                FILTER (WHERE prev_fuel_level_percent - fuel_level_percent > 0), 0.0) / sum(distance_km) * 100 END
+         AS drop_per_100km
+FROM seg WHERE speed_kmh IS NOT NULL GROUP BY 1
+"""
+
+FUEL_RANGE_CHECK_SQL = f"""
+SELECT vehicle_id, latest_fuel_level FROM ({VEHICLE_DIMENSION_SQL})
+WHERE latest_fuel_level < 0 OR latest_fuel_level > 100
+"""
+
+TRIP_DRILLDOWN_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}, dim AS ({VEHICLE_DIMENSION_SQL})
+SELECT f.*, d.latest_status, d.last_seen_at FROM facts f LEFT JOIN dim d USING (vehicle_id)
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH {_SILVER}, b AS ({BRONZE_ROWS_SQL}),
+bd AS (SELECT CAST(timestamp AS DATE) AS event_date, count(*) AS bronze_rows,
+              count(*) FILTER (WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL)
+              - count(DISTINCT (vehicle_id, timestamp)) FILTER (WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL)
+              AS duplicate_rows
+       FROM b GROUP BY 1),
+sd AS (SELECT CAST(timestamp AS DATE) AS event_date, count(*) AS silver_rows,
+              count(*) FILTER (WHERE NOT is_valid) AS invalid_rows FROM silver GROUP BY 1)
+SELECT coalesce(bd.event_date, sd.event_date) AS event_date,
+       CAST(coalesce(bronze_rows, 0) AS BIGINT) AS bronze_rows, CAST(coalesce(duplicate_rows, 0) AS BIGINT) AS duplicate_rows,
+       CAST(coalesce(silver_rows, 0) AS BIGINT) AS silver_rows, CAST(coalesce(invalid_rows, 0) AS BIGINT) AS invalid_rows,
+       CAST(coalesce(bronze_rows, 0) - coalesce(duplicate_rows, 0) - coalesce(silver_rows, 0) AS BIGINT) AS missing_rows
+FROM bd FULL OUTER JOIN sd ON bd.event_date IS NOT DISTINCT FROM sd.event_date
+"""
+
+ANONYMIZE_HISTORY_SQL = f"""
+WITH {_SILVER}
+SELECT event_id,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL} THEN sha256(vehicle_id) ELSE vehicle_id END AS vehicle_id,
+       timestamp, event_type,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL}
+            THEN CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) ELSE latitude END AS latitude,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL}
+            THEN CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) ELSE longitude END AS longitude,
+       speed_kmh, heading, fuel_level_percent, engine_temp_c, ignition, driver_id, is_valid, validation_error, processed_at,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL} THEN TIMESTAMP '2025-06-10 00:00:00' END AS anonymized_at
+FROM silver
+"""
+
+GDPR_AUDIT_SQL = f"""
+WITH a AS ({ANONYMIZE_HISTORY_SQL}),
+c AS (SELECT count(*) FILTER (WHERE timestamp < {PRIVACY_CUTOFF_SQL}) AS old_rows,
+             count(*) FILTER (WHERE timestamp < {PRIVACY_CUTOFF_SQL} AND vehicle_id IS NOT NULL
+                               AND NOT regexp_full_match(vehicle_id, '[0-9a-fA-F]{{64}}')) AS bad_identifier_rows,
+             count(*) FILTER (WHERE timestamp < {PRIVACY_CUTOFF_SQL} AND (
+                 (latitude IS NOT NULL AND latitude <> CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE))
+              OR (longitude IS NOT NULL AND longitude <> CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE))))
+               AS precise_coordinate_rows
+      FROM a)
+SELECT CAST(old_rows AS BIGINT) AS old_rows, CAST(bad_identifier_rows AS BIGINT) AS bad_identifier_rows,
+       CAST(precise_coordinate_rows AS BIGINT) AS precise_coordinate_rows,
+       bad_identifier_rows = 0 AND precise_coordinate_rows = 0 AS passed
+FROM c
+"""
+
+NOT_NULL_CHECKS_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}, {_DAILY}, enr AS ({SILVER_ENRICH_SQL}), dim AS ({VEHICLE_DIMENSION_SQL}),
+counts AS (
+  SELECT 'staged_trips' AS model, 'event_id' AS column_name, count(*) FILTER (WHERE event_id IS NULL) AS n FROM enr WHERE is_valid
+  UNION ALL SELECT 'staged_trips', 'vehicle_id', count(*) FILTER (WHERE vehicle_id IS NULL) FROM enr WHERE is_valid
+  UNION ALL SELECT 'staged_trips', 'event_at', count(*) FILTER (WHERE timestamp IS NULL) FROM enr WHERE is_valid
+  UNION ALL SELECT 'trip_segments', 'event_id', count(*) FILTER (WHERE event_id IS NULL) FROM seg
+  UNION ALL SELECT 'daily_vehicle_stats', 'vehicle_day_id', count(*) FILTER (WHERE vehicle_day_id IS NULL) FROM daily
+  UNION ALL SELECT 'daily_vehicle_stats', 'vehicle_id', count(*) FILTER (WHERE vehicle_id IS NULL) FROM daily
+  UNION ALL SELECT 'trip_facts_upsert', 'event_id', count(*) FILTER (WHERE event_id IS NULL) FROM facts
+  UNION ALL SELECT 'trip_facts_upsert', 'vehicle_id', count(*) FILTER (WHERE vehicle_id IS NULL) FROM facts
+  UNION ALL SELECT 'vehicle_dimension', 'vehicle_id', count(*) FILTER (WHERE vehicle_id IS NULL) FROM dim
+)
+SELECT model, column_name, CAST(n AS BIGINT) AS null_rows, n = 0 AS passed FROM counts
+"""
