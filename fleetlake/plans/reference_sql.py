@@ -616,3 +616,266 @@ counts AS (
 )
 SELECT model, column_name, CAST(n AS BIGINT) AS null_rows, n = 0 AS passed FROM counts
 """
+
+BRONZE_REPLAY_SQL = SILVER_EVENTS_SQL.replace(
+    "  FROM bronze\n),\nkept AS",
+    "  FROM bronze WHERE CAST(timestamp AS DATE) BETWEEN DATE '2025-03-10' AND DATE '2025-03-11'\n),\nkept AS")
+
+KEY_UNIQUENESS_CHECKS_SQL = f"""
+WITH {_SEGMENTS}, {_FACTS}, {_DAILY}, enr AS ({SILVER_ENRICH_SQL}), st AS ({VEHICLE_STATE_SQL}),
+keys AS (
+  SELECT 'staged_trips' AS model, 'event_id' AS key_column, event_id AS key_value FROM enr WHERE is_valid
+  UNION ALL SELECT 'trip_segments', 'event_id', event_id FROM seg
+  UNION ALL SELECT 'daily_vehicle_stats', 'vehicle_day_id', vehicle_day_id FROM daily
+  UNION ALL SELECT 'trip_facts_upsert', 'event_id', event_id FROM facts
+  UNION ALL SELECT 'daily_fleet_summary_upsert', 'vehicle_day_id', vehicle_day_id FROM daily
+  UNION ALL SELECT 'vehicle_state', 'vehicle_id', vehicle_id FROM st
+  UNION ALL SELECT 'vehicle_dimension', 'vehicle_id', vehicle_id FROM st
+)
+SELECT model, key_column, key_value, CAST(count(*) AS BIGINT) AS occurrences
+FROM keys WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATENCY_BREACH_SQL = f"""
+WITH r AS ({LATENCY_ROLLUP_SQL}), hot AS (SELECT * FROM r WHERE p95_latency_s > 10)
+SELECT h.alert_type, h.window_start, h.p95_latency_s, p.p95_latency_s AS previous_p95_latency_s
+FROM hot h JOIN hot p ON p.alert_type = h.alert_type AND p.window_start = h.window_start - INTERVAL 5 MINUTE
+"""
+
+_VERSION_EPISODES = f"""
+WITH {_SILVER}, {_VALID},
+marked AS (SELECT vehicle_id, timestamp, event_id, coalesce(speed_kmh < 1 AND ignition = 'on', false) AS tick FROM valid),
+runs AS (SELECT *, sum(CASE WHEN tick THEN 0 ELSE 1 END) OVER (PARTITION BY vehicle_id ORDER BY timestamp, event_id
+                                                          ROWS UNBOUNDED PRECEDING) AS run_id FROM marked),
+ep AS (SELECT vehicle_id, min(timestamp) AS episode_start, max(timestamp) AS episode_end, CAST(count(*) AS BIGINT) AS ticks
+       FROM runs WHERE tick GROUP BY vehicle_id, run_id),
+canary AS (SELECT DISTINCT unnest(canary_vehicle_ids) AS vehicle_id FROM alert_flags WHERE alert_type = 'idle_detection'),
+v AS (SELECT version, parameters_json, target_audience, timezone('UTC', valid_from) AS vf, timezone('UTC', valid_to) AS vt
+      FROM logic_versions WHERE feature_name = 'idle_detection_threshold' AND is_active),
+cand AS (
+  SELECT e.*, v.version, v.parameters_json,
+         row_number() OVER (PARTITION BY e.vehicle_id, e.episode_start
+                            ORDER BY CASE WHEN v.target_audience = 'CANARY' THEN 0 ELSE 1 END, v.vf DESC, v.version DESC) AS rk
+  FROM ep e LEFT JOIN v
+    ON v.vf <= e.episode_start AND (v.vt IS NULL OR e.episode_start < v.vt)
+   AND (v.target_audience = 'ALL' OR (v.target_audience = 'CANARY'
+        AND e.vehicle_id IN (SELECT vehicle_id FROM canary WHERE vehicle_id <> 'ALL')))
+)
+SELECT vehicle_id, episode_start, episode_end, ticks,
+       CAST((epoch_us(episode_end) - epoch_us(episode_start)) // 1000000 AS BIGINT) AS duration_seconds, version,
+       coalesce(CASE WHEN json_valid(parameters_json)
+                          AND json_type(parameters_json, '$.min_duration_minutes') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                     THEN CAST(json_extract(parameters_json, '$.min_duration_minutes') AS DOUBLE) END, 5.0) AS min_minutes
+FROM cand WHERE rk = 1
+"""
+
+VERSIONED_IDLE_EPISODES_SQL = f"""
+SELECT * FROM ({_VERSION_EPISODES})
+WHERE epoch_us(episode_end) - epoch_us(episode_start) > min_minutes * 60000000
+"""
+
+_GATE = """
+  (SELECT * FROM alert_flags WHERE alert_type = '{t}' AND enabled) f
+  WHERE (f.canary_vehicle_ids IS NULL OR len(f.canary_vehicle_ids) = 0 OR list_contains(f.canary_vehicle_ids, 'ALL')
+         OR list_contains(f.canary_vehicle_ids, e.vehicle_id))
+"""
+
+ROUTE_DEVIATION_ALERTS_SQL = f"""
+WITH {_SILVER}, {_VALID},
+ev AS (SELECT e.* FROM valid e, {_GATE.format(t='route_deviation')} AND e.latitude IS NOT NULL AND e.longitude IS NOT NULL),
+pts AS (SELECT DISTINCT route_id, seq, vehicle_id, lat, lon FROM planned_routes WHERE lat IS NOT NULL AND lon IS NOT NULL),
+rt AS (SELECT vehicle_id, route_id, list([lat, lon] ORDER BY seq) AS p FROM pts GROUP BY ALL),
+legs AS (
+  SELECT vehicle_id, route_id, p[i] AS a, p[CASE WHEN len(p) = 1 THEN i ELSE i + 1 END] AS b
+  FROM rt, range(1, greatest(len(p) - 1, 1) + 1) AS t(i)
+),
+d AS (
+  SELECT e.vehicle_id, e.timestamp, l.route_id,
+         6371000.0 * radians(e.longitude) * cos(radians(e.latitude)) AS px, 6371000.0 * radians(e.latitude) AS py,
+         6371000.0 * radians(l.a[2]) * cos(radians(e.latitude)) AS ax, 6371000.0 * radians(l.a[1]) AS ay,
+         6371000.0 * radians(l.b[2]) * cos(radians(e.latitude)) AS bx, 6371000.0 * radians(l.b[1]) AS by_
+  FROM ev e JOIN legs l USING (vehicle_id)
+),
+t AS (
+  SELECT *, CASE WHEN (bx - ax) * (bx - ax) + (by_ - ay) * (by_ - ay) > 0
+                 THEN greatest(0.0, least(1.0, ((px - ax) * (bx - ax) + (py - ay) * (by_ - ay))
+                                               / ((bx - ax) * (bx - ax) + (by_ - ay) * (by_ - ay)))) ELSE 0.0 END AS tt
+  FROM d
+),
+m AS (
+  SELECT vehicle_id, timestamp, route_id,
+         min(sqrt((px - (ax + tt * (bx - ax))) ** 2 + (py - (ay + tt * (by_ - ay))) ** 2)) AS distance_m
+  FROM t GROUP BY ALL
+)
+SELECT vehicle_id, 'route_deviation' AS alert_type, 'Vehicle deviated from route > 500m' AS message,
+       timestamp AS detection_time, route_id, distance_m
+FROM m WHERE distance_m > 500
+"""
+
+GEOFENCE_BREACH_ALERTS_SQL = f"""
+WITH {_SILVER}, {_VALID},
+ev AS (SELECT e.vehicle_id, e.timestamp, e.event_id, e.latitude AS lat, e.longitude AS lon
+       FROM valid e, {_GATE.format(t='geofence_breach')} AND e.latitude IS NOT NULL AND e.longitude IS NOT NULL),
+z0 AS (SELECT zone_id, kind, ring FROM geofences WHERE ring IS NOT NULL),
+z AS (
+  SELECT zone_id, kind,
+         CASE WHEN len(ring) >= 2 AND ring[1] = ring[len(ring)] THEN ring[1:len(ring) - 1] ELSE ring END AS r
+  FROM z0
+),
+zc AS (SELECT * FROM z WHERE len(r) >= 3),
+inside AS (
+  SELECT e.vehicle_id, e.timestamp, e.event_id, zc.zone_id, zc.kind,
+         list_sum(list_transform(range(1, len(zc.r) + 1), lambda i: CASE
+           WHEN (zc.r[i].lat > e.lat) <> (zc.r[(i % len(zc.r)) + 1].lat > e.lat)
+            AND e.lon < (zc.r[(i % len(zc.r)) + 1].lon - zc.r[i].lon) * (e.lat - zc.r[i].lat)
+                        / (zc.r[(i % len(zc.r)) + 1].lat - zc.r[i].lat) + zc.r[i].lon
+           THEN 1 ELSE 0 END)) % 2 = 1 AS is_in
+  FROM ev e CROSS JOIN zc
+),
+seq AS (
+  SELECT *, lag(is_in) OVER (PARTITION BY vehicle_id, zone_id ORDER BY timestamp, event_id) AS prev_in FROM inside
+)
+SELECT vehicle_id, zone_id, 'geofence_breach' AS alert_type,
+       CASE WHEN kind = 'forbidden' THEN 'Vehicle entered forbidden zone' ELSE 'Vehicle left mandatory zone' END AS message,
+       timestamp AS detection_time
+FROM seq
+WHERE (kind = 'forbidden' AND is_in AND NOT coalesce(prev_in, false))
+   OR (kind = 'mandatory' AND NOT is_in AND coalesce(prev_in, false))
+"""
+
+COMBINED_ALERT_FEED_SQL = f"""
+SELECT alert_type, vehicle_id, message, detection_time, alert_timestamp, CAST(NULL AS VARCHAR) AS source_key
+FROM ({_IDLE_OUTCOMES}) WHERE outcome = 'delivered'
+UNION ALL
+SELECT alert_type, vehicle_id, message, detection_time, {ALERT_AS_OF_SQL}, route_id FROM ({ROUTE_DEVIATION_ALERTS_SQL})
+UNION ALL
+SELECT alert_type, vehicle_id, message, detection_time, {ALERT_AS_OF_SQL}, zone_id FROM ({GEOFENCE_BREACH_ALERTS_SQL})
+"""
+
+ACTIVE_ALERTS_SQL = f"""
+SELECT * FROM ({COMBINED_ALERT_FEED_SQL})
+WHERE alert_timestamp > {ALERT_AS_OF_SQL} - INTERVAL 86400 SECOND AND alert_timestamp <= {ALERT_AS_OF_SQL}
+"""
+
+FLEET_OVERVIEW_SQL = f"""
+WITH dim AS ({VEHICLE_DIMENSION_SQL}), feed AS ({COMBINED_ALERT_FEED_SQL})
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM dim) AS vehicles,
+       (SELECT CAST(count(*) AS BIGINT) FROM dim WHERE latest_status = 'moving') AS moving_vehicles,
+       (SELECT CAST(count(*) AS BIGINT) FROM feed) AS alerts,
+       (SELECT CAST(count(DISTINCT vehicle_id) AS BIGINT) FROM feed WHERE vehicle_id IN (SELECT vehicle_id FROM dim))
+         AS vehicles_with_alerts
+"""
+
+_NUM = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+_BOUNDS = [("latitude", -90, 90), ("longitude", -180, 180), ("speed_kmh", 0, None), ("heading", 0, 360),
+           ("fuel_level_percent", 0, 100)]
+_TEXT_FIELDS = ["event_id", "timestamp", "vehicle_id", "event_type", "schema_version"]
+_READ_FIELDS = ["latitude", "longitude", "speed_kmh", "heading", "fuel_level_percent", "engine_temp_c"]
+
+
+def _bound_check(field, low, high):
+    parts = []
+    if low is not None:
+        parts.append(f"CAST(json_extract(js, '$.payload.{field}') AS DOUBLE) < {low}")
+    if high is not None:
+        parts.append(f"CAST(json_extract(js, '$.payload.{field}') AS DOUBLE) > {high}")
+    return f"(json_type(js, '$.payload.{field}') IN {_NUM} AND ({' OR '.join(parts)}))"
+
+
+CONTRACT_VALIDATION_SQL = f"""
+WITH m AS (SELECT DISTINCT sequence_number, decode(body) AS raw FROM telemetry_messages),
+p AS (
+  SELECT sequence_number, raw,
+         CASE WHEN json_valid(raw) THEN raw END AS js0
+  FROM m
+),
+q AS (
+  SELECT *,
+    CASE WHEN js0 IS NOT NULL AND json_type(js0) = 'OBJECT'
+          AND (len(json_keys(js0)) <> len(list_distinct(json_keys(js0)))
+               OR (json_type(js0, '$.payload') = 'OBJECT'
+                   AND len(json_keys(js0, '$.payload')) <> len(list_distinct(json_keys(js0, '$.payload')))))
+         THEN true ELSE false END AS dup
+  FROM p
+),
+r AS (
+  SELECT sequence_number, raw, CASE WHEN dup THEN NULL ELSE js0 END AS js,
+         coalesce(CASE WHEN js0 IS NOT NULL AND json_type(js0) = 'OBJECT' AND json_type(js0, '$.schema_version') = 'VARCHAR'
+                       THEN json_extract_string(js0, '$.schema_version') END, '1.0.0') AS schema_version
+  FROM q
+),
+v AS (
+  SELECT sequence_number, schema_version, js,
+    CASE
+      WHEN schema_version <> '1.0.0' THEN ['unknown_version']
+      WHEN js IS NULL THEN ['json']
+      WHEN json_type(js) <> 'OBJECT' THEN ['type']
+      ELSE list_sort(list_filter([
+        CASE WHEN {" OR ".join(f"(json_type(js, '$.{f}') IS NOT NULL AND json_type(js, '$.{f}') <> 'VARCHAR')" for f in _TEXT_FIELDS)}
+               OR (json_type(js, '$.payload') IS NOT NULL AND json_type(js, '$.payload') <> 'OBJECT')
+               OR {" OR ".join(f"(json_type(js, '$.payload.{f}') IS NOT NULL AND json_type(js, '$.payload.{f}') NOT IN {_NUM})" for f in _READ_FIELDS)}
+               OR (json_type(js, '$.payload.diagnostic_codes') IS NOT NULL
+                   AND (json_type(js, '$.payload.diagnostic_codes') <> 'ARRAY'
+                        OR NOT coalesce(list_bool_and(list_transform(json_extract(js, '$.payload.diagnostic_codes[*]'),
+                                                                    lambda x: json_type(x) = 'VARCHAR')), true)))
+             THEN 'type' END,
+        CASE WHEN {" OR ".join(f"json_type(js, '$.{f}') IS NULL" for f in ["event_id", "timestamp", "vehicle_id", "event_type"])}
+             THEN 'required' END,
+        CASE WHEN len(list_filter(json_keys(js), lambda k: k NOT IN
+                  ('event_id', 'timestamp', 'vehicle_id', 'event_type', 'schema_version', 'payload'))) > 0
+             THEN 'additional_property' END,
+        CASE WHEN json_type(js, '$.event_type') IS NOT NULL
+              AND (json_type(js, '$.event_type') <> 'VARCHAR'
+                   OR json_extract_string(js, '$.event_type') NOT IN ('position', 'ignition', 'diagnostic', 'alert'))
+             THEN 'enum' END,
+        CASE WHEN json_type(js, '$.vehicle_id') = 'VARCHAR'
+              AND NOT regexp_full_match(json_extract_string(js, '$.vehicle_id'), 'VEH[0-9]{{6}}')
+             THEN 'pattern' END,
+        CASE WHEN {" OR ".join(_bound_check(*b) for b in _BOUNDS)} THEN 'bound' END
+      ], lambda x: x IS NOT NULL))
+    END AS rules
+  FROM r
+)
+SELECT sequence_number, schema_version, len(rules) = 0 AS is_valid, rules FROM v
+"""
+
+CONTRACT_QUARANTINE_SQL = f"""
+WITH v AS ({CONTRACT_VALIDATION_SQL}),
+b AS (SELECT DISTINCT sequence_number, timezone('UTC', enqueued_time) AS enqueued_time, decode(body) AS raw_payload
+      FROM telemetry_messages)
+SELECT v.sequence_number, b.enqueued_time, v.schema_version, v.rules, b.raw_payload, {PIPELINE_AS_OF_SQL} AS quarantined_at
+FROM v JOIN b USING (sequence_number) WHERE NOT v.is_valid
+"""
+
+VALIDATION_ERRORS_BY_DAY_SQL = f"""
+SELECT CAST(enqueued_time AS DATE) AS error_date, schema_version, CAST(count(DISTINCT sequence_number) AS BIGINT) AS rejected_count
+FROM ({CONTRACT_QUARANTINE_SQL}) GROUP BY ALL
+"""
+
+PROCESSING_DELAY_REPORT_SQL = f"""
+WITH e AS ({SILVER_ENRICH_SQL}),
+d AS (SELECT processed_at, (epoch_us(processed_at) // 1000000) - (epoch_us(timestamp) // 1000000) AS delay
+      FROM e WHERE timestamp IS NOT NULL AND timestamp >= TIMESTAMP '2025-03-16 00:00:00')
+SELECT time_bucket(INTERVAL 5 MINUTE, processed_at) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, processed_at) + INTERVAL 5 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(list_sort(list(delay))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS BIGINT) AS p50_delay_s,
+       CAST(list_sort(list(delay))[CAST(ceil(0.95 * count(*)) AS BIGINT)] AS BIGINT) AS p95_delay_s,
+       CAST(list_sort(list(delay))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS BIGINT) AS p99_delay_s,
+       CAST(max(delay) AS BIGINT) AS max_delay_s
+FROM d GROUP BY ALL
+"""
+
+GENERALIZE_LOCATIONS_SQL = f"""
+WITH {_SILVER}
+SELECT event_id, vehicle_id,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL} THEN date_trunc('hour', timestamp) ELSE timestamp END AS timestamp,
+       event_type,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL}
+            THEN CAST(floor(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 18)) * 1000) / 1000 AS DOUBLE) ELSE latitude END AS latitude,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL}
+            THEN CAST(floor(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 18)) * 1000) / 1000 AS DOUBLE) ELSE longitude END AS longitude,
+       speed_kmh,
+       CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL} THEN NULL ELSE driver_id END AS driver_id, is_valid
+FROM silver
+"""
