@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.broadcast import small
 from ..functions.timeutil import as_utc, seconds_between, ts_lit, utc_date
 
 
@@ -45,7 +46,7 @@ def check_range(df: DataFrame, column: str, low: float, high: float) -> DataFram
 
 def check_references(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Facts whose key is missing from the dimension (exact match)."""
-    return facts.join(dim.select(key).distinct(), key, "left_anti")
+    return facts.join(small(dim.select(key).distinct()), key, "left_anti")
 
 
 def freshness(events: DataFrame, check_at, days: int = 2, time_col: str = "timestamp") -> DataFrame:

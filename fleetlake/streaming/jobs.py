@@ -9,7 +9,7 @@ partitions, so a retried batch replaces its own earlier attempt.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from ..operators import alerts as alert_ops
 from ..operators import bronze as bronze_ops
 from ..operators import control, enrich, silver, vehicles
 from ..sources.messages import stream_messages, stream_table
-from .sinks import BATCH_COLUMN, append_batch, read_if_exists
+from ..functions.timeutil import utc_date
+from .sinks import BATCH_COLUMN, append_batch
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("sequence_number", T.LongType()),
@@ -160,27 +161,37 @@ def idle_alert_batch(spark: SparkSession, window_counts: DataFrame, batch_id: in
                .select("vehicle_id", F.col("window.end").alias("window_end")))
     if ids is not None:
         windows = windows.filter(F.col("vehicle_id").isin(ids))
-    candidates = alert_ops.idle_candidates(windows)
-    history_path, dlq_path = f"{out_root}/alert_history", f"{out_root}/dead_letters"
-    seen_history = read_if_exists(spark, history_path, HISTORY_SCHEMA)
-    seen_dlq = read_if_exists(spark, dlq_path, DLQ_SCHEMA)
-    key = ["alert_type", "vehicle_id", "detection_time"]
-    if BATCH_COLUMN in seen_history.columns:
-        seen_history = seen_history.filter(F.col(BATCH_COLUMN) != batch_id)
-    if BATCH_COLUMN in seen_dlq.columns:
-        seen_dlq = seen_dlq.filter(F.col(BATCH_COLUMN) != batch_id)
-    seen = seen_history.select(*key).unionByName(seen_dlq.select(*key))
-    fresh = candidates.join(seen, key, "left_anti")
-    limited = alert_ops.limit_per_minute(alert_ops.limit_per_vehicle(fresh), flag["max_alerts_per_minute"])
-    outcomes = alert_ops.finalize_alerts(limited, as_of).persist()
+    candidates = alert_ops.idle_candidates(windows).persist()
     try:
-        delivered = alert_ops.delivered(outcomes)
-        append_batch(delivered, history_path, batch_id)
-        append_batch(alert_ops.dead_letters(outcomes, as_of), dlq_path, batch_id)
-        metrics = alert_ops.alert_latency_metrics(delivered, as_of)
-        append_batch(metrics, f"{out_root}/latency_metrics", batch_id)
+        earliest = candidates.agg(F.min("detection_time")).first()[0]
+        if earliest is None:
+            return
+        history_path, dlq_path = f"{out_root}/alert_history", f"{out_root}/dead_letters"
+        key = ["alert_type", "vehicle_id", "detection_time"]
+        # A window can only be emitted again while it is within the lateness
+        # bound, so earlier alerts need to be looked up from its date onward.
+        since = F.col("detection_date") >= F.lit(earliest.date() - timedelta(days=1))
+        seen = None
+        for path, schema in ((history_path, HISTORY_SCHEMA), (dlq_path, DLQ_SCHEMA)):
+            if not _exists(spark, path):
+                continue
+            rows = spark.read.parquet(path).filter(since & (F.col(BATCH_COLUMN) != batch_id)).select(*key)
+            seen = rows if seen is None else seen.unionByName(rows)
+        fresh = candidates if seen is None else candidates.join(seen, key, "left_anti")
+        limited = alert_ops.limit_per_minute(alert_ops.limit_per_vehicle(fresh), flag["max_alerts_per_minute"])
+        outcomes = (alert_ops.finalize_alerts(limited, as_of)
+                    .withColumn("detection_date", utc_date(F.col("detection_time"))).persist())
+        try:
+            delivered = alert_ops.delivered(outcomes).withColumn("detection_date", utc_date(F.col("detection_time")))
+            append_batch(delivered, history_path, batch_id, ("detection_date",))
+            dead = alert_ops.dead_letters(outcomes, as_of).withColumn("detection_date", utc_date(F.col("detection_time")))
+            append_batch(dead, dlq_path, batch_id, ("detection_date",))
+            metrics = alert_ops.alert_latency_metrics(alert_ops.delivered(outcomes), as_of)
+            append_batch(metrics, f"{out_root}/latency_metrics", batch_id)
+        finally:
+            outcomes.unpersist()
     finally:
-        outcomes.unpersist()
+        candidates.unpersist()
 
 
 def _exists(spark, path):

@@ -230,3 +230,26 @@ def test_enrich_stream_and_evolving_reads(spark, tmp_path):
     merged = sinks.read_evolving(spark, evolving)
     assert "vehicle_type" in merged.columns
     assert merged.filter(F.col("vehicle_type").isNull()).count() == 5
+
+
+def test_idle_alert_stream_over_many_batches_alerts_each_window_once(spark, tmp_path):
+    root = lake("sf0.01")
+    silver, days = _silver_by_day(spark, root)
+    silver_path, out_root, ckpt = str(tmp_path / "silver"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    flags_path = f"{root}/alert_flags.parquet"
+
+    def clock():
+        return datetime(2025, 3, 17, 0, 10, tzinfo=timezone.utc)
+
+    for d in days:
+        silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
+        jobs.start_idle_alerts(spark, silver_path, flags_path, out_root, ckpt, trigger={"availableNow": True},
+                               clock=clock, max_files_per_trigger=2).awaitTermination()
+    key = ["vehicle_id", "detection_time"]
+    history = spark.read.parquet(f"{out_root}/alert_history").select(*key)
+    dlq = spark.read.parquet(f"{out_root}/dead_letters").select(*key)
+    both = history.unionByName(dlq)
+    assert both.count() == both.distinct().count()
+    windows = queries.idle_windows(spark, root).select("vehicle_id", F.col("window_end").alias("detection_time"))
+    assert both.exceptAll(windows).count() == 0
+    assert both.count() == windows.count()
