@@ -237,39 +237,27 @@ def current_vehicle_state(spark: SparkSession, state_path: str) -> DataFrame:
     return latest.select("vehicle_id", "_s.*")
 
 
-def vehicle_state_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str) -> None:
-    """Merge one micro-batch into vehicle state, rewriting only the vehicles it touches."""
-    updates = vehicles.vehicle_state_with_provenance(batch.filter(F.col("is_valid"))).persist()
-    try:
-        if _exists(spark, state_path):
-            prior = spark.read.parquet(state_path).filter(F.col(BATCH_COLUMN) != batch_id)
-            if prior.columns:
-                current = (prior.join(updates.select("vehicle_id"), "vehicle_id", "left_semi")
-                           .groupBy("vehicle_id")
-                           .agg(F.max_by(F.struct(*[c for c in prior.columns if c not in ("vehicle_id", BATCH_COLUMN)]),
-                                         F.col(BATCH_COLUMN)).alias("_s"))
-                           .select("vehicle_id", "_s.*"))
-                merged = vehicles.merge_vehicle_state(current.select(*updates.columns), updates)
-            else:
-                merged = updates
-        else:
-            merged = updates
-        append_batch(merged.select(*updates.columns), state_path, batch_id)
-    finally:
-        updates.unpersist()
-
-
 def start_vehicle_state(spark: SparkSession, silver_path: str, state_path: str, checkpoint: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep each vehicle's latest state current; a late event never overwrites newer fields."""
-    events = stream_table(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)
-    writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: vehicle_state_batch(spark, df, bid, state_path)))
+    """Keep each vehicle's latest state current; a late event never overwrites newer fields.
+
+    A streaming aggregation per vehicle whose buffers (``max_by`` over
+    (timestamp, event id) for each field) live in Spark's state store, so a
+    late event simply loses the comparison.  Update mode emits only the
+    vehicles a micro-batch changed; each batch is written once into its own
+    partition and readers take each vehicle's newest row.  State grows with
+    the fleet, not with time.
+    """
+    events = stream_table(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger).filter(F.col("is_valid"))
+    state = vehicles.latest_vehicle_state(events)
+    writer = (state.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: append_batch(df, state_path, bid)))
     return _trigger(writer, trigger).start()
 
 
 def vehicle_state_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """The state table in the published shape (provenance columns dropped)."""
+    """The state table in the published shape."""
     return current_vehicle_state(spark, state_path).select(*vehicles.STATE_COLUMNS)
 
 
