@@ -67,13 +67,19 @@ def generalize(df: DataFrame, as_of, grid_deg: float = 0.001, days: int = 90,
     out = df.withColumns({
         "latitude": F.when(old, snap("latitude")).otherwise(F.col("latitude")),
         "longitude": F.when(old, snap("longitude")).otherwise(F.col("longitude")),
-        time_col: F.when(old, F.date_trunc("hour", F.col(time_col))).otherwise(F.col(time_col)),
+        time_col: F.when(old, _hour_start(F.col(time_col))).otherwise(F.col(time_col)),
     })
     if "driver_id" in df.columns:
         out = out.withColumn("driver_id", F.when(old, F.lit(None).cast("string")).otherwise(F.col("driver_id")))
     return out
 
 
+def _hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts`` (independent of the session time zone)."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour_us) * hour_us)
+
+
 def apply_retention(df: DataFrame, as_of, years: int = 5, time_col: str = "timestamp") -> DataFrame:
     """Rows kept under a retention of ``years`` calendar years (null times are kept)."""
     start = as_utc(as_of)

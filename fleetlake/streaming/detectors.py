@@ -113,10 +113,12 @@ def start_geofence_alerts(spark: SparkSession, silver_path: str, flags_path: str
 
 # ----------------------------------------------------------- idle episodes ---
 
-EPISODE_SCHEMA = T.StructType([
+# Times cross the Python boundary as epoch microseconds, so the state
+# function never depends on the session time zone.
+RUN_OUTPUT_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
-    T.StructField("episode_start", T.TimestampType()),
-    T.StructField("episode_end", T.TimestampType()),
+    T.StructField("start_us", T.LongType()),
+    T.StructField("end_us", T.LongType()),
     T.StructField("ticks", T.LongType()),
     T.StructField("duration_seconds", T.LongType()),
 ])
@@ -147,7 +149,6 @@ def _advance_runs(key, batches, state, min_minutes: float):
         last_ts, last_id, last_tick, run_start, run_end, run_ticks = state.get
     else:
         last_ts, last_id, last_tick, run_start, run_end, run_ticks = None, None, False, None, None, 0
-    frame = frame.assign(ts=frame["timestamp"].astype("datetime64[us]").astype("int64"))
     frame = frame.sort_values(["ts", "event_id"], kind="mergesort")
     if last_ts is not None:
         later = (frame["ts"] > last_ts) | ((frame["ts"] == last_ts) & (frame["event_id"] > last_id))
@@ -175,8 +176,8 @@ def _advance_runs(key, batches, state, min_minutes: float):
         return
     yield pd.DataFrame({
         "vehicle_id": vehicle,
-        "episode_start": pd.to_datetime(long_enough["min"].to_numpy(), unit="us"),
-        "episode_end": pd.to_datetime(long_enough["max"].to_numpy(), unit="us"),
+        "start_us": long_enough["min"].to_numpy(dtype=np.int64),
+        "end_us": long_enough["max"].to_numpy(dtype=np.int64),
         "ticks": long_enough["count"].to_numpy(dtype=np.int64),
         "duration_seconds": ((long_enough["max"] - long_enough["min"]) // 1_000_000).to_numpy(dtype=np.int64),
     })
@@ -195,10 +196,13 @@ def start_idle_episodes(spark: SparkSession, silver_path: str, episodes_path: st
     """Idle episodes from streamed silver events with per-vehicle run state."""
     from ..operators.alerts import is_idle_tick
     events = (stream_table(spark, silver_path, SILVER_SCHEMA).filter(F.col("is_valid"))
-              .select("vehicle_id", "timestamp", "event_id", F.coalesce(is_idle_tick(), F.lit(False)).alias("tick")))
-    runs = events.groupBy("vehicle_id").applyInPandasWithState(
+              .select("vehicle_id", F.unix_micros("timestamp").alias("ts"), "event_id",
+                      F.coalesce(is_idle_tick(), F.lit(False)).alias("tick")))
+    runs = (events.groupBy("vehicle_id").applyInPandasWithState(
         lambda key, batches, state: _advance_runs(key, batches, state, min_minutes),
-        EPISODE_SCHEMA, RUN_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        RUN_OUTPUT_SCHEMA, RUN_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .select("vehicle_id", F.timestamp_micros("start_us").alias("episode_start"),
+                F.timestamp_micros("end_us").alias("episode_end"), "ticks", "duration_seconds"))
     writer = (runs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: append_batch(df, episodes_path, bid)))
     return _trigger(writer, trigger).start()
