@@ -112,3 +112,33 @@ def route_deviations(events: DataFrame, routes: DataFrame, max_m: float = 500.0)
             .filter(F.col("distance_m") > max_m)
             .select("vehicle_id", F.lit(ROUTE_ALERT).alias("alert_type"), F.lit(ROUTE_MESSAGE).alias("message"),
                     F.col("timestamp").alias("detection_time"), "route_id", "distance_m"))
+
+
+def zone_dwell(events: DataFrame, zones: DataFrame, max_gap_s: int = 3600,
+               cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Time each vehicle spends inside each zone per UTC day, and how often it enters.
+
+    Consecutive events of a vehicle that are both inside a zone, less than
+    ``max_gap_s`` apart, add their gap (whole seconds) to the later event's
+    day; an event inside a zone its previous event was not in counts as a
+    visit.  One row per vehicle, zone and day with dwell time or a visit.
+    """
+    from ..functions.timeutil import seconds_between, utc_date
+    located = (events.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+               .select("vehicle_id", "timestamp", "event_id", "latitude", "longitude"))
+    paired = with_previous(zones_containing(located, zones, cell_deg), "vehicle_id", "timestamp", "event_id",
+                           ["inside"])
+    prev = F.coalesce(F.col("prev_inside"), F.array().cast("array<struct<zone_id:string,kind:string>>"))
+    gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
+    stayed = F.when(F.col("prev_timestamp").isNotNull() & (gap < max_gap_s),
+                    F.array_intersect(F.col("inside"), prev)).otherwise(F.array())
+    parts = F.concat(
+        F.transform(stayed, lambda z: F.struct(z["zone_id"].alias("zone_id"), gap.alias("seconds"),
+                                               F.lit(0).alias("entered"))),
+        F.transform(F.array_except(F.col("inside"), prev),
+                    lambda z: F.struct(z["zone_id"].alias("zone_id"), F.lit(0).cast("long").alias("seconds"),
+                                       F.lit(1).alias("entered"))))
+    return (paired.select("vehicle_id", utc_date(F.col("timestamp")).alias("date_day"), F.explode(parts).alias("_p"))
+            .groupBy("vehicle_id", F.col("_p.zone_id").alias("zone_id"), "date_day")
+            .agg(F.sum("_p.seconds").cast("bigint").alias("dwell_seconds"),
+                 F.sum("_p.entered").cast("bigint").alias("visits")))

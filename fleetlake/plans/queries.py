@@ -218,6 +218,12 @@ def geofence_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     return geofence.geofence_breaches(events, read_table(spark, root, "geofences"))
 
 
+def geofence_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds inside and entries per vehicle, zone and day, from consecutive valid positions."""
+    chain.share_silver(spark, root)
+    return geofence.zone_dwell(chain.valid_events(spark, root), read_table(spark, root, "geofences"))
+
+
 def combined_alert_feed(spark: SparkSession, root: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Idle, route and geofence alerts in one shape."""
     chain.share_silver(spark, root)

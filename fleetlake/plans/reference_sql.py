@@ -879,3 +879,33 @@ SELECT event_id, vehicle_id,
        CASE WHEN timestamp < {PRIVACY_CUTOFF_SQL} THEN NULL ELSE driver_id END AS driver_id, is_valid
 FROM silver
 """
+
+GEOFENCE_DWELL_TIME_SQL = f"""
+WITH {_SILVER}, {_VALID},
+ev AS (SELECT vehicle_id, timestamp, event_id, latitude AS lat, longitude AS lon FROM valid
+       WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+z0 AS (SELECT zone_id, ring FROM geofences WHERE ring IS NOT NULL),
+z AS (SELECT zone_id, CASE WHEN len(ring) >= 2 AND ring[1] = ring[len(ring)] THEN ring[1:len(ring) - 1] ELSE ring END AS r
+      FROM z0),
+zc AS (SELECT * FROM z WHERE len(r) >= 3),
+inside AS (
+  SELECT e.vehicle_id, e.timestamp, e.event_id, zc.zone_id,
+         list_sum(list_transform(range(1, len(zc.r) + 1), lambda i: CASE
+           WHEN (zc.r[i].lat > e.lat) <> (zc.r[(i % len(zc.r)) + 1].lat > e.lat)
+            AND e.lon < (zc.r[(i % len(zc.r)) + 1].lon - zc.r[i].lon) * (e.lat - zc.r[i].lat)
+                        / (zc.r[(i % len(zc.r)) + 1].lat - zc.r[i].lat) + zc.r[i].lon
+           THEN 1 ELSE 0 END)) % 2 = 1 AS is_in
+  FROM ev e CROSS JOIN zc
+),
+seq AS (
+  SELECT *, lag(is_in) OVER w AS prev_in, lag(timestamp) OVER w AS prev_ts
+  FROM inside WINDOW w AS (PARTITION BY vehicle_id, zone_id ORDER BY timestamp, event_id)
+),
+g AS (SELECT *, (epoch_us(timestamp) // 1000000) - (epoch_us(prev_ts) // 1000000) AS gap FROM seq)
+SELECT vehicle_id, zone_id, CAST(timestamp AS DATE) AS date_day,
+       CAST(coalesce(sum(gap) FILTER (WHERE is_in AND prev_in AND gap < 3600), 0) AS BIGINT) AS dwell_seconds,
+       CAST(count(*) FILTER (WHERE is_in AND NOT coalesce(prev_in, false)) AS BIGINT) AS visits
+FROM g GROUP BY ALL
+HAVING count(*) FILTER (WHERE is_in AND NOT coalesce(prev_in, false)) > 0
+    OR count(*) FILTER (WHERE is_in AND prev_in AND gap < 3600) > 0
+"""

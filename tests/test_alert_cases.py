@@ -221,3 +221,14 @@ def test_mutes_apply_at_detection_time(spark):
         "vehicle_id string, muted_at timestamp, muted_until timestamp")
     kept = sorted(r.vehicle_id for r in alerts.mute_vehicles(hist, muted).collect())
     assert kept == ["VEH000002", "VEH000003"]
+
+
+def test_zone_dwell(spark):
+    zones = spark.createDataFrame(
+        [("D1", "depot", "mandatory", [(52.0, 4.0), (52.0, 4.1), (52.1, 4.1), (52.1, 4.0)])],
+        "zone_id string, zone_name string, kind string, ring array<struct<lat:double,lon:double>>")
+    inside, outside = (52.05, 4.05), (53.0, 5.0)
+    path = [(0, inside), (1, inside), (3, inside), (4, outside), (5, inside), (125, inside)]
+    rows = [(f"e{i}", "VEH000001", T0 + timedelta(minutes=m), 0.0, "on", p[0], p[1]) for i, (m, p) in enumerate(path)]
+    out = geofence.zone_dwell(spark.createDataFrame(rows, EVENT_SCHEMA), zones).collect()
+    assert [(r.zone_id, r.dwell_seconds, r.visits) for r in out] == [("D1", 180, 2)]

@@ -79,6 +79,7 @@ MORE_CASES = [
     ("contract_validation", reference_sql.CONTRACT_VALIDATION_SQL),
     ("contract_quarantine", reference_sql.CONTRACT_QUARANTINE_SQL),
     ("validation_errors_by_day", reference_sql.VALIDATION_ERRORS_BY_DAY_SQL),
+    ("geofence_dwell_time", reference_sql.GEOFENCE_DWELL_TIME_SQL),
     ("processing_delay_report", reference_sql.PROCESSING_DELAY_REPORT_SQL),
     ("generalize_locations", reference_sql.GENERALIZE_LOCATIONS_SQL),
 ]
