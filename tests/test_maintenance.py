@@ -105,3 +105,21 @@ def test_subject_export_writes_json_lines(spark, stored, tmp_path):
     lines = [json.loads(l) for f in os.listdir(dest) if f.endswith(".json") for l in open(os.path.join(dest, f))]
     assert len(lines) == rows.count() > 0
     assert {l["driver_id"] for l in lines} == {some}
+
+
+def test_anonymize_trip_facts_partitioned_by_date(spark, stored, tmp_path):
+    root, _, _ = stored
+    facts_path = str(tmp_path / "facts")
+    queries.trip_facts_upsert(spark, root).write.partitionBy("date_day").parquet(facts_path)
+    assert maintenance.anonymize_partitions(spark, facts_path, "2025-06-10T00:00:00Z", time_col="event_at") > 0
+    audit = privacy.audit_identifiers(spark.read.parquet(facts_path), "2025-06-10T00:00:00Z", time_col="event_at")
+    assert audit.collect()[0].passed
+
+
+def test_outbox_written_once_per_batch(spark, stored, tmp_path):
+    root, _, _ = stored
+    messages = queries.alert_outbox(spark, root)
+    path = str(tmp_path / "outbox")
+    maintenance.write_outbox(messages, path, 7)
+    maintenance.write_outbox(messages, path, 7)
+    assert spark.read.parquet(path).count() == messages.count() > 0
