@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
-from ..functions.timeutil import add_months, as_date, as_utc, midnight_before, ts_lit
+from ..functions.timeutil import add_months, as_utc, midnight_before, ts_lit
 
 HEX64 = "^[0-9a-fA-F]{64}$"
 

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import math
 import uuid
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import as_date, midnight_before, utc_date
+from ..functions.timeutil import as_date, midnight_before
 from ..operators import bronze as bronze_ops
 from ..operators import privacy
 from ..operators import silver as silver_ops

@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
-from ..functions.timeutil import as_utc, midnight_before
+from ..functions.timeutil import midnight_before
 from ..operators import alerts as alert_ops
-from ..operators import bronze as bronze_ops
 from ..operators import contracts as contract_ops
 from ..operators import control, costs, enrich, episodes, geofence, monitoring, privacy, quality, reports
 from ..operators import silver as silver_ops
 from ..operators import trips, vehicles
 from ..operators.tables import merge_recent
-from ..sources import read_messages, read_table
+from ..sources import read_table
 from . import chain
 from .chain import PIPELINE_AS_OF
 
