@@ -130,3 +130,14 @@ def test_fuel_consumption_counts_refuels(spark):
     first, second = out["2025-03-04"], out["2025-03-05"]
     assert (first.pairs, first.consumed_percent, first.refuel_count, first.refuelled_percent) == (3, 2.0, 1, 14.0)
     assert (second.pairs, second.consumed_percent, second.refuel_count) == (1, 5.0, 0)
+
+
+def test_broadcast_only_under_the_measured_limits(spark):
+    from fleetlake.functions.broadcast import measure, small
+    df = spark.range(100).withColumn("payload", F.lit("x" * 100))
+    rows, size = measure(df)
+    assert rows == 100 and size > 100 * 100
+    hinted = small(df)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    assert "broadcast" not in small(df, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in small(df, max_bytes=1000)._jdf.queryExecution().analyzed().toString().lower()
