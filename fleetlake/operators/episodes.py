@@ -1,9 +1,10 @@
 """Idle episodes: continuous stretches standing still with the ignition on.
 
-A run of consecutive idle ticks starts at a tick whose previous event was
-not one; each tick belongs to the latest start at or before it.  Both steps
-use the skew-safe per-vehicle operators, and the episodes are then one
-grouped aggregate.
+Gaps and islands: numbering each event by how many non-idle events precede
+it (inclusive) gives every maximal run of idle ticks one number.  That
+running count uses the skew-safe bucketed operator, and the episodes are
+then one grouped aggregate with map-side partial aggregation, so even a
+run spanning days never gathers in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .alerts import is_idle_tick
-from .sequence import carry_forward, with_previous
+from .sequence import running_total
 
 EPISODE_COLUMNS = ["vehicle_id", "episode_start", "episode_end", "ticks", "duration_seconds"]
 DEFAULT_MIN_MINUTES = 5
@@ -20,15 +21,16 @@ DEFAULT_MIN_MINUTES = 5
 
 def idle_runs(events: DataFrame) -> DataFrame:
     """All maximal runs of idle ticks per vehicle, with no duration filter."""
-    rows = (events.select("vehicle_id", "timestamp", "event_id",
-                          F.coalesce(is_idle_tick(), F.lit(False)).alias("_tick")))
-    paired = with_previous(rows, "vehicle_id", "timestamp", "event_id", ["_tick"])
-    starts = (paired.filter("_tick")
-              .withColumn("_start", F.when(~F.coalesce(F.col("prev__tick"), F.lit(False)), F.col("timestamp"))))
-    owned = carry_forward(starts, "vehicle_id", "timestamp", "event_id", "_start", "episode_start")
+    tick = F.coalesce(is_idle_tick(), F.lit(False))
+    rows = events.select("vehicle_id", "timestamp", "event_id", tick.alias("_tick"),
+                         F.when(tick, 0).otherwise(1).alias("_breaks"))
+    numbered = running_total(rows, "vehicle_id", "timestamp", "event_id", "_breaks", "_run")
     diff_us = F.unix_micros("episode_end") - F.unix_micros("episode_start")
-    return (owned.groupBy("vehicle_id", "episode_start")
-            .agg(F.max("timestamp").alias("episode_end"), F.count(F.lit(1)).alias("ticks"))
+    return (numbered.filter("_tick")
+            .groupBy("vehicle_id", "_run")
+            .agg(F.min("timestamp").alias("episode_start"), F.max("timestamp").alias("episode_end"),
+                 F.count(F.lit(1)).alias("ticks"))
+            .drop("_run")
             .withColumn("_duration_us", diff_us)
             .withColumn("duration_seconds", F.floor(F.col("_duration_us") / 1_000_000).cast("bigint")))
 

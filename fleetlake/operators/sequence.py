@@ -92,3 +92,25 @@ def with_recent_previous(df: DataFrame, key: str, ts: str, tiebreak: str, carry:
             .withColumns({prefix + ts: F.col("_prev._t"),
                           **{prefix + c: F.col(f"_prev.{c}") for c in carry}})
             .drop("_b", "_snap", "_copy", "_prev"))
+
+
+def running_total(df: DataFrame, key: str, ts: str, tiebreak: str, value: str, out: str,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over each key's rows up to and including this one.
+
+    Balanced like :func:`with_previous`: each (key, bucket) sums locally, and
+    a per-key prefix sum over the small bucket summary enters each bucket as
+    a leading offset row.
+    """
+    rows = df.withColumns({"_b": _bucket(ts, bucket_seconds), "_real": F.lit(True)})
+    sums = rows.groupBy(key, "_b").agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sums.withColumn("_off", F.sum("_sum").over(before))
+               .filter(F.col("_off").isNotNull())
+               .select(key, "_b", F.col("_off").alias(value), F.lit(False).alias("_real")))
+    both = rows.unionByName(offsets, allowMissingColumns=True)
+    w = (Window.partitionBy(key, "_b").orderBy(F.col("_real"), F.col(ts), F.col(tiebreak))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn(out, F.sum(value).over(w))
+            .filter(F.col("_real"))
+            .drop("_b", "_real"))

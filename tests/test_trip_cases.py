@@ -141,3 +141,12 @@ def test_broadcast_only_under_the_measured_limits(spark):
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in small(df, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in small(df, max_bytes=1000)._jdf.queryExecution().analyzed().toString().lower()
+
+
+@pytest.mark.parametrize("seed", [6])
+def test_running_total_equals_plain_window(spark, seed):
+    df = _random_events(spark, seed).withColumn("one", F.when(F.col("value").isNull(), 0).otherwise(1))
+    w = Window.partitionBy("vehicle_id").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.select("event_id", F.sum("one").over(w).alias("total"))
+    got = sequence.running_total(df, "vehicle_id", "ts", "event_id", "one", "total", bucket_seconds=1800)
+    assert sorted(map(tuple, got.select("event_id", "total").collect())) == sorted(map(tuple, expected.collect()))
