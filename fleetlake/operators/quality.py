@@ -59,21 +59,29 @@ def freshness(events: DataFrame, check_at, days: int = 2, time_col: str = "times
         F.coalesce(F.col("newest_event_at") >= F.lit(at - timedelta(days=days)), F.lit(False)).alias("passed"))
 
 
-def quality_scorecard(verdicts: DataFrame) -> DataFrame:
+def scorecard_inputs(verdicts: DataFrame) -> DataFrame:
+    """The narrow per-message columns the scorecard needs, from bronze rows with contract verdicts."""
+    ok = F.from_json("raw_payload", "struct<event_id: variant, vehicle_id: variant, timestamp: variant>")
+
+    def filled(field):
+        return ok[field].isNotNull() & ~F.coalesce(F.schema_of_variant(ok[field]) == "VOID", F.lit(False))
+
+    present = filled("event_id") & filled("vehicle_id") & filled("timestamp")
+    return verdicts.select("sequence_number", F.coalesce(present, F.lit(False)).alias("complete"), "is_valid",
+                           "enqueued_time", "vehicle_id", "timestamp")
+
+
+def quality_scorecard(inputs: DataFrame) -> DataFrame:
     """Completeness, schema validity, p95 ingest age and duplicate share against their targets.
 
-    ``verdicts`` are bronze rows (one per distinct message) carrying the
-    contract verdict ``is_valid``; everything is one aggregate over one scan.
+    ``inputs`` has one row per distinct message (:func:`scorecard_inputs`);
+    everything is one aggregate over one scan.
     """
-    ok = F.from_json("raw_payload", "struct<event_id: variant, vehicle_id: variant, timestamp: variant>")
-    present = (ok["event_id"].isNotNull() & ~F.coalesce(F.schema_of_variant(ok["event_id"]) == "VOID", F.lit(False))
-               & ok["vehicle_id"].isNotNull() & ~F.coalesce(F.schema_of_variant(ok["vehicle_id"]) == "VOID", F.lit(False))
-               & ok["timestamp"].isNotNull() & ~F.coalesce(F.schema_of_variant(ok["timestamp"]) == "VOID", F.lit(False)))
     age = (F.unix_micros("enqueued_time") - F.unix_micros("timestamp")) / 1e6
     both_keys = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
-    stats = verdicts.agg(
+    stats = inputs.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.coalesce(present, F.lit(False))).alias("complete"),
+        F.count_if(F.col("complete")).alias("complete"),
         F.count_if(F.coalesce(F.col("is_valid"), F.lit(False))).alias("valid"),
         F.percentile_approx(F.when(F.col("timestamp").isNotNull(), age), 0.95, 10000).alias("age_p95"),
         F.count_if(both_keys).alias("keyed"),

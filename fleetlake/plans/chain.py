@@ -25,6 +25,22 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return bronze_ops.bronze_ingest(read_messages(spark, root))
 
 
+def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze-shaped rows of every delivery, redelivered copies included.
+
+    Copies repeat the whole message, so anything computed from one row is the
+    same for its copies.  Jobs that need only a few columns per message
+    compute them here and then keep one row per sequence number, which
+    shuffles those narrow columns instead of the message text.
+    """
+    return bronze_ops.bronze_rows(read_messages(spark, root))
+
+
+def one_per_message(df: DataFrame) -> DataFrame:
+    """Keep one row per ``sequence_number`` (copies are identical)."""
+    return df.dropDuplicates(["sequence_number"])
+
+
 def silver_events(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF, reuse: bool = False) -> DataFrame:
     """Silver trip events from all captured messages, as one batch (nothing is late).
 

@@ -73,7 +73,8 @@ def bronze_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event date: messages later than the 10-minute lateness bound, early ones and the worst lag."""
-    return monitoring.late_arrival_report(chain.bronze(spark, root))
+    rows = chain.deliveries(spark, root).select("sequence_number", "enqueued_time", "timestamp")
+    return monitoring.late_arrival_report(chain.one_per_message(rows))
 
 
 # ------------------------------------------------------------------ gold ----
@@ -387,14 +388,14 @@ def event_hotspots(spark: SparkSession, root: str, cell_deg: float = 0.1) -> Dat
 
 def contract_validation(spark: SparkSession, root: str) -> DataFrame:
     """Contract verdict per distinct message."""
-    return contract_ops.validate_contract(chain.bronze(spark, root)).select(
-        "sequence_number", "schema_version", "is_valid", "rules")
+    verdicts = contract_ops.validate_contract(chain.deliveries(spark, root))
+    return chain.one_per_message(verdicts.select("sequence_number", "schema_version", "is_valid", "rules"))
 
 
 def contract_quarantine(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
     """Rejected messages with raw text and broken rules (the dead-letter side)."""
-    _, rejected = contract_ops.quarantine(contract_ops.validate_contract(chain.bronze(spark, root)), as_of)
-    return rejected
+    _, rejected = contract_ops.quarantine(contract_ops.validate_contract(chain.deliveries(spark, root)), as_of)
+    return chain.one_per_message(rejected)
 
 
 def validation_errors_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -416,7 +417,8 @@ def contract_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Bronze scored against completeness, validity, ingest-age and duplicate targets."""
-    return quality.quality_scorecard(contract_ops.validate_contract(chain.bronze(spark, root)))
+    verdicts = contract_ops.validate_contract(chain.deliveries(spark, root))
+    return quality.quality_scorecard(chain.one_per_message(quality.scorecard_inputs(verdicts)))
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
