@@ -88,10 +88,11 @@ def geofence_breaches(events: DataFrame, zones: DataFrame, cell_deg: float = DEF
 
 def route_legs(routes: DataFrame) -> DataFrame:
     """One row per (vehicle, route) with its legs; waypoints de-duplicated and ordered by ``seq``."""
-    points = (routes.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .dropDuplicates(["route_id", "seq"]))
+    # Repeated waypoint rows are whole copies, so collecting a set removes them
+    # in the same aggregation that gathers a route's (short) waypoint list.
+    points = routes.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     grouped = (points.groupBy("vehicle_id", "route_id")
-               .agg(F.array_sort(F.collect_list(F.struct("seq", "lat", "lon"))).alias("_pts")))
+               .agg(F.array_sort(F.collect_set(F.struct("seq", "lat", "lon"))).alias("_pts")))
     n = F.size("_pts")
     legs = F.when(n == 1, F.array(F.struct(F.element_at("_pts", 1).alias("a"), F.element_at("_pts", 1).alias("b")))) \
         .otherwise(F.transform(F.sequence(F.lit(1), n - 1),
