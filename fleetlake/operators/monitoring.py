@@ -73,14 +73,28 @@ def alert_storm(dlq: DataFrame, report_at, limit: int = 1000) -> DataFrame:
     return counted.filter(F.col("blocked_last_minute") > limit)
 
 
-def kill_switch_volume(metrics: DataFrame, alert_type: str, report_at) -> DataFrame:
-    """Delivered alerts per minute of one type over the last hour (silent minutes absent)."""
-    start, _ = _since(report_at, hours=1)
+def kill_switch_volume(metrics: DataFrame, alert_type: str, report_at, zero_fill: bool = False) -> DataFrame:
+    """Delivered alerts per minute of one type over the last hour.
+
+    Minutes without logged metrics are absent by default; ``zero_fill`` lists
+    every minute of the hour, with 0 where nothing was logged.
+    """
+    start, end = _since(report_at, hours=1)
     ms, me = tumbling(F.col("log_time"), 1)
-    return (metrics.filter((F.col("alert_type") == alert_type) & (F.col("log_time") > F.lit(start)))
-            .groupBy(ms.alias("minute_start"), me.alias("minute_end"))
-            .agg(F.sum("alert_count").cast("bigint").alias("alerts_sent"))
-            .orderBy(F.col("minute_start").desc()))
+    counts = (metrics.filter((F.col("alert_type") == alert_type) & (F.col("log_time") > F.lit(start)))
+              .groupBy(ms.alias("minute_start"), me.alias("minute_end"))
+              .agg(F.sum("alert_count").cast("bigint").alias("alerts_sent")))
+    if zero_fill:
+        spark = metrics.sparkSession
+        first = start.replace(second=0, microsecond=0)
+        minutes = spark.range(0, 61).select(
+            (F.lit(first) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("minute_start"))
+        minutes = minutes.filter((F.col("minute_start") + F.expr("INTERVAL 1 MINUTE") > F.lit(start))
+                                 & (F.col("minute_start") <= F.lit(end)))
+        counts = (minutes.join(counts.drop("minute_end"), "minute_start", "left")
+                  .select("minute_start", (F.col("minute_start") + F.expr("INTERVAL 1 MINUTE")).alias("minute_end"),
+                          F.coalesce("alerts_sent", F.lit(0)).cast("bigint").alias("alerts_sent")))
+    return counts.orderBy(F.col("minute_start").desc())
 
 
 def latency_breach(rollup: DataFrame, limit_s: int = 10) -> DataFrame:

@@ -232,3 +232,17 @@ def test_zone_dwell(spark):
     rows = [(f"e{i}", "VEH000001", T0 + timedelta(minutes=m), 0.0, "on", p[0], p[1]) for i, (m, p) in enumerate(path)]
     out = geofence.zone_dwell(spark.createDataFrame(rows, EVENT_SCHEMA), zones).collect()
     assert [(r.zone_id, r.dwell_seconds, r.visits) for r in out] == [("D1", 180, 2)]
+
+
+def test_kill_switch_volume_zero_fill(spark):
+    from fleetlake.operators import monitoring
+    metrics = spark.createDataFrame(
+        [("idle_detection", 1.0, 1, 1, 3, T0 - timedelta(minutes=10)),
+         ("idle_detection", 1.0, 1, 1, 2, T0 - timedelta(minutes=10, seconds=-20))],
+        "alert_type string, avg_latency double, p95_latency bigint, max_latency bigint, alert_count bigint, "
+        "log_time timestamp")
+    sparse = monitoring.kill_switch_volume(metrics, "idle_detection", T0).collect()
+    assert [(r.minute_start, r.alerts_sent) for r in sparse] == [(T0 - timedelta(minutes=10), 5)]
+    filled = monitoring.kill_switch_volume(metrics, "idle_detection", T0, zero_fill=True).collect()
+    assert len(filled) == 61 and sum(r.alerts_sent for r in filled) == 5
+    assert {r.minute_start: r.alerts_sent for r in filled}[T0 - timedelta(minutes=10)] == 5
