@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import math
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import as_date, midnight_before
 from ..operators import bronze as bronze_ops
-from ..operators import privacy
+from ..operators import privacy, trips
 from ..operators import silver as silver_ops
-from ..operators.tables import cluster_table, overwrite_partitions, table_exists
+from ..operators.tables import cluster_table, overwrite_partitions, table_exists, upsert_partitions
 
 DATE_PARTITIONS = ["year", "month", "day"]
 
@@ -153,3 +154,24 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created in the same run."""
     hpath, fs = _hadoop_fs(spark, path)
     fs.delete(hpath, True)
+
+
+def recent_trip_facts(enriched: DataFrame, as_of, days: int = 3, max_gap_s: int = 3600) -> DataFrame:
+    """Trip facts of segments ending on or after midnight ``days`` before ``as_of``, from enriched events.
+
+    Only events from one segment gap before the cut-off onward are read (a
+    literal filter the Parquet reader can prune on), which is enough for the
+    first segment after the cut-off to find its predecessor.
+    """
+    cutoff = midnight_before(as_of, days)
+    window = enriched.filter(F.col("timestamp") >= F.lit(cutoff - timedelta(seconds=max_gap_s)))
+    facts = trips.trip_facts(trips.trip_segments(trips.stage_trips(window), max_gap_s))
+    return facts.filter(F.col("event_at") >= F.lit(cutoff))
+
+
+def refresh_trip_facts(spark: SparkSession, enriched: DataFrame, facts_path: str, as_of, days: int = 3) -> None:
+    """Incremental run of the trip fact table: full load the first time, then merge the last ``days``."""
+    if not table_exists(spark, facts_path):
+        trips.trip_facts(trips.trip_segments(trips.stage_trips(enriched))).write.partitionBy("date_day").parquet(facts_path)
+        return
+    upsert_partitions(spark, facts_path, recent_trip_facts(enriched, as_of, days), "event_id", "date_day")

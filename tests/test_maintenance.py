@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import bronze as bronze_ops
-from fleetlake.operators import privacy
+from fleetlake.operators import privacy, trips
 from fleetlake.plans import maintenance, queries
 from fleetlake.sources import read_messages
 from fleetlake.streaming import jobs
@@ -123,3 +123,21 @@ def test_outbox_written_once_per_batch(spark, stored, tmp_path):
     maintenance.write_outbox(messages, path, 7)
     maintenance.write_outbox(messages, path, 7)
     assert spark.read.parquet(path).count() == messages.count() > 0
+
+
+def test_incremental_facts_equal_full_refresh(spark, tmp_path):
+    root = lake("sf0.001")
+    enriched = queries.silver_enrich(spark, root, AS_OF)
+    path = str(tmp_path / "facts")
+    early = enriched.filter(F.col("timestamp") < F.lit("2025-03-12 00:00:00").cast("timestamp"))
+    maintenance.refresh_trip_facts(spark, early, path, "2025-03-12T00:00:00Z")
+    maintenance.refresh_trip_facts(spark, enriched, path, "2025-03-15T06:00:00Z")
+    maintenance.refresh_trip_facts(spark, enriched, path, "2025-03-17T00:00:00Z")
+    stored = spark.read.parquet(path).select(*trips.TRIP_FACT_COLUMNS)
+    full = queries.trip_facts_upsert(spark, root)
+    # Segments before the last merge windows came from the first run over the early events;
+    # every fact from 2025-03-12 on was merged from complete input.
+    recent = F.col("event_at") >= F.lit("2025-03-12 00:00:00").cast("timestamp")
+    assert stored.filter(recent).exceptAll(full.filter(recent)).count() == 0
+    assert full.filter(recent).exceptAll(stored.filter(recent)).count() == 0
+    assert stored.count() == full.count()
