@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -253,3 +254,45 @@ def test_idle_alert_stream_over_many_batches_alerts_each_window_once(spark, tmp_
     windows = queries.idle_windows(spark, root).select("vehicle_id", F.col("window_end").alias("detection_time"))
     assert both.exceptAll(windows).count() == 0
     assert both.count() == windows.count()
+
+
+def _window_counts(spark, root):
+    """Window counts shaped like the streaming aggregation's output, from the batch silver table."""
+    from fleetlake.operators import alerts
+    ticks = queries.silver_validate_dedup(spark, root, AS_OF).filter("is_valid").filter(alerts.is_idle_tick())
+    return ticks.groupBy(F.window("timestamp", "5 minutes"), "vehicle_id").count()
+
+
+def test_replayed_batch_id_writes_once(spark, tmp_path):
+    root = lake("sf0.001")
+    flags = spark.read.parquet(f"{root}/alert_flags.parquet")
+    counts = _window_counts(spark, root)
+    out = str(tmp_path / "alerts")
+    at = datetime(2025, 3, 17, 0, 10, tzinfo=timezone.utc)
+    jobs.idle_alert_batch(spark, counts, 3, flags, out, at)
+    first = spark.read.parquet(f"{out}/alert_history").count() + spark.read.parquet(f"{out}/dead_letters").count()
+    jobs.idle_alert_batch(spark, counts, 3, flags, out, at)
+    again = spark.read.parquet(f"{out}/alert_history").count() + spark.read.parquet(f"{out}/dead_letters").count()
+    assert again == first > 0
+    # A later batch with the same windows raises nothing new.
+    jobs.idle_alert_batch(spark, counts, 4, flags, out, at)
+    assert spark.read.parquet(f"{out}/alert_history").count() + spark.read.parquet(f"{out}/dead_letters").count() \
+        == first
+
+
+def test_flag_flip_stops_alerts_at_the_next_batch(spark, tmp_path):
+    from fleetlake.operators import control, tables
+    root = lake("sf0.001")
+    flags_path = str(tmp_path / "flags")
+    spark.read.parquet(f"{root}/alert_flags.parquet").write.parquet(flags_path)
+    counts = _window_counts(spark, root)
+    out = str(tmp_path / "alerts")
+    at = datetime(2025, 3, 17, 0, 10, tzinfo=timezone.utc)
+    tables.rewrite_table(spark, control.disable_alert(spark.read.parquet(flags_path), "idle_detection", at), flags_path)
+    jobs.idle_alert_batch(spark, counts, 0, spark.read.parquet(flags_path), out, at)
+    assert not os.path.exists(f"{out}/alert_history")
+    flags = spark.read.parquet(flags_path)
+    enabled = tables.update_where(flags, F.col("alert_type") == "idle_detection", {"enabled": F.lit(True)})
+    tables.rewrite_table(spark, enabled, flags_path)
+    jobs.idle_alert_batch(spark, counts, 1, spark.read.parquet(flags_path), out, at)
+    assert spark.read.parquet(f"{out}/alert_history").count() > 0
