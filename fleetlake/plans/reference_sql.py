@@ -909,3 +909,12 @@ FROM g GROUP BY ALL
 HAVING count(*) FILTER (WHERE is_in AND NOT coalesce(prev_in, false)) > 0
     OR count(*) FILTER (WHERE is_in AND prev_in AND gap < 3600) > 0
 """
+
+ALERT_OUTBOX_SQL = f"""
+SELECT alert_type, vehicle_id, detection_time, source_key, 'newAlert' AS target,
+       CAST(json_object('target', 'newAlert', 'arguments', json_array(json_object(
+         'vehicle_id', vehicle_id, 'alert_type', alert_type, 'message', message,
+         'detection_time', strftime(detection_time, '%Y-%m-%dT%H:%M:%S.%fZ'),
+         'alert_timestamp', strftime(alert_timestamp, '%Y-%m-%dT%H:%M:%S.%fZ')))) AS VARCHAR) AS payload_json
+FROM ({COMBINED_ALERT_FEED_SQL})
+"""
