@@ -74,8 +74,15 @@ def geofence_breaches(events: DataFrame, zones: DataFrame, cell_deg: float = DEF
     located = (events.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select("vehicle_id", "timestamp", "event_id", "latitude", "longitude"))
     marked = zones_containing(located, zones, cell_deg)
-    paired = with_previous(marked, "vehicle_id", "timestamp", "event_id", ["inside"])
-    prev = F.coalesce(F.col("prev_inside"), F.array().cast("array<struct<zone_id:string,kind:string>>"))
+    return breaches_from_pairs(with_previous(marked, "vehicle_id", "timestamp", "event_id", ["inside"]))
+
+
+INSIDE_TYPE = "array<struct<zone_id:string,kind:string>>"
+
+
+def breaches_from_pairs(paired: DataFrame) -> DataFrame:
+    """Breaches from events carrying ``inside`` and their predecessor's ``prev_inside``."""
+    prev = F.coalesce(F.col("prev_inside"), F.array().cast(INSIDE_TYPE))
     entered = F.filter(F.array_except(F.col("inside"), prev), lambda z: z["kind"] == "forbidden")
     left = F.filter(F.array_except(prev, F.col("inside")), lambda z: z["kind"] == "mandatory")
     breaches = F.concat(
@@ -103,7 +110,11 @@ def route_legs(routes: DataFrame) -> DataFrame:
 
 def route_deviations(events: DataFrame, routes: DataFrame, max_m: float = 500.0) -> DataFrame:
     """Events farther than ``max_m`` metres from every leg of their vehicle's planned route."""
-    legs = small(route_legs(routes))
+    return deviations_from_legs(events, small(route_legs(routes)), max_m)
+
+
+def deviations_from_legs(events: DataFrame, legs: DataFrame, max_m: float = 500.0) -> DataFrame:
+    """Route deviations against prepared :func:`route_legs` (for example a broadcast, cached copy)."""
     located = events.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     lat, lon = F.col("latitude"), F.col("longitude")
     dist = F.array_min(F.transform("legs", lambda l: point_segment_distance_m(
@@ -129,7 +140,7 @@ def zone_dwell(events: DataFrame, zones: DataFrame, max_gap_s: int = 3600,
                .select("vehicle_id", "timestamp", "event_id", "latitude", "longitude"))
     paired = with_previous(zones_containing(located, zones, cell_deg), "vehicle_id", "timestamp", "event_id",
                            ["inside"])
-    prev = F.coalesce(F.col("prev_inside"), F.array().cast("array<struct<zone_id:string,kind:string>>"))
+    prev = F.coalesce(F.col("prev_inside"), F.array().cast(INSIDE_TYPE))
     gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     stayed = F.when(F.col("prev_timestamp").isNotNull() & (gap < max_gap_s),
                     F.array_intersect(F.col("inside"), prev)).otherwise(F.array())

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.broadcast import small
 from ..operators import control, geofence
 from ..operators.sequence import with_previous
 from ..sources.messages import stream_table
@@ -32,35 +33,18 @@ def start_route_alerts(spark: SparkSession, silver_path: str, flags_path: str, r
                        max_m: float = 500.0) -> StreamingQuery:
     """Route-deviation alerts for streamed silver events, every 30 seconds by default."""
     events = stream_table(spark, silver_path, SILVER_SCHEMA).filter(F.col("is_valid"))
-    legs = geofence.route_legs(routes).persist()
+    legs = small(geofence.route_legs(routes).persist())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         gated = control.gate_and_canary(batch, spark.read.parquet(flags_path), geofence.ROUTE_ALERT)
-        located = gated.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        append_batch(_route_batch(located, legs, max_m), alerts_path, batch_id)
+        append_batch(geofence.deviations_from_legs(gated, legs, max_m), alerts_path, batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _trigger(writer, trigger or {"processingTime": "30 seconds"}).start()
 
 
-def _route_batch(events: DataFrame, legs: DataFrame, max_m: float) -> DataFrame:
-    from ..functions.geo import point_segment_distance_m
-    lat, lon = F.col("latitude"), F.col("longitude")
-    dist = F.array_min(F.transform("legs", lambda l: point_segment_distance_m(
-        lat, lon, l["a"]["lat"], l["a"]["lon"], l["b"]["lat"], l["b"]["lon"])))
-    return (events.join(F.broadcast(legs), "vehicle_id", "inner")
-            .withColumn("distance_m", dist)
-            .filter(F.col("distance_m") > max_m)
-            .select("vehicle_id", F.lit(geofence.ROUTE_ALERT).alias("alert_type"),
-                    F.lit(geofence.ROUTE_MESSAGE).alias("message"),
-                    F.col("timestamp").alias("detection_time"), "route_id", "distance_m"))
-
-
 # ---------------------------------------------------------------- geofence ---
 
-INSIDE_TYPE = "array<struct<zone_id:string,kind:string>>"
-
-
 def geofence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, flags: DataFrame, zones: DataFrame,
                    state_path: str, alerts_path: str) -> None:
     """One micro-batch of geofence detection against each vehicle's last known inside set."""
@@ -79,18 +63,7 @@ def geofence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, flags:
     marked = marked.persist()
     try:
         paired = with_previous(marked, "vehicle_id", "timestamp", "event_id", ["inside"]).filter("_new")
-        prev = F.coalesce(F.col("prev_inside"), F.array().cast(INSIDE_TYPE))
-        entered = F.filter(F.array_except(F.col("inside"), prev), lambda z: z["kind"] == "forbidden")
-        left = F.filter(F.array_except(prev, F.col("inside")), lambda z: z["kind"] == "mandatory")
-        breaches = F.concat(
-            F.transform(entered, lambda z: F.struct(z["zone_id"].alias("zone_id"),
-                                                    F.lit(geofence.ENTER_MESSAGE).alias("message"))),
-            F.transform(left, lambda z: F.struct(z["zone_id"].alias("zone_id"),
-                                                 F.lit(geofence.LEAVE_MESSAGE).alias("message"))))
-        out = (paired.select("vehicle_id", "timestamp", F.explode(breaches).alias("_b"))
-               .select("vehicle_id", F.col("_b.zone_id").alias("zone_id"),
-                       F.lit(geofence.GEOFENCE_ALERT).alias("alert_type"), F.col("_b.message").alias("message"),
-                       F.col("timestamp").alias("detection_time")))
+        out = geofence.breaches_from_pairs(paired)
         append_batch(out, alerts_path, batch_id)
         newest = (marked.groupBy("vehicle_id")
                   .agg(F.max(F.struct("timestamp", "event_id", "inside")).alias("_s"))
