@@ -296,3 +296,40 @@ def test_flag_flip_stops_alerts_at_the_next_batch(spark, tmp_path):
     tables.rewrite_table(spark, enabled, flags_path)
     jobs.idle_alert_batch(spark, counts, 1, spark.read.parquet(flags_path), out, at)
     assert spark.read.parquet(f"{out}/alert_history").count() > 0
+
+
+def test_streaming_pipeline_end_to_end(spark, tmp_path):
+    """Capture -> bronze -> silver -> alerts and vehicle state, fed in three arrival-ordered parts."""
+    root = lake("sf0.001")
+    staged, inbox = tmp_path / "staged", tmp_path / "inbox"
+    staged.mkdir()
+    inbox.mkdir()
+    paths = {name: str(tmp_path / name) for name in ["bronze", "silver", "state", "alerts"]}
+    flags_path = f"{root}/alert_flags.parquet"
+
+    def clock():
+        return datetime(2025, 3, 17, 0, 10, tzinfo=timezone.utc)
+
+    dropped = 0
+    for f in _split_capture(spark, root, str(staged)):
+        (inbox / f.split("/")[-1]).write_bytes(open(f, "rb").read())
+        jobs.start_bronze(spark, str(inbox), paths["bronze"], str(tmp_path / "ck_b")).awaitTermination()
+        q = jobs.start_silver(spark, paths["bronze"], paths["silver"], str(tmp_path / "ck_s"), as_of=AS_OF)
+        q.awaitTermination()
+        dropped += jobs.rows_dropped_late(q)
+        jobs.start_vehicle_state(spark, paths["silver"], paths["state"], str(tmp_path / "ck_v")).awaitTermination()
+        jobs.start_idle_alerts(spark, paths["silver"], flags_path, paths["alerts"], str(tmp_path / "ck_a"),
+                               trigger={"availableNow": True}, clock=clock).awaitTermination()
+    bronze = spark.read.parquet(paths["bronze"])
+    assert bronze.count() == queries.bronze_ingest(spark, root).count()
+    streamed = spark.read.parquet(paths["silver"]).drop("year", "month", "day")
+    batch = queries.silver_validate_dedup(spark, root, AS_OF)
+    keys = ["vehicle_id", "timestamp", "event_id"]
+    # Every streamed row is a batch row; the only rows missing are those dropped behind the watermark.
+    assert streamed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+    assert batch.count() - streamed.count() == dropped
+    state = jobs.vehicle_state_table(spark, paths["state"])
+    assert state.count() == streamed.filter("is_valid").select("vehicle_id").distinct().count()
+    history = spark.read.parquet(f"{paths['alerts']}/alert_history")
+    windows = queries.idle_windows(spark, root).select("vehicle_id", F.col("window_end").alias("detection_time"))
+    assert history.select("vehicle_id", "detection_time").exceptAll(windows).count() == 0
