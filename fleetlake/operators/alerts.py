@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
+from ..functions.quantiles import long_quantile, long_sketch
 from ..functions.timeutil import seconds_between, ts_lit, tumbling
 
 IDLE_ALERT = "idle_detection"
@@ -99,7 +100,7 @@ def alert_latency_metrics(delivered_alerts: DataFrame, as_of) -> DataFrame:
     """Per alert type: mean, approximate p95, max and count of latency; no row without alerts."""
     return (delivered_alerts.groupBy("alert_type")
             .agg(F.avg("latency_seconds").alias("avg_latency"),
-                 F.percentile_approx("latency_seconds", 0.95, 10000).cast("bigint").alias("p95_latency"),
+                 long_quantile(long_sketch(F.col("latency_seconds")), 0.95).alias("p95_latency"),
                  F.max("latency_seconds").alias("max_latency"),
                  F.count(F.lit(1)).alias("alert_count"))
             .withColumn("log_time", ts_lit(as_of)))

@@ -1,9 +1,8 @@
 """Operational reports: alert latency, processing delay, dead letters and lateness.
 
 Reports bucket rows into epoch-aligned tumbling windows and end with a
-newest-first sort.  Percentiles use ``percentile_approx`` (one sketch per
-group for all requested quantiles), which is mergeable and therefore
-partial-aggregated before the shuffle.
+newest-first sort.  Percentiles come from one mergeable KLL sketch per group
+(``functions.quantiles``), partial-aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +12,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import long_quantile, long_sketch
 from ..functions.timeutil import as_utc, midnight_before, seconds_between, tumbling, utc_date
 
-PERCENTILE_ACCURACY = 10000
-
-
 def _since(report_at, **delta):
     end = as_utc(report_at)
     return end - timedelta(**delta), end
@@ -43,14 +40,13 @@ def processing_delay(events: DataFrame, report_at) -> DataFrame:
     since = midnight_before(report_at, 1)
     delay = seconds_between(F.col("processed_at"), F.col("timestamp"))
     ws, we = tumbling(F.col("processed_at"), 5)
-    q = F.percentile_approx(delay, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (events.filter(F.col("timestamp").isNotNull() & (F.col("timestamp") >= F.lit(since)))
             .groupBy(ws.alias("window_start"), we.alias("window_end"))
-            .agg(F.count(F.lit(1)).alias("events"), q.alias("_q"), F.max(delay).alias("max_delay_s"))
+            .agg(F.count(F.lit(1)).alias("events"), long_sketch(delay).alias("_sk"), F.max(delay).alias("max_delay_s"))
             .select("window_start", "window_end", "events",
-                    F.col("_q")[0].cast("bigint").alias("p50_delay_s"),
-                    F.col("_q")[1].cast("bigint").alias("p95_delay_s"),
-                    F.col("_q")[2].cast("bigint").alias("p99_delay_s"),
+                    long_quantile(F.col("_sk"), 0.5).alias("p50_delay_s"),
+                    long_quantile(F.col("_sk"), 0.95).alias("p95_delay_s"),
+                    long_quantile(F.col("_sk"), 0.99).alias("p99_delay_s"),
                     F.col("max_delay_s").cast("bigint").alias("max_delay_s"))
             .orderBy(F.col("window_start").desc()))
 

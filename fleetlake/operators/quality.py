@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
+from ..functions.quantiles import double_quantile, double_sketch
 from ..functions.timeutil import as_utc, seconds_between, ts_lit, utc_date
 
 
@@ -83,7 +84,7 @@ def quality_scorecard(inputs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("complete")).alias("complete"),
         F.count_if(F.coalesce(F.col("is_valid"), F.lit(False))).alias("valid"),
-        F.percentile_approx(F.when(F.col("timestamp").isNotNull(), age), 0.95, 10000).alias("age_p95"),
+        double_quantile(double_sketch(F.when(F.col("timestamp").isNotNull(), age)), 0.95).alias("age_p95"),
         F.count_if(both_keys).alias("keyed"),
         F.count_distinct(F.when(both_keys, F.struct("vehicle_id", "timestamp"))).alias("distinct_keyed"))
     metric = F.explode(F.array(

@@ -88,3 +88,20 @@ def test_per_vehicle_windows_are_partitioned_by_time_bucket(spark):
     plan = queries.trip_segments(spark, lake("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.split("\n") if "Exchange hashpartitioning(vehicle_id" in line]
     assert windows and all("_b" in line for line in windows), windows
+
+
+def test_sketch_quantiles_stay_within_one_percent_of_rank(spark):
+    import math
+
+    from fleetlake.functions.quantiles import long_quantile, long_sketch
+    n = 200_000
+    # Skewed values: many repeats of a few small numbers and a long tail.
+    df = spark.range(n).select(((F.col("id") * 7919) % 1000 * ((F.col("id") % 13) + 1)).alias("v")).repartition(32)
+    got = df.agg(*[long_quantile(long_sketch(F.col("v")), q).alias(f"q{i}")
+                   for i, q in enumerate([0.5, 0.95, 0.99])]).first()
+    values = sorted(r.v for r in df.collect())
+    for i, q in enumerate([0.5, 0.95, 0.99]):
+        target = math.ceil(q * n)
+        lo = sum(1 for v in values if v < got[f"q{i}"]) + 1
+        hi = sum(1 for v in values if v <= got[f"q{i}"])
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
