@@ -35,17 +35,6 @@ def build_session(app_name: str = "fleetlake", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for checkpoints and lineage-cutting tables.
-
-    Reads ``spark.checkpoint.dir`` from the session; ``fallback`` is used only
-    when the cluster names none (for example in local tests).
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
