@@ -31,8 +31,9 @@ def _split_capture(spark, root, folder, parts=3):
     return out
 
 
-def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_path):
-    root = lake("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_path, scale):
+    root = lake(scale)
     staged = tmp_path / "staged"
     staged.mkdir()
     inbox = tmp_path / "inbox"
