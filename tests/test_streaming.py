@@ -56,8 +56,9 @@ def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_path, scale):
     assert spark.read.parquet(bronze_path).count() == expected.count()
 
 
-def test_silver_stream_single_drain_equals_batch(spark, tmp_path):
-    root = lake("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_silver_stream_single_drain_equals_batch(spark, tmp_path, scale):
+    root = lake(scale)
     bronze_path = str(tmp_path / "bronze")
     bronze_ops.bronze_ingest(read_messages(spark, root)).write.partitionBy("year", "month", "day").parquet(bronze_path)
     silver_path = str(tmp_path / "silver")
