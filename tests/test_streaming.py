@@ -123,8 +123,9 @@ def test_idle_alert_stream_alerts_each_window_once(spark, tmp_path):
     assert spark.read.parquet(f"{out_root}/alert_history").count() == history.count()
 
 
-def test_vehicle_state_stream_equals_batch(spark, tmp_path):
-    root = lake("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_vehicle_state_stream_equals_batch(spark, tmp_path, scale):
+    root = lake(scale)
     silver = queries.silver_validate_dedup(spark, root, AS_OF).withColumns(
         {"year": F.year("timestamp"), "month": F.month("timestamp"), "day": F.dayofmonth("timestamp")})
     silver_path = str(tmp_path / "silver")
@@ -147,9 +148,10 @@ def _silver_by_day(spark, root):
     return silver, days
 
 
-def test_idle_episode_stream_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_idle_episode_stream_equals_batch(spark, tmp_path, scale):
     from fleetlake.streaming import detectors
-    root = lake("sf0.01")
+    root = lake(scale)
     silver, days = _silver_by_day(spark, root)
     silver_path, out, ckpt = str(tmp_path / "silver"), str(tmp_path / "episodes"), str(tmp_path / "ckpt")
     for d in days:
