@@ -150,3 +150,24 @@ def test_running_total_equals_plain_window(spark, seed):
     expected = df.select("event_id", F.sum("one").over(w).alias("total"))
     got = sequence.running_total(df, "vehicle_id", "ts", "event_id", "one", "total", bucket_seconds=1800)
     assert sorted(map(tuple, got.select("event_id", "total").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_fleet_reports_on_hand_rows(spark):
+    from datetime import date
+
+    from fleetlake.operators import reports
+    daily = spark.createDataFrame(
+        [("A_2025-03-04", "A", date(2025, 3, 4), 10.0, 50.0), ("B_2025-03-04", "B", date(2025, 3, 4), 5.0, None),
+         ("A_2025-03-05", "A", date(2025, 3, 5), 2.0, 30.0)],
+        "vehicle_day_id string, vehicle_id string, date_day date, total_distance_km double, avg_speed_kmh double")
+    kpis = [(str(r.date_day), r.vehicles, r.total_km, r.avg_speed_kmh) for r in reports.fleet_daily_kpis(daily).collect()]
+    assert kpis == [("2025-03-05", 1, 2.0, 30.0), ("2025-03-04", 2, 15.0, 50.0)]
+    t = datetime(2025, 3, 4, 23, 59, 59, tzinfo=UTC)
+    facts = spark.createDataFrame(
+        [("A", t, 10.0, 52.05, 4.05), ("A", t + timedelta(seconds=1), None, 52.05, 4.05),
+         ("B", t, 30.0, 52.05, 4.15), ("C", t, 20.0, None, 4.0)],
+        "vehicle_id string, event_at timestamp, speed_kmh double, latitude double, longitude double")
+    hours = [(r.hour_of_day, r.facts, r.avg_speed_kmh) for r in reports.speed_by_hour(facts).collect()]
+    assert hours == [(0, 1, None), (23, 3, 20.0)]
+    cells = [(r.cell_lat, r.cell_lon, r.events, r.vehicles) for r in reports.event_hotspots(facts).collect()]
+    assert cells == [(520, 40, 2, 1), (520, 41, 1, 1)]
