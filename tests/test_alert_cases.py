@@ -246,3 +246,24 @@ def test_kill_switch_volume_zero_fill(spark):
     filled = monitoring.kill_switch_volume(metrics, "idle_detection", T0, zero_fill=True).collect()
     assert len(filled) == 61 and sum(r.alerts_sent for r in filled) == 5
     assert {r.minute_start: r.alerts_sent for r in filled}[T0 - timedelta(minutes=10)] == 5
+
+
+def test_latency_breach_needs_two_adjacent_windows(spark):
+    from fleetlake.operators import monitoring
+    rollup = spark.createDataFrame(
+        [(T0, "idle_detection", 20), (T0 + timedelta(minutes=5), "idle_detection", 15),
+         (T0 + timedelta(minutes=15), "idle_detection", 30), (T0 + timedelta(minutes=20), "idle_detection", 10),
+         (T0 + timedelta(minutes=5), "route_deviation", 50)],
+        "window_start timestamp, alert_type string, p95_latency_s bigint")
+    out = [(r.alert_type, r.window_start, r.p95_latency_s, r.previous_p95_latency_s)
+           for r in monitoring.latency_breach(rollup, 10).collect()]
+    assert out == [("idle_detection", T0 + timedelta(minutes=5), 15, 20)]
+
+
+def test_noisiest_vehicles_ranks_with_ties_by_id(spark):
+    from fleetlake.operators import monitoring
+    dlq = spark.createDataFrame(
+        [("B", T0), ("A", T0), ("B", T0), ("A", T0), ("C", T0), ("D", T0 - timedelta(days=3))],
+        "vehicle_id string, dlq_ingest_time timestamp")
+    out = [(r.rank, r.vehicle_id, r.blocked_count) for r in monitoring.noisiest_vehicles(dlq, T0, k=2).collect()]
+    assert out == [(1, "A", 2), (2, "B", 2)]
