@@ -171,3 +171,25 @@ def test_fleet_reports_on_hand_rows(spark):
     assert hours == [(0, 1, None), (23, 3, 20.0)]
     cells = [(r.cell_lat, r.cell_lon, r.events, r.vehicles) for r in reports.event_hotspots(facts).collect()]
     assert cells == [(520, 40, 2, 1), (520, 41, 1, 1)]
+
+
+def test_vehicle_state_takes_each_field_from_its_latest_event(spark):
+    from fleetlake.operators import vehicles
+    t = datetime(2025, 3, 4, 10, tzinfo=UTC)
+    rows = [("e1", "V", t, 52.0, 4.0, 30.0, "on", 80.0),
+            ("e2", "V", t + timedelta(minutes=1), None, 4.1, 0.5, "on", None),
+            ("e3", "V", t + timedelta(minutes=2), 52.2, 4.2, None, "off", 78.0),
+            ("e4", "V", t + timedelta(minutes=2), None, None, 0.0, "off", None),
+            ("e1", "W", t, 51.0, 5.0, None, None, None)]
+    df = spark.createDataFrame(rows, "event_id string, vehicle_id string, timestamp timestamp, latitude double, "
+                                     "longitude double, speed_kmh double, ignition string, fuel_level_percent double")
+    state = {r.vehicle_id: r for r in vehicles.latest_vehicle_state(df).collect()}
+    v = state["V"]
+    # e4 is latest (same time as e3, greater event id) and sets status; position and fuel come from e3.
+    assert (v.current_location.lat, v.current_location.lon) == (52.2, 4.2)
+    assert v.status == "stopped" and v.fuel_level == 78.0
+    assert v.last_seen.replace(tzinfo=None) == (t + timedelta(minutes=2)).replace(tzinfo=None)
+    w = state["W"]
+    assert w.status is None and w.fuel_level is None and w.current_location.lat == 51.0
+    dim = {r.vehicle_id: r for r in vehicles.vehicle_dimension(vehicles.latest_vehicle_state(df), t).collect()}
+    assert dim["V"].current_latitude == 52.2 and dim["V"].latest_status == "stopped"
