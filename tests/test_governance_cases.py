@@ -230,3 +230,18 @@ def test_control_table_rewrite_and_version_seeds(spark, tmp_path):
     rows = {r.version: r for r in promoted.collect()}
     assert rows["v1.0"].valid_to == datetime(2025, 2, 1)
     assert rows["v2.0-beta"].is_active and rows["v2.0-beta"].target_audience == "ALL"
+
+
+def test_cost_per_event_without_events_and_anomaly_filter_after_window(spark):
+    d = date(2025, 3, 10)
+    usage = _usage(spark, [(d, 2, "a"), (d + timedelta(days=1), 3, "a")])
+    events = spark.createDataFrame([("e1", datetime(2025, 3, 10, 12))], "event_id string, timestamp timestamp")
+    out = {r.usage_date: r for r in costs.cost_per_event(usage, events).collect()}
+    assert out[d].events == 1 and out[d].cost_per_event == pytest.approx(2.0) and out[d].within_target is False
+    later = out[d + timedelta(days=1)]
+    assert later.events == 0 and later.cost_per_event is None and later.within_target is None
+    # The 7-row mean is computed over all billed days before the 30-day filter.
+    days = [(date(2025, 1, 1) + timedelta(days=i), 100, "a") for i in range(7)] + [(date(2025, 3, 1), 160, "a")]
+    rows = costs.cost_anomalies(_usage(spark, days), date(2025, 3, 10)).collect()
+    assert [(r.usage_date, r.status) for r in rows] == [(date(2025, 3, 1), "High Anomaly")]
+    assert rows[0].avg_7d == pytest.approx(100.0)
