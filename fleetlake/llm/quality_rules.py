@@ -65,8 +65,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     again = F.filter(F.transform("_sorted", lambda x, k: F.when(same(k, k - 1) | same(k, k + 1), x["i"])),
                      lambda i: i.isNotNull())
     covered = F.flatten(F.transform(again, lambda i: F.array(i, i + 1, i + 2)))
-    return third.withColumn("n_repeat_words", F.when(F.col("_sorted").isNull(), F.lit(0)).otherwise(
-        F.size(F.array_distinct(covered))).cast("long")).drop("_sorted")
+    counts = ["n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_lines", "n_dup_lines"]
+    repeated = F.when(F.col("_sorted").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct(covered))).cast("long")
+    # Generated columns keep later filters on them from being rewritten into repeated evaluations of the above.
+    return third.select(*[c for c in docs.columns if c not in [*counts, "n_repeat_words"]],
+                        F.inline(F.array(F.struct(*counts, repeated.alias("n_repeat_words")))))
 
 
 def base_failed() -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import read_table
-from . import exact_dedup, quality_rules, simhash
+from . import exact_dedup, packing, quality_rules, simhash, substring_dedup
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -13,6 +15,11 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.exact_groups(read_table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that repeat, exactly or nearly, an earlier document."""
+    return substring_dedup.repeated_passages(read_table(spark, root, "documents"))
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash fingerprints of three-word shingles."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
@@ -25,3 +32,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     judged = quality_rules.judge_quality(docs.select("doc_id", "text"), quality_rules.learn_rules(rows))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "rule")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document go in training sequences of 2,048 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that
+    the environment names in ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, root, "documents"), path)
