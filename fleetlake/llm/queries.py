@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources import read_table
-from . import exact_dedup, packing, quality_rules, simhash, substring_dedup
+from . import exact_dedup, hilbert, language, packing, ppm, quality_rules, sentencepiece_codec, simhash, substring_dedup
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +43,41 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, root, "documents"), path)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen equal shards of the documents, ordered along a Hilbert curve over language, source and size."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = hilbert.hilbert_shards(docs, ["lang", "source", "size"], 16, ["text_crc32", "doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def _fold(folds: int):
+    """Which of so many equal folds each document belongs to, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; the rest is held out for testing."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.fit(language.training_samples(docs.where(_fold(5) != 0)))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a language model of six sevenths of them; the rest is held out for testing."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    found = ppm.score_texts(docs, _fold(7) != 2, group="lang")
+    return found.withColumn("held_out", _fold(7) == 2)
+
+
+def sentencepiece_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, with the 32,000-piece model in the folder ``tokenizers``."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece_codec.read_model(spark, path)
+    return sentencepiece_codec.encode_texts(read_table(spark, root, "documents"), model)

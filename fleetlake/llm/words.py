@@ -35,13 +35,21 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
 
 
+def range_hasher(array: np.ndarray):
+    """A function of (starts, ends) that hashes those ranges of an array of bytes to 64 bits each."""
+    up, down = _powers(1 << max(len(array), 1 << 16).bit_length())
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum((array + np.uint64(1)) * up[:len(array)])))
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    return hashes
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash of each word."""
     array = np.frombuffer(data, dtype=np.uint8)
-    starts, ends = word_bounds(array)
-    up, down = _powers(1 << max(len(array), 1 << 16).bit_length())
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum((array + np.uint64(1)) * up[:len(array)])))
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return range_hasher(array)(*word_bounds(array))
 
 
 def pieces(data: bytes, size: int = PIECE_BYTES):
