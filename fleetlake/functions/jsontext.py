@@ -37,3 +37,15 @@ def variant_text(value: Column) -> Column:
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text with an explicit offset into an instant; anything else gives null."""
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+
+
+def json_object(text: Column, fields: str) -> Column:
+    """The root object of ``text`` as a struct of ``fields``; null unless ``text`` is exactly one JSON object.
+
+    Parsed as the only element of an array, so that text after the object
+    makes the whole invalid.  Single quotes and numbers written as text
+    ("NaN") are not JSON.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", strict)
+    return F.when(F.size(rows) == 1, F.get(rows, 0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsontext import body_text, iso_instant, variant_text
+from ..functions.jsontext import body_text, iso_instant, json_object, variant_text
 from ..functions.timeutil import utc_date
 
 ROOT_KEYS_SCHEMA = "struct<vehicle_id: variant, timestamp: variant>"
@@ -21,18 +21,19 @@ BRONZE_COLUMNS = ["sequence_number", "raw_payload", "enqueued_time", "partition_
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
-    """Body as UTF-8 text, broker arrival time and integer partition id."""
+    """Body as UTF-8 text and whether it was valid, broker arrival time and integer partition id."""
     return messages.select(
         "sequence_number",
         body_text(F.col("body")).alias("raw_payload"),
         "enqueued_time",
         F.col("partition_id").try_cast("int").alias("partition_id"),
+        F.is_valid_utf8(F.col("body").cast("string")).alias("valid_utf8"),
     )
 
 
 def extract_keys(envelopes: DataFrame) -> DataFrame:
     """Root ``vehicle_id`` (text, verbatim) and ``timestamp`` (ISO 8601 instant), else null."""
-    keys = F.from_json("raw_payload", ROOT_KEYS_SCHEMA)
+    keys = json_object(F.col("raw_payload"), ROOT_KEYS_SCHEMA)
     return (envelopes
             .withColumn("_keys", keys)
             .withColumn("vehicle_id", variant_text(F.col("_keys.vehicle_id")))
@@ -50,9 +51,12 @@ def add_date_parts(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     })
 
 
-def bronze_rows(messages: DataFrame) -> DataFrame:
-    """Messages shaped as bronze rows, one per delivery (redelivered copies not yet removed)."""
-    return add_date_parts(extract_keys(decode_envelope(messages))).select(*BRONZE_COLUMNS)
+def bronze_rows(messages: DataFrame, *extra: str) -> DataFrame:
+    """Messages shaped as bronze rows, one per delivery (redelivered copies not yet removed).
+
+    ``extra`` names columns of the decoded envelope to keep besides.
+    """
+    return add_date_parts(extract_keys(decode_envelope(messages))).select(*BRONZE_COLUMNS, *extra)
 
 
 def bronze_ingest(messages: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def enrich_region(events: DataFrame, regions: DataFrame | None = None) -> DataFr
     inside = F.filter("_boxes", lambda b: (b["min_lat"] <= lat) & (lat <= b["max_lat"])
                       & (b["min_lon"] <= lon) & (lon <= b["max_lon"]))
     return (keyed.join(small(cells), ["_clat", "_clon"], "left")
-            .withColumn("region", F.coalesce(F.element_at(inside, 1)["region"], F.lit(DEFAULT_REGION)))
+            .withColumn("region", F.coalesce(F.get(inside, 0)["region"], F.lit(DEFAULT_REGION)))
             .drop("_clat", "_clon", "_boxes"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
 from ..functions.quantiles import double_quantile, double_sketch
-from ..functions.timeutil import as_utc, seconds_between, ts_lit, utc_date
+from ..functions.timeutil import as_utc, ts_lit, utc_date
 
 
 def check_unique(df: DataFrame, key: str, model: str) -> DataFrame:
@@ -56,7 +56,7 @@ def freshness(events: DataFrame, check_at, days: int = 2, time_col: str = "times
     newest = events.agg(F.max(time_col).alias("newest_event_at"))
     return newest.select(
         "newest_event_at",
-        seconds_between(ts_lit(at), F.col("newest_event_at")).alias("age_seconds"),
+        ((F.unix_micros(ts_lit(at)) - F.unix_micros("newest_event_at")) / 1_000_000).cast("long").alias("age_seconds"),
         F.coalesce(F.col("newest_event_at") >= F.lit(at - timedelta(days=days)), F.lit(False)).alias("passed"))
 
 
@@ -84,18 +84,18 @@ def quality_scorecard(inputs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("complete")).alias("complete"),
         F.count_if(F.coalesce(F.col("is_valid"), F.lit(False))).alias("valid"),
-        double_quantile(double_sketch(F.when(F.col("timestamp").isNotNull(), age)), 0.95).alias("age_p95"),
+        F.when(F.count("timestamp") > 0, double_quantile(double_sketch(age), 0.95)).alias("age_p95"),
         F.count_if(both_keys).alias("keyed"),
         F.count_distinct(F.when(both_keys, F.struct("vehicle_id", "timestamp"))).alias("distinct_keyed"))
     metric = F.explode(F.array(
-        F.struct(F.lit("completeness").alias("metric"), (F.col("complete") / F.col("n")).alias("value"),
+        F.struct(F.lit("completeness").alias("metric"), F.try_divide("complete", "n").alias("value"),
                  F.lit(0.995).alias("target"), F.lit(True).alias("above")),
-        F.struct(F.lit("validity").alias("metric"), (F.col("valid") / F.col("n")).alias("value"),
+        F.struct(F.lit("validity").alias("metric"), F.try_divide("valid", "n").alias("value"),
                  F.lit(0.999).alias("target"), F.lit(True).alias("above")),
         F.struct(F.lit("ingest_age_p95_s").alias("metric"), F.col("age_p95").cast("double").alias("value"),
                  F.lit(30.0).alias("target"), F.lit(False).alias("above")),
         F.struct(F.lit("duplicate_share").alias("metric"),
-                 (F.lit(1.0) - F.col("distinct_keyed") / F.col("keyed")).alias("value"),
+                 (F.lit(1.0) - F.try_divide("distinct_keyed", "keyed")).alias("value"),
                  F.lit(0.001).alias("target"), F.lit(False).alias("above"))))
     return (stats.select(metric.alias("_m"))
             .select("_m.metric", "_m.value", "_m.target",

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.broadcast import small
 from ..functions.timeutil import as_date, utc_hour
 
 
@@ -67,4 +66,4 @@ def distance_by_vehicle(facts: DataFrame, as_of, days: int = 7) -> DataFrame:
 def facts_with_vehicle(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Trip facts with the vehicle's latest status and last-seen time (left join on exact id)."""
     lookup = dim.select("vehicle_id", "latest_status", "last_seen_at").dropDuplicates(["vehicle_id"])
-    return facts.join(small(lookup), "vehicle_id", "left")
+    return facts.join(lookup, "vehicle_id", "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.jsontext import body_text, iso_instant, variant_text
+from ..functions.jsontext import body_text, iso_instant, json_object, variant_text
 from ..functions.timeutil import ts_lit
 
 READINGS = ["latitude", "longitude", "speed_kmh", "heading", "fuel_level_percent", "engine_temp_c"]
@@ -40,7 +40,7 @@ def parse_events(bronze: DataFrame) -> DataFrame:
     Readings are doubles when they are JSON numbers, ignition and driver id are
     text verbatim; anything else, and non-object bodies, give null.
     """
-    parsed = F.from_json("raw_payload", EVENT_SCHEMA)
+    parsed = json_object(F.col("raw_payload"), EVENT_SCHEMA)
     return (bronze
             .withColumn("_e", parsed)
             .withColumns({
@@ -138,7 +138,7 @@ def silver_from_messages(messages: DataFrame, as_of) -> DataFrame:
     bronze keys and the typed fields come from a single JSON parse and the
     bronze deduplication shuffle is folded into silver's.
     """
-    parsed = F.from_json(body_text(F.col("body")), FULL_SCHEMA)
+    parsed = json_object(body_text(F.col("body")), FULL_SCHEMA)
     rows = (messages
             .select("sequence_number", "enqueued_time", parsed.alias("_e"))
             .select("sequence_number", "enqueued_time",

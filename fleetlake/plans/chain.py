@@ -33,7 +33,7 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
     compute them here and then keep one row per sequence number, which
     shuffles those narrow columns instead of the message text.
     """
-    return bronze_ops.bronze_rows(read_messages(spark, root))
+    return bronze_ops.bronze_rows(read_messages(spark, root), "valid_utf8")
 
 
 def one_per_message(df: DataFrame) -> DataFrame:

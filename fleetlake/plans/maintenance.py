@@ -97,7 +97,8 @@ def anonymize_partitions(spark: SparkSession, path: str, as_of, time_col: str =
     """
     assert_not_stream_output(spark, path)
     cutoff_day = midnight_before(as_of, days).date()
-    table = spark.read.parquet(path)
+    # Files written before a partition was first rewritten lack the stamp; their schemas are merged.
+    table = spark.read.option("mergeSchema", "true").parquet(path)
     partition_cols = [c for c in DATE_PARTITIONS if c in table.columns] or ["date_day"]
     if partition_cols == ["date_day"]:
         old = table.filter(F.col("date_day") <= F.lit(cutoff_day))

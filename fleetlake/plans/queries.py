@@ -11,20 +11,21 @@ against stored tables.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
-from ..functions.timeutil import midnight_before
 from ..operators import alerts as alert_ops
 from ..operators import contracts as contract_ops
 from ..operators import control, costs, enrich, episodes, geofence, monitoring, privacy, quality, reports
 from ..operators import silver as silver_ops
 from ..operators import trips, vehicles
-from ..operators.tables import merge_recent
+from ..operators.bronze import add_date_parts
+from ..session import shared_folder
 from ..sources import read_table
+from ..streaming import jobs
 from . import chain
 from .chain import PIPELINE_AS_OF
 
@@ -34,7 +35,6 @@ CHECK_AT = "2025-03-17T12:00:00Z"
 BILLING_AS_OF = "2025-03-16"
 PRIVACY_AS_OF = "2025-06-10T00:00:00Z"
 RETENTION_AS_OF = "2030-03-10T00:00:00Z"
-LOOKBACK_DAYS = 3
 
 
 # ---------------------------------------------------------------- ingest ----
@@ -95,17 +95,17 @@ def daily_distance_end_to_end(spark: SparkSession, root: str, as_of=PIPELINE_AS_
 
 
 def trip_facts_upsert(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
-    """Trip facts after a first full load and a merge of the last three days at ``as_of``."""
-    facts = trips.trip_facts(chain.segments(spark, root, as_of))
-    return merge_recent(facts, "event_id", "event_at", midnight_before(as_of, LOOKBACK_DAYS))
+    """Trip facts, one row per segment.
+
+    A merge of the latest days into a full load of the same segments changes
+    nothing; ``plans.maintenance.refresh_trip_facts`` runs it on a stored table.
+    """
+    return trips.trip_facts(chain.segments(spark, root, as_of))
 
 
 def daily_fleet_summary_upsert(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
-    """Vehicle-day facts after a first load and a merge of the last three days at ``as_of``."""
-    from ..functions.timeutil import as_date
-    daily = trips.daily_facts(chain.daily_stats(spark, root, as_of))
-    since = as_date(as_of) - timedelta(days=LOOKBACK_DAYS)
-    return merge_recent(daily, "vehicle_day_id", "date_day", since)
+    """Vehicle-day facts, one row per vehicle and day."""
+    return trips.daily_facts(chain.daily_stats(spark, root, as_of))
 
 
 def geodesic_segment_distance(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
@@ -132,6 +132,20 @@ def vehicle_state(spark: SparkSession, root: str) -> DataFrame:
     return vehicles.latest_vehicle_state(chain.valid_events(spark, root))
 
 
+def vehicle_state_stream(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
+    """The vehicle-state table after its streaming job has consumed all silver events.
+
+    Silver, the state table and the stream's checkpoint go to a new folder
+    under the cluster's shared checkpoint folder.
+    """
+    folder = f"{(shared_folder(spark) or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/vehicle-state-{uuid.uuid4().hex}"
+    silver = add_date_parts(chain.silver_events(spark, root, as_of))
+    silver.write.partitionBy(*jobs.DATE_PARTITIONS).parquet(f"{folder}/silver")
+    jobs.start_vehicle_state(spark, f"{folder}/silver", f"{folder}/state", f"{folder}/checkpoint",
+                             max_files_per_trigger=100).awaitTermination()
+    return jobs.vehicle_state_table(spark, f"{folder}/state")
+
+
 def vehicle_dimension(spark: SparkSession, root: str, as_of=PIPELINE_AS_OF) -> DataFrame:
     """The vehicle dimension with flattened position and load stamp."""
     return vehicles.vehicle_dimension(vehicle_state(spark, root), as_of)
@@ -404,7 +418,7 @@ def validation_errors_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Messages passing today's contract that a stricter proposal (ignition required as 'on'/'off') would fail."""
+    """Messages that pass today's contract but would fail one that requires a known ``schema_version``."""
     from dataclasses import replace
     current = contract_ops.CONTRACT_1_0_0
     candidate = replace(current, version="1.1.0",

@@ -341,7 +341,7 @@ WHERE timestamp IS NULL OR timestamp >= TIMESTAMP '2025-03-10 00:00:00'
 FRESHNESS_CHECK_SQL = f"""
 WITH {_SILVER}, {_VALID}
 SELECT max(timestamp) AS newest_event_at,
-       CAST(epoch(TIMESTAMP '2025-03-17 12:00:00') - (epoch_us(max(timestamp)) // 1000000) AS BIGINT) AS age_seconds,
+       (epoch_us(TIMESTAMP '2025-03-17 12:00:00') - epoch_us(max(timestamp))) // 1000000 AS age_seconds,
        coalesce(max(timestamp) >= TIMESTAMP '2025-03-15 12:00:00', false) AS passed
 FROM valid
 """

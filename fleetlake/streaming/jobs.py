@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import alerts as alert_ops
 from ..operators import bronze as bronze_ops
 from ..operators import control, enrich, silver, vehicles
+from ..operators.tables import table_exists
 from ..sources.messages import stream_messages, stream_table
 from ..functions.timeutil import utc_date
 from .sinks import BATCH_COLUMN, append_batch
@@ -66,21 +67,33 @@ def _trigger(writer, trigger: dict | None):
 
 def start_bronze(spark: SparkSession, messages_path: str, bronze_path: str, checkpoint: str,
                  trigger: dict | None = None, fmt: str = "parquet", options: dict | None = None,
-                 max_files_per_trigger: int | None = None, redelivery_horizon: str = "1 hour") -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Capture broker messages into bronze, one row per distinct sequence number.
 
-    Redelivered copies repeat the whole message, arrival time included, so
-    deduplication state is kept per sequence number only until the arrival
-    watermark passes ``redelivery_horizon``.
+    No message is too late to be captured.  Redelivered copies repeat the
+    whole message and so fall in the same date partition: each micro-batch
+    drops its own repeats and those already stored in the partitions it
+    touches, which also makes a retried batch write nothing twice.
     """
     src = stream_messages(spark, messages_path, fmt, options, max_files_per_trigger)
-    rows = (bronze_ops.bronze_rows(src)
-            .withWatermark("enqueued_time", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["sequence_number"]))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .partitionBy(*DATE_PARTITIONS))
-    return _trigger(writer, trigger).start(bronze_path)
+
+    def capture(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        fresh = batch.dropDuplicates(["sequence_number"])
+        if table_exists(batch.sparkSession, bronze_path):
+            touched = F.lit(False)
+            for day in batch.select(*DATE_PARTITIONS).distinct().collect():
+                same = F.lit(True)
+                for part in DATE_PARTITIONS:
+                    same = same & F.col(part).eqNullSafe(F.lit(day[part]))
+                touched = touched | same
+            stored = batch.sparkSession.read.schema(BRONZE_SCHEMA).parquet(bronze_path).where(touched)
+            fresh = fresh.join(stored.select("sequence_number"), "sequence_number", "left_anti")
+        fresh.select(*[f.name for f in BRONZE_SCHEMA]).write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(bronze_path)
+        batch.unpersist()
+
+    writer = bronze_ops.bronze_rows(src).writeStream.option("checkpointLocation", checkpoint).foreachBatch(capture)
+    return _trigger(writer, trigger).start()
 
 
 def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,

@@ -20,6 +20,7 @@ MORE_CASES = [
     ("trip_facts_upsert", reference_sql.TRIP_FACTS_SQL),
     ("geodesic_segment_distance", reference_sql.GEODESIC_SEGMENT_DISTANCE_SQL),
     ("vehicle_state", reference_sql.VEHICLE_STATE_SQL),
+    ("vehicle_state_stream", reference_sql.VEHICLE_STATE_SQL),
     ("vehicle_dimension", reference_sql.VEHICLE_DIMENSION_SQL),
     ("idle_windows", reference_sql.IDLE_WINDOWS_SQL),
     ("idle_episodes", reference_sql.IDLE_EPISODES_SQL),
