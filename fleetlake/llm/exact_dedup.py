@@ -40,10 +40,10 @@ def name_contents(rows: DataFrame, content: list[str], hash_bits: int = 64) -> D
         return rows.withColumn("name", base.cast("decimal(38,0)")).drop("bucket")
     clashing = rows.select("bucket", *content).join(small(crowded), "bucket", "left_semi").distinct()
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(*content)) - 1
-    places = saved(clashing.withColumn("place", place).where("place > 0"))
+    places = saved(clashing.withColumn("nth", place).where("nth > 0"))
     placed = rows.join(small(places), ["bucket", *content], "left")
-    name = base + F.coalesce("place", F.lit(0)).cast("decimal(18,0)") * F.lit(Decimal(2 ** 64))
-    return placed.withColumn("name", name.cast("decimal(38,0)")).drop("bucket", "place")
+    name = base + F.coalesce("nth", F.lit(0)).cast("decimal(18,0)") * F.lit(Decimal(2 ** 64))
+    return placed.withColumn("name", name.cast("decimal(38,0)")).drop("bucket", "nth")
 
 
 def name_texts(docs: DataFrame, key: list[str], text: str, block_bytes: int = BLOCK_BYTES,
