@@ -23,6 +23,8 @@ from .tokens import encoder
 
 CAPACITY = 2048
 END_ID = 0
+#: Bytes of ids handed on at once.
+BATCH_BYTES = 4 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc_id: str = "doc_id",
@@ -36,21 +38,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc_
     names = [doc_id, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     end, step = np.array([END_ID], dtype="<u4").tobytes(), 4 * capacity
 
+    def packed(ids, found):
+        row, piece, start, length, crc, parts = zip(*found) if found else [[]] * 6
+        columns = [ids.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                   *(pa.array(x, pa.int64()) for x in (start, length, crc))]
+        if with_ids:
+            flat = pa.array(np.frombuffer(b"".join(parts), dtype="<i4"))
+            columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), flat))
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def run(batches):
         encode = encoder(tokenizer).ids
         for batch in batches:
-            found = []
+            found, held = [], 0
             for row, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
-                    found.append((row, piece, at // 4, len(part) // 4, crc32(part), part))
-            row, piece, start, length, crc, parts = zip(*found) if found else [[]] * 6
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                       *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            if with_ids:
-                columns.append(pa.array([np.frombuffer(p, dtype="<i4") for p in parts], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                    found.append((row, piece, at // 4, len(part) // 4, crc32(part), part if with_ids else None))
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield packed(batch.column(0), found)
+                    found, held = [], 0
+            yield packed(batch.column(0), found)
 
     kinds = [F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], ["int", "long", "long", "long", "array<int>"])]
     return rows.mapInArrow(run, rows.select(doc_id, *kinds).schema)

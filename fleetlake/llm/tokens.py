@@ -9,7 +9,7 @@ from sys import byteorder
 from unicodedata import is_normalized
 
 #: Encoded words kept in a worker's memory, about 200 bytes each.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 #: Letters, then ASCII punctuation that starts no contraction or special token.
 PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:;=-@\[-`{-~]*)")
 
