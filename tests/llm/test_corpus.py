@@ -227,3 +227,12 @@ def test_empty_table(spark):
     assert ppm.score_texts(docs, F.lit(True)).count() == 0
     assert packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
     assert language.identify_languages(docs, language.fit([])).count() == 0
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    import corpus_pipeline
+    texts = [(1, "One two"), (2, "one TWO"), (2, "one TWO"), (1, "other"), (3, None), (4, ""), (None, "alone"), (None, "Alone"), (5, "last")]
+    docs = spark.createDataFrame([(i, t, None, "n") for i, t in texts], DOCS)
+    left = corpus_pipeline.exact(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((lower(r.text), r.doc_id or 0) for r in left.collect()) == [("", 4), ("alone", 0), ("last", 5), ("one two", 2), ("other", 1)]
