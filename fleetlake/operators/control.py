@@ -7,6 +7,9 @@ change takes effect without a restart.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,11 @@ from pyspark.sql import types as T
 from ..functions.timeutil import ts_lit
 from .tables import update_where
 
+log = logging.getLogger(__name__)
+
+#: Attempts to read the flag table before its alerts count as disabled.
+FLAG_READS = 3
+
 FLAG_SCHEMA = T.StructType([
     T.StructField("alert_type", T.StringType()),
     T.StructField("enabled", T.BooleanType()),
@@ -92,14 +100,18 @@ def read_flag(flags: DataFrame, alert_type: str):
 
     Control tables hold one row per alert type, so this reads configuration,
     not data; it is called once per job or micro-batch, which is how a flag
-    change takes effect without a restart.  An unreadable table counts as
-    disabled.
+    change takes effect without a restart.  A table that stays unreadable
+    over several attempts counts as disabled.
     """
-    try:
-        rows = flags.filter(F.col("alert_type") == alert_type).limit(1).collect()
-    except Exception:
-        return None
-    return rows[0] if rows else None
+    for attempt in range(FLAG_READS):
+        try:
+            rows = flags.filter(F.col("alert_type") == alert_type).limit(1).collect()
+            return rows[0] if rows else None
+        except Exception as error:
+            log.warning("Alert flags could not be read (attempt %d of %d): %s", attempt + 1, FLAG_READS, error)
+            if attempt + 1 < FLAG_READS:
+                time.sleep(1)
+    return None
 
 
 def gate_by_flag(df: DataFrame, flags: DataFrame, alert_type: str) -> DataFrame:
@@ -126,7 +138,11 @@ def canary_filter(df: DataFrame, flags: DataFrame, alert_type: str) -> DataFrame
 
 def gate_and_canary(df: DataFrame, flags: DataFrame, alert_type: str) -> DataFrame:
     """Kill switch and canary filter from one read of the flag."""
-    flag = read_flag(flags, alert_type)
+    return admitted(df, read_flag(flags, alert_type))
+
+
+def admitted(df: DataFrame, flag) -> DataFrame:
+    """Rows that a flag row lets through: none if it is missing or disabled, else those of its canary vehicles."""
     if flag is None or not flag["enabled"]:
         return df.filter(F.lit(False))
     ids = canary_ids(flag)

@@ -2,9 +2,9 @@
 
 * Route deviation is stateless: every micro-batch of silver events meets the
   static route table (stream-static join) behind the flag gate.
-* Geofence transitions need each vehicle's last inside/outside state; it is
-  kept in a small state table (one row per vehicle per micro-batch that
-  touched it) and unioned in as the predecessor of the batch's first event.
+* Geofence transitions compare an event with the vehicle's previous one.  A
+  snapshot of each vehicle's latest events, as far back as events may be
+  late, is replaced by every micro-batch, so late events find theirs too.
 * Idle episodes keep per-vehicle run state in Spark's state store through
   ``applyInPandasWithState``; runs are emitted as they grow and upserted by
   (vehicle, episode start), so the table converges to the batch result.
@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,65 +24,92 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.broadcast import small
 from ..operators import control, geofence
+from ..operators.alerts import ALERT_COLUMNS
 from ..operators.sequence import with_previous
 from ..sources.messages import stream_table
-from .jobs import BATCH_COLUMN, SILVER_SCHEMA, _exists, _trigger
+from .jobs import BATCH_COLUMN, LATENESS, SILVER_SCHEMA, _exists, _trigger, publish_alerts
 from .sinks import append_batch
 
 
 def start_route_alerts(spark: SparkSession, silver_path: str, flags_path: str, routes: DataFrame,
-                       alerts_path: str, checkpoint: str, trigger: dict | None = None,
-                       max_m: float = 500.0) -> StreamingQuery:
-    """Route-deviation alerts for streamed silver events, every 30 seconds by default."""
+                       out_root: str, checkpoint: str, trigger: dict | None = None,
+                       max_m: float = 500.0, clock=None) -> StreamingQuery:
+    """Route-deviation alerts for streamed silver events, every 30 seconds by default.
+
+    ``route_alerts`` under ``out_root`` holds every deviation; the tables of
+    :func:`publish_alerts` hold what was delivered within the limits.
+    """
     events = stream_table(spark, silver_path, SILVER_SCHEMA).filter(F.col("is_valid"))
     legs = small(geofence.route_legs(routes).persist())
+    now = clock or (lambda: datetime.now(timezone.utc))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gated = control.gate_and_canary(batch, spark.read.parquet(flags_path), geofence.ROUTE_ALERT)
-        append_batch(geofence.deviations_from_legs(gated, legs, max_m), alerts_path, batch_id)
+        flag = control.read_flag(spark.read.parquet(flags_path), geofence.ROUTE_ALERT)
+        found = geofence.deviations_from_legs(control.admitted(batch, flag), legs, max_m)
+        _record(found, flag, out_root, "route_alerts", batch_id, now())
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _trigger(writer, trigger or {"processingTime": "30 seconds"}).start()
 
 
+def _record(found: DataFrame, flag, out_root: str, table: str, batch_id: int, as_of) -> None:
+    """Write a micro-batch's detections in full, then deliver them within the limits of their flag."""
+    found = found.persist()
+    try:
+        append_batch(found, f"{out_root}/{table}", batch_id)
+        limit = flag["max_alerts_per_minute"] if flag is not None else None
+        publish_alerts(found.select(*ALERT_COLUMNS), limit, out_root, batch_id, as_of)
+    finally:
+        found.unpersist()
+
+
 # ---------------------------------------------------------------- geofence ---
 
 def geofence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, flags: DataFrame, zones: DataFrame,
-                   state_path: str, alerts_path: str) -> None:
-    """One micro-batch of geofence detection against each vehicle's last known inside set."""
-    gated = control.gate_and_canary(batch, flags, geofence.GEOFENCE_ALERT)
-    located = (gated.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+                   out_root: str, as_of, lateness: str = LATENESS) -> None:
+    """One micro-batch of geofence detection against each vehicle's latest events.
+
+    The state table has two partitions that take turns: a batch reads what
+    the one before it wrote and replaces the other, also when it is retried.
+    """
+    flag = control.read_flag(flags, geofence.GEOFENCE_ALERT)
+    located = (control.admitted(batch, flag).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select("vehicle_id", "timestamp", "event_id", "latitude", "longitude"))
-    marked = geofence.zones_containing(located, zones).select(
-        "vehicle_id", "timestamp", "event_id", "inside", F.lit(True).alias("_new"))
+    columns = ["vehicle_id", "timestamp", "event_id", "inside"]
+    marked = geofence.zones_containing(located, zones).select(*columns, F.lit(True).alias("_new"))
+    state_path, rest = f"{out_root}/geofence_state", None
     if _exists(spark, state_path):
-        prior = spark.read.parquet(state_path).filter(F.col(BATCH_COLUMN) != batch_id)
-        last = (prior.join(marked.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-                .groupBy("vehicle_id")
-                .agg(F.max_by(F.struct("timestamp", "event_id", "inside"), F.col(BATCH_COLUMN)).alias("_s"))
-                .select("vehicle_id", "_s.timestamp", "_s.event_id", "_s.inside", F.lit(False).alias("_new")))
-        marked = marked.unionByName(last)
+        known = spark.read.parquet(state_path).filter(F.col(BATCH_COLUMN) == (batch_id - 1) % 2).select(*columns)
+        seen = marked.select("vehicle_id").distinct()
+        rest = known.join(seen, "vehicle_id", "left_anti")
+        marked = marked.unionByName(known.join(seen, "vehicle_id", "left_semi").withColumn("_new", F.lit(False)))
     marked = marked.persist()
     try:
         paired = with_previous(marked, "vehicle_id", "timestamp", "event_id", ["inside"]).filter("_new")
-        out = geofence.breaches_from_pairs(paired)
-        append_batch(out, alerts_path, batch_id)
-        newest = (marked.groupBy("vehicle_id")
-                  .agg(F.max(F.struct("timestamp", "event_id", "inside")).alias("_s"))
-                  .select("vehicle_id", "_s.timestamp", "_s.event_id", "_s.inside"))
-        append_batch(newest, state_path, batch_id)
+        _record(geofence.breaches_from_pairs(paired), flag, out_root, "geofence_alerts", batch_id, as_of)
+        state = _latest_events(marked.select(*columns), lateness)
+        append_batch(state if rest is None else state.unionByName(rest), state_path, batch_id % 2)
     finally:
         marked.unpersist()
 
 
+def _latest_events(events: DataFrame, lateness: str) -> DataFrame:
+    """Each vehicle's events within ``lateness`` of its newest one, and the last one before those."""
+    newest = events.groupBy("vehicle_id").agg((F.max("timestamp") - F.expr(f"INTERVAL {lateness}")).alias("_since"))
+    dated = events.join(newest, "vehicle_id")
+    before = (dated.filter("timestamp < _since").groupBy("vehicle_id")
+              .agg(F.max(F.struct("timestamp", "event_id", "inside")).alias("_s")).select("vehicle_id", "_s.*"))
+    return dated.filter("timestamp >= _since").select(*events.columns).unionByName(before)
+
+
 def start_geofence_alerts(spark: SparkSession, silver_path: str, flags_path: str, zones: DataFrame,
-                          out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Geofence breaches for streamed silver events, keeping each vehicle's last inside set."""
+                          out_root: str, checkpoint: str, trigger: dict | None = None, clock=None) -> StreamingQuery:
+    """Geofence breaches for streamed silver events: all in ``geofence_alerts``, and those delivered within the limits."""
     events = stream_table(spark, silver_path, SILVER_SCHEMA).filter(F.col("is_valid"))
+    now = clock or (lambda: datetime.now(timezone.utc))
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: geofence_batch(spark, df, bid, spark.read.parquet(flags_path), zones,
-                                                           f"{out_root}/geofence_state",
-                                                           f"{out_root}/geofence_alerts")))
+                                                           out_root, now())))
     return _trigger(writer, trigger).start()
 
 

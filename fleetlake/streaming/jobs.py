@@ -156,6 +156,24 @@ DLQ_SCHEMA = T.StructType([
 ])
 
 
+def publish_alerts(candidates: DataFrame, max_per_minute: int | None, out_root: str, batch_id: int, as_of) -> None:
+    """Apply the limits to one micro-batch's alerts and write history, dead letters and latency metrics.
+
+    Serves every detector.  Each needs an ``out_root`` of its own, as a
+    retried batch replaces the partitions of its id.
+    """
+    limited = alert_ops.limit_per_minute(alert_ops.limit_per_vehicle(candidates), max_per_minute)
+    outcomes = alert_ops.finalize_alerts(limited, as_of).persist()
+    try:
+        delivered, dead = alert_ops.delivered(outcomes), alert_ops.dead_letters(outcomes, as_of)
+        for rows, table in ((delivered, "alert_history"), (dead, "dead_letters")):
+            dated = rows.withColumn("detection_date", utc_date(F.col("detection_time")))
+            append_batch(dated, f"{out_root}/{table}", batch_id, ("detection_date",))
+        append_batch(alert_ops.alert_latency_metrics(delivered, as_of), f"{out_root}/latency_metrics", batch_id)
+    finally:
+        outcomes.unpersist()
+
+
 def idle_alert_batch(spark: SparkSession, window_counts: DataFrame, batch_id: int, flags: DataFrame,
                      out_root: str, as_of) -> None:
     """One micro-batch of the idle alert job.
@@ -191,18 +209,7 @@ def idle_alert_batch(spark: SparkSession, window_counts: DataFrame, batch_id: in
             rows = spark.read.parquet(path).filter(since & (F.col(BATCH_COLUMN) != batch_id)).select(*key)
             seen = rows if seen is None else seen.unionByName(rows)
         fresh = candidates if seen is None else candidates.join(seen, key, "left_anti")
-        limited = alert_ops.limit_per_minute(alert_ops.limit_per_vehicle(fresh), flag["max_alerts_per_minute"])
-        outcomes = (alert_ops.finalize_alerts(limited, as_of)
-                    .withColumn("detection_date", utc_date(F.col("detection_time"))).persist())
-        try:
-            delivered = alert_ops.delivered(outcomes).withColumn("detection_date", utc_date(F.col("detection_time")))
-            append_batch(delivered, history_path, batch_id, ("detection_date",))
-            dead = alert_ops.dead_letters(outcomes, as_of).withColumn("detection_date", utc_date(F.col("detection_time")))
-            append_batch(dead, dlq_path, batch_id, ("detection_date",))
-            metrics = alert_ops.alert_latency_metrics(alert_ops.delivered(outcomes), as_of)
-            append_batch(metrics, f"{out_root}/latency_metrics", batch_id)
-        finally:
-            outcomes.unpersist()
+        publish_alerts(fresh, flag["max_alerts_per_minute"], out_root, batch_id, as_of)
     finally:
         candidates.unpersist()
 

@@ -179,6 +179,35 @@ def test_geofence_stream_equals_batch(spark, tmp_path):
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
 
 
+def test_geofence_stream_knows_where_a_late_event_came_from(spark, tmp_path):
+    from fleetlake.operators import geofence
+    from fleetlake.streaming import detectors
+    root = lake("sf0.01")
+    zones = spark.read.parquet(f"{root}/geofences.parquet")
+    flags = spark.createDataFrame([(geofence.GEOFENCE_ALERT, True, 100, None)],
+                                  "alert_type string, enabled boolean, max_alerts_per_minute int, canary_vehicle_ids array<string>")
+    # A place where a vehicle was when it entered a forbidden zone.
+    breach = queries.geofence_breach_alerts(spark, root).filter(F.col("message") == geofence.ENTER_MESSAGE).first()
+    silver = queries.silver_validate_dedup(spark, root, AS_OF).filter(
+        (F.col("vehicle_id") == breach.vehicle_id) & (F.col("timestamp") == breach.detection_time))
+    inside = silver.select("latitude", "longitude").first()
+    t, out = datetime(2025, 3, 5, 12, 0), str(tmp_path / "geo")
+
+    def run(batch_id, *minutes):
+        # Made-up events of a vehicle that stays inside.
+        rows = [("VEH000001", t + timedelta(minutes=m), f"e{m:03d}", *inside) for m in minutes]
+        batch = spark.createDataFrame(rows, "vehicle_id string, timestamp timestamp, event_id string, latitude double, longitude double")
+        detectors.geofence_batch(spark, batch, batch_id, flags, zones, out, AS_OF)
+
+    run(0, 0, 20, 25)
+    first = spark.read.parquet(f"{out}/geofence_alerts").count()
+    run(1, 17, 22, 30)
+    run(1, 17, 22, 30)  # retried
+    run(2, 24, 31)
+    assert spark.read.parquet(f"{out}/geofence_alerts").count() == first > 0
+    assert spark.read.parquet(f"{out}/alert_history").count() == 1
+
+
 def test_route_stream_equals_batch(spark, tmp_path):
     from fleetlake.streaming import detectors
     root = lake("sf0.001")
@@ -191,7 +220,10 @@ def test_route_stream_equals_batch(spark, tmp_path):
         silver.filter(F.col("day") == d).write.mode("append").partitionBy("year", "month", "day").parquet(silver_path)
         detectors.start_route_alerts(spark, silver_path, f"{root}/alert_flags.parquet", routes, out, ckpt,
                                      trigger={"availableNow": True}).awaitTermination()
-    streamed = spark.read.parquet(out).drop("batch_id")
+    streamed = spark.read.parquet(f"{out}/route_alerts").drop("batch_id")
+    limited = [spark.read.parquet(f"{out}/{t}").count() for t in ("alert_history", "dead_letters")]
+    assert sum(limited) == streamed.count() and all(limited)
+    assert spark.read.parquet(f"{out}/latency_metrics").agg(F.sum("alert_count")).first()[0] == limited[0]
     batch = queries.route_deviation_alerts(spark, root)
     assert streamed.count() == batch.count() > 0
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
