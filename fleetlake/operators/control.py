@@ -157,10 +157,10 @@ def canary_vehicles(flags: DataFrame, alert_type: str = "idle_detection") -> lis
 
 
 def apply_logic_version(events: DataFrame, versions: DataFrame, flags: DataFrame,
-                        feature: str = "idle_detection_threshold") -> DataFrame:
-    """Give each event the version and parameters of ``feature`` in force for its audience and time.
+                        feature: str = "idle_detection_threshold", at: str = "timestamp") -> DataFrame:
+    """Add the ``version`` and ``parameters_json`` of ``feature`` in force for each event's vehicle at the time ``at``.
 
-    Applicable: active, ``valid_from <= timestamp < valid_to`` (open end when
+    Applicable: active, ``valid_from <= at < valid_to`` (open end when
     null), audience ALL, or CANARY for canary vehicles.  Chosen: CANARY before
     ALL, then latest ``valid_from``, then version descending.  The few
     versions of a feature are read as configuration and become one ``CASE``
@@ -172,7 +172,7 @@ def apply_logic_version(events: DataFrame, versions: DataFrame, flags: DataFrame
     ranked = sorted(rows, key=lambda r: (0 if r["target_audience"] == "CANARY" else 1,
                                          -r["valid_from"].timestamp(), _desc_text(r["version"])))
     canaries = canary_vehicles(flags)
-    ts = F.col("timestamp")
+    ts = F.col(at)
     is_canary = F.col("vehicle_id").isin(canaries) if canaries else F.lit(False)
     version = F.lit(None).cast("string")
     params = F.lit(None).cast("string")
@@ -184,8 +184,7 @@ def apply_logic_version(events: DataFrame, versions: DataFrame, flags: DataFrame
             applies = applies & is_canary
         version = F.when(applies, F.lit(r["version"])).otherwise(version)
         params = F.when(applies, F.lit(r["parameters_json"]).cast("string")).otherwise(params)
-    return events.select("event_id", "vehicle_id", "timestamp",
-                         version.alias("version"), params.alias("parameters_json"))
+    return events.withColumns({"version": version, "parameters_json": params})
 
 
 def _desc_text(text: str):

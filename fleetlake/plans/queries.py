@@ -267,7 +267,8 @@ def idle_episodes(spark: SparkSession, root: str, min_minutes: float = 5) -> Dat
 def logic_version_assignment(spark: SparkSession, root: str,
                              feature: str = "idle_detection_threshold") -> DataFrame:
     """Each valid event's logic version and parameters for ``feature``."""
-    return control.apply_logic_version(chain.valid_events(spark, root), read_table(spark, root, "logic_versions"),
+    events = chain.valid_events(spark, root).select("event_id", "vehicle_id", "timestamp")
+    return control.apply_logic_version(events, read_table(spark, root, "logic_versions"),
                                        read_table(spark, root, "alert_flags"), feature)
 
 
@@ -275,12 +276,8 @@ def versioned_idle_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Idle episodes judged by the minimum duration of the version in force at their start."""
     chain.share_silver(spark, root)
     runs = episodes.idle_runs(chain.valid_events(spark, root))
-    keyed = runs.withColumn("timestamp", F.col("episode_start")).withColumn("event_id", F.lit(None).cast("string"))
-    versioned = control.apply_logic_version(
-        keyed.select("vehicle_id", "timestamp", "event_id"), read_table(spark, root, "logic_versions"),
-        read_table(spark, root, "alert_flags"))
-    with_version = runs.join(versioned.select("vehicle_id", F.col("timestamp").alias("episode_start"),
-                                              "version", "parameters_json"), ["vehicle_id", "episode_start"], "left")
+    with_version = control.apply_logic_version(runs, read_table(spark, root, "logic_versions"),
+                                               read_table(spark, root, "alert_flags"), at="episode_start")
     return episodes.versioned_idle_episodes(with_version)
 
 
