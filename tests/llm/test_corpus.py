@@ -104,6 +104,21 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(left[i] == texts[i] for i in (0, 1, 3, 5, 7, 8, 9))
 
 
+def test_passages_with_a_fifth_of_their_words_replaced_are_found(spark):
+    texts = []
+    for case in range(20):
+        words = [f"w{case}x{i}" for i in range(50)]
+        # Made-up edits: ten of the fifty words, at the edges too.
+        edits = set(range(0, 50, 5)) if case == 0 else set(random.Random(case).sample(range(50), 10))
+        changed = [f"new{case}x{i}" if i in edits else word for i, word in enumerate(words)]
+        for copy, own in enumerate((words, changed)):
+            around = [f"own{case}x{copy}x{i}" for i in range(60)]
+            texts.append(" ".join([*around[:30], *own, *around[30:]]))
+    found = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(2 * case + 1, 2 * case) for case in range(20)}
+    assert all(r.end_word - r.start_word >= 50 and r.agreeing_words >= 40 for r in found)
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = hilbert.hilbert_index(cells, 3)
