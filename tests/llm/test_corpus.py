@@ -119,6 +119,16 @@ def test_passages_with_a_fifth_of_their_words_replaced_are_found(spark):
     assert all(r.end_word - r.start_word >= 50 and r.agreeing_words >= 40 for r in found)
 
 
+def test_repeat_is_found_where_its_halves_occur_earlier_elsewhere(spark):
+    left, right = ([f"{side}{i}" for i in range(30)] for side in ("left", "right"))
+    around = lambda name, words: " ".join([*(f"{name}a{i}" for i in range(40)), *words, *(f"{name}b{i}" for i in range(40))])
+    # The four words across the middle occur first in a document of their own, too.
+    texts = [around("p", left), around("q", right), around("r", left[-3:] + right[:3]),
+             around("s", left + right), around("t", left + right)]
+    rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start_word) for r in rows] == [(4, 3, 40, 100, 40)]
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = hilbert.hilbert_index(cells, 3)
