@@ -170,13 +170,14 @@ def read_model(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text", verify_every: int = 50) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text", verify_every: int = 1) -> DataFrame:
     """(id, ``ids``, ``verified``) of every text; a null or empty text has no ids.
 
-    Texts whose CRC-32 is divisible by ``verify_every`` also go through the
-    SentencePiece library, and ``verified`` tells whether both encode and
-    decode them alike; it is null for the others.  Repeated rows are encoded
-    alike; other columns are ignored.
+    Every text also goes through the SentencePiece library, and ``verified``
+    tells whether both encode and decode it alike.  With a ``verify_every``
+    above 1 only texts whose CRC-32 it divides do, and ``verified`` is null
+    for the others.  Repeated rows are encoded alike; other columns are
+    ignored.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(doc_id, body.alias("text"), (F.crc32(body.cast("binary")) % verify_every == 0).alias("check"))

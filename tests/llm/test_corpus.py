@@ -15,9 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.llm import exact_dedup, hilbert, language, packing, ppm, quality_rules, sentencepiece_codec, simhash
-from fleetlake.llm import substring_dedup, url_filter
+from fleetlake.llm import queries, substring_dedup, url_filter
 from fleetlake.llm.components import connected_components
 
+from ..conftest import lake
+
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ter", "vu") for b in ("na", "rek", "si", "pol") for c in ("", "t", "da", "gu")]
 DOCS = "doc_id long, text string, lang string, name string"
 ODD = [None, "", "  \n\t ", "One", "one two", "É é\u00a0x", "same same same same", "x" * 40_000, "a b\nc d\na b"]
@@ -244,6 +246,11 @@ def test_sentencepiece_round_trip(spark):
     assert all(back[i] == (t or "").replace("▁", " ") for i, t in enumerate(texts))
 
 
+def test_every_document_is_verified(spark):
+    found = queries.sentencepiece_ids(spark, lake("sf0.001"))
+    assert found.where("verified is null or not verified").count() == 0 < found.count()
+
+
 def test_empty_table(spark):
     docs = table(spark, ["x"]).where("false")
     assert exact_dedup.exact_groups(docs).count() == 0
