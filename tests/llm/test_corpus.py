@@ -194,6 +194,20 @@ def test_ppm_predicts_a_distribution(monkeypatch):
     assert 0.85 < sum(first) <= 1
 
 
+def test_large_trie_keeps_rare_contexts(spark, monkeypatch):
+    letters = np.random.default_rng(3).integers(97, 123, (40_000, 10), dtype=np.uint8)
+    words = sorted({row.tobytes() for row in letters})
+    entries = [np.concatenate(x) for x in zip(*ppm.trie_entries(words, np.ones(len(words))))]
+    assert len(entries[0]) > 600_000
+    order = np.argsort(entries[0])
+    asked = [*words[::100], *(word[:7] + b"new" for word in words[::100]), ppm.END, b"\xff"]
+    expected = dict(zip(asked, ppm.word_scores(asked, ppm.build_trie(*(x[order] for x in entries)))))
+    monkeypatch.setattr(ppm, "SPELLED_WORDS", 300)
+    frame = lambda held: spark.createDataFrame([(bytearray(word),) for word in held], "word binary")
+    found = ppm._spelled(frame(asked), ppm.fit_trie(frame(words).repartition(1).sortWithinPartitions("word"))).collect()
+    assert {bytes(r.word): r.spelling for r in found} == pytest.approx(expected)
+
+
 def test_packing_is_exact_and_tight(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
