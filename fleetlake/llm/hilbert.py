@@ -10,11 +10,11 @@ dimension, and a filter on any of them can skip most files.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import ranked
+from .common import ranked, saved
 
 BITS = 5
 
@@ -47,12 +47,18 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _sortable(docs: DataFrame, name: str) -> Column:
-    """The column as a number in the same order: texts by their first seven bytes."""
-    if isinstance(docs.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_edges(docs: DataFrame, name: str, bins: int) -> list[str]:
+    """Texts, in order, that part the rows into about equal bins; each is the last of its bin."""
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = saved(counts.repartitionByRange("value").withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.sum("n").alias("_rows"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 1
+    upto = F.col("_start") + F.sum("n").over(Window.partitionBy("_range").orderBy("value"))
+    placed = ranges.join(F.broadcast(starts), "_range").withColumn("upto", upto)
+    edges = placed.where(F.expr(f"upto * {bins} div {total} > (upto - n) * {bins} div {total}"))
+    return [row["value"] for row in edges.select("value").orderBy("value").collect()]
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, ties: list[str], bits: int = BITS) -> DataFrame:
@@ -64,12 +70,15 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, ties: li
     their own.  An empty table gives an empty result.
     """
     cuts = [k / 2 ** bits for k in range(1, 2 ** bits)]
-    values = {name: F.nanvl(_sortable(docs, name), F.lit(None).cast("double")) for name in dimensions}
-    bounds = docs.agg(*[F.percentile_approx(v, cuts, 10_000).alias(f"d{i}") for i, v in enumerate(values.values())]).first()
+    texts = [name for name in dimensions if isinstance(docs.schema[name].dataType, T.StringType)]
+    values = {name: F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")) for name in dimensions if name not in texts}
+    bounds = docs.agg(F.lit(0), *[F.percentile_approx(v, cuts, 10_000).alias(name) for name, v in values.items()]).first()
     cells = []
-    for i, value in enumerate(values.values()):
-        edges = sorted(set(bounds[i] or []))
-        above = sum((F.when(value > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    for name in dimensions:
+        # The last text of all has none above it.
+        edges = _text_edges(docs, name, 2 ** bits)[:-1] if name in texts else sorted(set(bounds[name] or []))
+        value = F.col(name) if name in texts else values[name]
+        above = sum((F.when(value > F.lit(edge), 1).otherwise(0) for edge in edges), F.lit(0))
         cells.append(above.cast("int"))
 
     @F.pandas_udf("long")

@@ -147,6 +147,15 @@ def test_shards_are_equal_gapless_runs(spark):
     assert hilbert.hilbert_shards(docs.where("false"), ["lang", "size"], 4, ["doc_id"]).count() == 0
 
 
+def test_shards_part_texts_that_begin_alike(spark):
+    rows = [(i, f"https://example.org/{i % 64:02}") for i in range(640)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    held = {}
+    for row in hilbert.hilbert_shards(docs, ["source"], 8, ["doc_id"]).collect():
+        held.setdefault(row.shard, set()).add(row.source)
+    assert [len(held[shard]) for shard in range(8)] == [8] * 8
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/e", "block"), ("", "/", "block")]
     urls = ["http://www.example.com/en/1?x", "https://a.B.example.COM/en/", "http://example.com/e", "x://n.net/es#t", "http://network/e",
