@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
-from . import exact_dedup, hilbert, language, packing, ppm, quality_rules, sentencepiece_codec, simhash, substring_dedup
+from . import byte_bpe, collocations, exact_dedup, hilbert, language, merkle, packing, ppm, quality_rules, sentencepiece_codec, simhash, substring_dedup
+from .common import LOWER, UPPER
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +82,28 @@ def sentencepiece_ids(spark: SparkSession, root: str, tokenizers: str | None = N
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece_codec.read_model(spark, path)
     return sentencepiece_codec.encode_texts(read_table(spark, root, "documents"), model)
+
+
+def byte_bpe_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of the byte-level BPE ids of every document and of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = byte_bpe.encode_texts(read_table(spark, root, "documents"), ranks)
+    return byte_bpe.decode_ids(tokens, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether a copy checks out in which every fifth text lost its capitals."""
+    docs = read_table(spark, root, "documents")
+    altered = F.when(_fold(5) == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    row = lambda text: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    rows = docs.select("doc_id", "source", row(F.col("text")).alias("leaf"), row(altered).alias("claimed"))
+    return merkle.verify_rows(rows, "source", ["doc_id", "leaf"]).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
