@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding by way of the corpus's distinct words.
 
-Texts are split into words, the pieces that byte-pair merges never cross.  All
-distinct words of the corpus meet in one shuffle and each is encoded once.
-The most frequent ones, a bounded number, then travel with the tasks that put
-the texts together again; the occurrences of all others are sent out with
-their positions, joined with their ids, and come back to their text.
+Texts are split into words, the pieces that byte-pair merges never cross.
+Frequent words, a bounded number, are encoded once and travel with the tasks.
+The occurrences of all others are sent out with their positions, so that equal
+words of the whole corpus meet and are encoded once; their ids come back and
+take their places in the text.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import saved
-from .slabs import slabs, slices, text_bytes
+from .slabs import PART_BYTES, parts, slabs, slices, text_bytes
 
 #: How texts are split into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,9 +26,11 @@ ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode's white-space characters.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: The most frequent words, at most so many and this long, travel with the tasks: about 50 MB.
-HELD_WORDS = 1_000_000
+#: Frequent words, at most so many and this long, travel with the tasks: about 30 MB.
+HELD_WORDS = 500_000
 HELD_BYTES = 32
+#: Texts by which words are judged frequent.
+SAMPLED_TEXTS = 20_000
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +91,7 @@ def _words(column: pa.Array):
     # A text may also be cut at a blank after a visible character: no word reaches across.
     safe = first[:-1].copy()
     safe[1:] |= (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 127)
-    for start, end in slabs(safe):
+    for start, end in slabs(safe, PART_BYTES):
         part, begins = data[start:end], first[start:end].copy()
         begins[:1] = True
         starts = word_starts(part, begins)
@@ -100,7 +101,7 @@ def _words(column: pa.Array):
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) of every distinct word of the binary column ``text``."""
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches, "text"):
             for words, _ in _words(batch.column("text")):
                 counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
                 yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(counts)], names=["word", "count"])
@@ -128,31 +129,30 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
 
 def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
-    """``words`` with the ``ids`` of each ``word``."""
+    """``words`` with the ``ids`` of each ``word``; where equal words follow each other, they are encoded once."""
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
         encode = _encoding(shared.value).encode_ordinary
         for batch in batches:
-            ids = [encode(word.decode()) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))],
-                                             names=[*batch.schema.names, "ids"])
-
-    return words.mapInArrow(run, words.withColumn("ids", F.lit(None).cast("array<int>")).schema)
-
-
-def _held(vocabulary: DataFrame) -> tuple[pa.Array, pa.Array]:
-    """The most frequent words and their ids, most frequent first."""
-    short = vocabulary.where(F.octet_length("word") <= HELD_BYTES)
-    steps = short.groupBy(F.ceil(F.log2("count") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
-    least, total = float("inf"), 0
-    for step, count in steps:
-        total += count
-        if total > HELD_WORDS:
-            break
-        least = step
-    frequent = F.ceil(F.log2("count") * 8) >= least
-    table = short.where(frequent).select("word", "count", "ids").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+            distinct = batch.column("word").dictionary_encode()
+            ids = pa.array([encode(word.decode()) for word in distinct.dictionary.to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids.take(distinct.indices)], names=[*kept, "ids"])
+
+    kept = [c for c in words.columns if c != "word"] if "key" in words.columns else words.columns
+    return words.mapInArrow(run, words.select(*kept).withColumn("ids", F.lit(None).cast("array<int>")).schema)
+
+
+def frequent_words(texts: DataFrame, ranks: bytes) -> tuple[pa.Array, pa.Array]:
+    """Frequent words of the binary column ``text`` and their ids, most frequent first.
+
+    Judged by a random sample of the texts: which words are held changes how
+    much is shuffled, but no result.
+    """
+    share = SAMPLED_TEXTS / max(texts.count(), 1)
+    counts = count_words(texts.sample(share, seed=1) if share < 1 else texts)
+    short = encode_words(counts.where(F.octet_length("word") <= HELD_BYTES).orderBy(F.desc("count"), "word").limit(HELD_WORDS), ranks)
+    table = short.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     return table["word"].combine_chunks(), table["ids"].combine_chunks()
 
 
@@ -167,8 +167,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     # Ids depend on the text alone, so copies may share what comes back for any of them.
     rows = docs.select(F.col(doc_id).alias("id"), F.struct(F.col(doc_id), F.xxhash64(body)).alias("key"),
                        body.cast("binary").alias("text"))
-    vocabulary = saved(encode_words(count_words(rows), ranks))
-    held = docs.sparkSession.sparkContext.broadcast(_held(vocabulary))
+    held = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, ranks))
 
     def coded(column):
         """Of each slab: the words, their places among the held ones plus one (0: not held), and where they begin."""
@@ -177,17 +176,17 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
             yield words, places.to_numpy()[words.indices.to_numpy()] + 1, starts
 
     def scatter(batches):
-        for batch in batches:
+        for batch in parts(batches, "text"):
             offsets = text_bytes(batch.column("text"))[1]
             for words, codes, starts in coded(batch.column("text")):
                 at = np.flatnonzero(codes == 0)
                 row = np.searchsorted(offsets, starts[at], side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(row)), pa.array(starts[at] - offsets[row]),
+                    [batch.column("key").take(pa.array(row)), pa.array(starts[at] - offsets[row], pa.int32()),
                      words.dictionary.take(words.indices.take(pa.array(at)))], names=["key", "place", "word"])
 
     def compact(batches):
-        for batch in batches:
+        for batch in parts(batches, "text"):
             offsets, found = text_bytes(batch.column("text"))[1], [(np.empty(0, np.int64), np.empty(0, np.int64))]
             found += [(starts, codes) for _, codes, starts in coded(batch.column("text"))]
             starts, codes = map(np.concatenate, zip(*found))
@@ -199,11 +198,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
 
     def gather(batches):
         known = held.value[1]
-        for batch in batches:
+        for batch in parts(batches, "codes"):
             data = batch.column("codes").to_pylist()
             codes = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(d, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for d in data)]).astype(np.int64)
-            returned = batch.column("returned").flatten()
-            ids = pa.concat_arrays([known, returned.field("ids") if len(returned) else known[:0]])
+            rest = batch.column("returned").flatten()
+            ids = pa.concat_arrays([known, rest.field("ids") if len(rest) else known[:0]])
             gaps = codes == 0
             codes[gaps] = len(known) + np.arange(np.count_nonzero(gaps))
             found = ids.take(pa.array(np.where(gaps, codes, codes - 1)))
@@ -214,11 +213,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
                 names=[doc_id, "ids"])
 
     key, own = rows.schema["key"].dataType.simpleString(), rows.schema["id"].dataType.simpleString()
-    rare = rows.select("key", "text").mapInArrow(scatter, f"key {key}, place long, word binary")
-    parts = (rare.join(vocabulary.select("word", "ids"), "word").groupBy("key")
-             .agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("returned")))
+    rare = rows.select("key", "text").mapInArrow(scatter, f"key {key}, place int, word binary")
+    # Equal words meet in one partition; adaptive execution splits a partition that grows too large.
+    met = rare.hint("rebalance", "word").sortWithinPartitions("word")
+    returned = (encode_words(met, ranks).groupBy("key")
+                .agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("returned")))
     whole = rows.mapInArrow(compact, f"id {own}, key {key}, codes binary")
-    joined = whole.join(parts, "key", "left").select("id", "codes", F.coalesce("returned", F.array().cast(parts.schema["returned"].dataType)).alias("returned"))
+    joined = whole.join(returned, "key", "left").select(
+        "id", "codes", F.coalesce("returned", F.array().cast(returned.schema["returned"].dataType)).alias("returned"))
     return joined.mapInArrow(gather, docs.select(doc_id, F.lit(None).cast("array<int>").alias("ids")).schema)
 
 
@@ -233,7 +235,7 @@ def decode_ids(tokens: DataFrame, ranks: bytes, ids: str = "ids", data: str = "d
     kept = [c for c in tokens.columns if c != data]
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches, ids):
             own = batch.column(ids)
             edges = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(own), 0).to_numpy())))
             found, ends = text_bytes(table.value.take(own.flatten()))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
 from .common import saved
-from .slabs import SLAB_BYTES, slabs, slices, text_bytes
+from .slabs import PART_BYTES, parts, slabs, slices, text_bytes
 from .words import PIECE_BYTES, mixed, range_hasher
 
 #: Words of the longest phrase.
@@ -54,7 +54,7 @@ def parse_chunks(docs: DataFrame) -> DataFrame:
     The first ``own`` words of a chunk belong to it; the rest overlap the next chunk.
     """
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             data = np.frombuffer(data.tobytes().lower(), dtype=np.uint8)
             first = np.zeros(len(data) + 1, dtype=bool)
@@ -114,16 +114,16 @@ def _frequent(phrases: DataFrame, words: int) -> np.ndarray:
     return out
 
 
-def count_phrases(chunks: DataFrame, words: int, parts: np.ndarray | None = None) -> DataFrame:
+def count_phrases(chunks: DataFrame, words: int, known_parts: np.ndarray | None = None) -> DataFrame:
     """(group, phrase, count) of the phrases of so many ``words`` in a dictionary of chunks.
 
-    With ``parts``, a filter of the frequent phrases of one word less, phrases
+    With ``known_parts``, a filter of the frequent phrases of one word less, phrases
     with an infrequent part are passed over.
     """
-    shared = chunks.sparkSession.sparkContext.broadcast(parts)
+    shared = chunks.sparkSession.sparkContext.broadcast(known_parts)
 
     def run(batches):
-        for batch in _gathered(batches):
+        for batch in _gathered(parts(batches, "chunk")):
             groups = batch.column("group").dictionary_encode()
             data, offsets = text_bytes(batch.column("chunk"))
             first = np.zeros(len(data), dtype=bool)
@@ -170,7 +170,7 @@ def _gathered(batches):
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= SLAB_BYTES:
+        if size >= PART_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:
@@ -217,10 +217,10 @@ def mine_collocations(docs: DataFrame, group: str = "lang", text: str = "text",
                        F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))).cast("binary").alias("text"))
     chunks = saved(parse_chunks(rows))
     totals = chunks.groupBy("group").agg(F.sum(F.col("own") * F.col("count")).alias("n"))
-    counts, parts = [], None
+    counts, frequent = [], None
     for words in range(1, LONGEST + 1):
-        counts.append(saved(count_phrases(chunks, words, parts).where(F.col("count") >= least)))
-        parts = _frequent(counts[-1], words) if words < LONGEST else None
+        counts.append(saved(count_phrases(chunks, words, frequent).where(F.col("count") >= least)))
+        frequent = _frequent(counts[-1], words) if words < LONGEST else None
     known = small(reduce(DataFrame.union, counts[:-1]))
     scored, longer = [], []
     for words, found in enumerate(counts[1:], 2):

@@ -1,4 +1,4 @@
-"""Texts of an Arrow batch as one array of bytes, cut into slabs that are handled at once."""
+"""Texts of an Arrow batch as one array of bytes, cut into pieces that are handled at once."""
 
 from __future__ import annotations
 
@@ -6,9 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Bytes of text handled at once.
-SLAB_BYTES = 8 << 20
+#: Bytes of text handled at once, unless a single text has more.
+PART_BYTES = 4 << 20
+
+
+def parts(batches, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with about ``PART_BYTES`` in the given column, of text or of lists of 32-bit numbers."""
+    for batch in batches:
+        held = batch.column(column)
+        sizes = 4 * pc.list_value_length(held).cast(pa.int64()).fill_null(0).to_numpy() if pa.types.is_list(held.type) \
+            else pc.binary_length(held).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -20,7 +32,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
-def slabs(safe: np.ndarray, size: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
+def slabs(safe: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """(start, end) of stretches of about ``size`` bytes that each end at a ``safe`` byte or the end."""
     places, at = np.flatnonzero(safe), 0
     while at < len(safe):

@@ -40,9 +40,9 @@ def tiktoken_ids(ranks):
     return Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=held, special_tokens={}).encode_ordinary
 
 
-@pytest.mark.parametrize("size", [slabs.SLAB_BYTES, 7])
+@pytest.mark.parametrize("size", [byte_bpe.PART_BYTES, 7])
 def test_texts_split_into_words_that_encode_like_the_whole(ranks, tiktoken_ids, monkeypatch, size):
-    monkeypatch.setattr(slabs.slabs, "__defaults__", (size,))
+    monkeypatch.setattr(byte_bpe, "PART_BYTES", size)
     rng = random.Random(1)
     texts = ["", *("".join(rng.choices(PIECES, k=rng.randrange(16))) for _ in range(4000))]
     column = pa.array([t.encode() for t in texts], pa.binary())
