@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # ISO 8601 instant: date, 'T', time, optional fraction, and Z or a +hh:mm / -hh:mm offset.
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
+#: Key of the hash that follows a parsed text.
+MARK = "_text_hash"
+
 
 def body_text(body: Column) -> Column:
     """Message body bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
@@ -42,10 +45,23 @@ def iso_instant(text: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """The root object of ``text`` as a struct of ``fields``; null unless ``text`` is exactly one JSON object.
 
-    Parsed as the only element of an array, so that text after the object
-    makes the whole invalid.  Single quotes and numbers written as text
-    ("NaN") are not JSON.
+    Parsed once, as the first of two elements of an array.  The second holds a
+    hash of the text: it is only found in its place if the text is one JSON
+    value and nothing else.  Single quotes and numbers written as text ("NaN")
+    are not JSON.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", strict)
-    return F.when(F.size(rows) == 1, F.get(rows, 0))
+    mark = F.xxhash64(text)
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{MARK}": '), mark.cast("string"), F.lit("}]")),
+                       f"array<{fields.replace('struct<', f'struct<{MARK}: bigint, ', 1)}>", strict)
+    # A lambda's argument is computed once, however often it is used.
+    whole = F.transform(F.array(rows), lambda r: F.when((F.size(r) == 2) & (F.get(r, 1)[MARK] == mark), F.get(r, 0)))
+    return F.get(whole, 0)
+
+
+def json_value(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON value without repeated keys, else null; checked like :func:`json_object`."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", "), mark.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(pair), lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant")))
+    return F.get(whole, 0)

@@ -42,12 +42,12 @@ def idle_candidates(windows: DataFrame) -> DataFrame:
                           F.col("window_end").alias("detection_time"))
 
 
-def limit_per_vehicle(alerts: DataFrame) -> DataFrame:
+def limit_per_vehicle(alerts: DataFrame, ties: tuple[str, ...] = ("alert_type", "message")) -> DataFrame:
     """Mark each vehicle's earliest alert as kept; the rest exceed the per-vehicle limit.
 
-    Adds ``failure_reason`` (null when kept).
+    Adds ``failure_reason`` (null when kept).  ``ties`` orders alerts of the same time.
     """
-    w = Window.partitionBy("vehicle_id").orderBy("detection_time", "alert_type", "message")
+    w = Window.partitionBy("vehicle_id").orderBy("detection_time", *ties)
     return alerts.withColumn("failure_reason", F.when(F.row_number().over(w) > 1, F.lit("rate_limit_exceeded")))
 
 
@@ -74,14 +74,14 @@ def limit_per_minute(alerts: DataFrame, max_per_minute: int | None, delivered_be
     return out.drop("delivered") if delivered_before is not None else out
 
 
-def finalize_alerts(limited: DataFrame, as_of) -> DataFrame:
-    """Stamp alert time and latency and name the outcome of every candidate."""
+def finalize_alerts(limited: DataFrame, as_of, *extra: str) -> DataFrame:
+    """Stamp alert time and latency and name the outcome of every candidate; ``extra`` names further columns to keep."""
     return limited.select(
         "vehicle_id", "alert_type", "message", "detection_time",
         ts_lit(as_of).alias("alert_timestamp"),
         seconds_between(ts_lit(as_of), F.col("detection_time")).alias("latency_seconds"),
         F.when(F.col("failure_reason").isNull(), F.lit("delivered")).otherwise(F.lit("dead_letter")).alias("outcome"),
-        "failure_reason")
+        "failure_reason", *extra)
 
 
 def dead_letters(outcomes: DataFrame, as_of) -> DataFrame:

@@ -9,9 +9,10 @@ run spanning days never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import utc_date
 from .alerts import is_idle_tick
 from .sequence import running_total
 
@@ -53,3 +54,30 @@ def versioned_idle_episodes(runs_with_version: DataFrame) -> DataFrame:
     with_min = runs_with_version.withColumn("min_minutes", min_minutes_of(F.col("parameters_json")))
     return (with_min.filter(F.col("_duration_us") > F.col("min_minutes") * 60_000_000)
             .select(*EPISODE_COLUMNS, "version", "min_minutes"))
+
+
+def threshold_backtest(runs: DataFrame, versions: list[tuple[str, float]], baseline_minutes: float) -> DataFrame:
+    """Episodes per version and day of their start, and how they differ from those of the baseline.
+
+    ``versions`` has each version's minimum duration in minutes.  Every run is
+    placed once on the ladder of all thresholds, in ascending order: a version
+    reports the runs above its rung.  Runs are counted per rung, and only those
+    few counts are read for every version.
+    """
+    ladder = sorted({minutes for _, minutes in versions} | {baseline_minutes})
+    passed = [F.when(F.col("_duration_us") > F.lit(minutes * 60_000_000), 1).otherwise(0) for minutes in ladder]
+    vehicle_days = (runs.select("vehicle_id", utc_date(F.col("episode_start")).alias("date_day"), sum(passed).alias("rung"))
+                    .filter("rung > 0").groupBy("date_day", "vehicle_id", "rung").agg(F.count(F.lit(1)).alias("runs")))
+    # A vehicle counts for a version if its longest run of the day does.
+    longest = F.max("rung").over(Window.partitionBy("date_day", "vehicle_id")) == F.col("rung")
+    rungs = (vehicle_days.withColumn("longest", longest.cast("int")).groupBy("date_day", "rung")
+             .agg(F.sum("runs").alias("runs"), F.sum("longest").alias("tops")))
+    listed = F.array(*[F.struct(F.lit(version).alias("version"), F.lit(float(minutes)).alias("min_minutes"),
+                                F.lit(ladder.index(minutes) + 1).alias("needs")) for version, minutes in versions])
+    own, base = F.col("rung") >= F.col("v.needs"), F.col("rung") >= ladder.index(baseline_minutes) + 1
+    count = lambda condition, column="runs": F.sum(F.when(condition, F.col(column)).otherwise(0))
+    return (rungs.withColumn("v", F.explode(listed)).groupBy("v.version", "date_day", "v.min_minutes")
+            .agg(count(own).alias("episodes"), count(own, "tops").alias("vehicles"), count(own & ~base).alias("added"),
+                 count(base & ~own).alias("missed"))
+            .filter("episodes > 0 or missed > 0")
+            .select("version", "date_day", "min_minutes", "episodes", "vehicles", "added", "missed"))

@@ -131,14 +131,19 @@ def silver_batch(bronze: DataFrame, as_of) -> DataFrame:
             .select(*SILVER_COLUMNS))
 
 
-def silver_from_messages(messages: DataFrame, as_of) -> DataFrame:
+def silver_from_messages(messages: DataFrame, as_of, payload: dict | None = None) -> DataFrame:
     """Silver trip events straight from captured messages, parsing each body once.
 
+    ``payload`` adds columns: it maps a key of the payload to a function that
+    makes a plain column of the value found there.
+
     Equivalent to bronze ingest followed by :func:`silver_batch`, but the
     bronze keys and the typed fields come from a single JSON parse and the
     bronze deduplication shuffle is folded into silver's.
     """
-    parsed = json_object(body_text(F.col("body")), FULL_SCHEMA)
+    payload = payload or {}
+    schema = FULL_SCHEMA.replace("payload: struct<", "payload: struct<" + "".join(f"{key}: variant, " for key in payload))
+    parsed = json_object(body_text(F.col("body")), schema)
     rows = (messages
             .select("sequence_number", "enqueued_time", parsed.alias("_e"))
             .select("sequence_number", "enqueued_time",
@@ -148,7 +153,8 @@ def silver_from_messages(messages: DataFrame, as_of) -> DataFrame:
                     variant_text(F.col("_e.event_type")).alias("event_type"),
                     *[F.col(f"_e.payload.{r}").alias(r) for r in READINGS],
                     variant_text(F.col("_e.payload.ignition")).alias("ignition"),
-                    variant_text(F.col("_e.payload.driver_id")).alias("driver_id")))
+                    variant_text(F.col("_e.payload.driver_id")).alias("driver_id"),
+                    *[make(F.col(f"_e.payload.{key}")).alias(key) for key, make in payload.items()]))
     return (flag_invalid(deduplicate(rows))
             .withColumn("processed_at", ts_lit(as_of))
-            .select(*SILVER_COLUMNS))
+            .select(*SILVER_COLUMNS, *payload))

@@ -33,13 +33,13 @@ MAX_GAP_SECONDS = 3600
 TELEPORT_KMH = 150
 
 
-def stage_trips(enriched: DataFrame, valid_only: bool = True) -> DataFrame:
+def stage_trips(enriched: DataFrame, valid_only: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Staging view of enriched events: twelve columns, ``timestamp`` renamed ``event_at``.
 
-    Only valid events reach gold models.
+    Only valid events reach gold models.  ``keep`` names further columns.
     """
     rows = enriched.filter(F.col("is_valid")) if valid_only else enriched
-    return rows.withColumnRenamed("timestamp", "event_at").select(*STAGED_COLUMNS)
+    return rows.withColumnRenamed("timestamp", "event_at").select(*STAGED_COLUMNS, *(keep or []))
 
 
 def flag_segment_quality(segments: DataFrame, max_kmh: float = TELEPORT_KMH) -> DataFrame:
@@ -50,11 +50,12 @@ def flag_segment_quality(segments: DataFrame, max_kmh: float = TELEPORT_KMH) ->
 
 
 def trip_segments(staged: DataFrame, max_gap_s: int = MAX_GAP_SECONDS,
-                  extra_previous: list[str] | None = None) -> DataFrame:
+                  extra_previous: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Consecutive-event segments per vehicle, dropping first events and gaps of ``max_gap_s`` or more.
 
     ``extra_previous`` names further columns whose predecessor value is kept as
-    ``prev_<name>`` (for example the fuel level).
+    ``prev_<name>`` (for example the fuel level), ``keep`` further columns of
+    the event that ends the segment.
     """
     extra = list(extra_previous or [])
     paired = with_recent_previous(staged, "vehicle_id", "event_at", "event_id",
@@ -68,7 +69,7 @@ def trip_segments(staged: DataFrame, max_gap_s: int = MAX_GAP_SECONDS,
                 .withColumn("distance_km",
                             F.when(F.col("speed_kmh").isNull() | (F.col("duration_seconds") == 0), F.lit(0.0))
                             .otherwise(F.col("speed_kmh") / 3600.0 * F.col("duration_seconds"))))
-    return flag_segment_quality(segments).select(*SEGMENT_COLUMNS, *[f"prev_{c}" for c in extra])
+    return flag_segment_quality(segments).select(*SEGMENT_COLUMNS, *[f"prev_{c}" for c in extra], *(keep or []))
 
 
 def daily_vehicle_stats(segments: DataFrame) -> DataFrame:

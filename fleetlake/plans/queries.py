@@ -12,6 +12,8 @@ against stored tables.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +21,22 @@ from pyspark.sql import functions as F
 from ..functions.broadcast import small
 from ..operators import alerts as alert_ops
 from ..operators import contracts as contract_ops
-from ..operators import control, costs, enrich, episodes, geofence, monitoring, privacy, quality, reports
+from ..operators import control, costs, diagnostics, driving, enrich, episodes, geofence, monitoring, privacy, quality, reports
 from ..operators import silver as silver_ops
 from ..operators import trips, vehicles
 from ..operators.bronze import add_date_parts
 from ..session import shared_folder
-from ..sources import read_table
+from ..sources import read_messages, read_table
 from ..streaming import jobs
-from . import chain
+from ..streaming.sinks import compact_batches
+from . import chain, nightly
 from .chain import PIPELINE_AS_OF
 
 ALERT_AS_OF = "2025-03-17T00:10:00Z"
 REPORT_AT = ALERT_AS_OF
 CHECK_AT = "2025-03-17T12:00:00Z"
+#: Time of day at which a batch of the daily idle-alert job ends.
+ALERT_CUT = timedelta(hours=12, minutes=2, seconds=30)
 BILLING_AS_OF = "2025-03-16"
 PRIVACY_AS_OF = "2025-06-10T00:00:00Z"
 RETENTION_AS_OF = "2030-03-10T00:00:00Z"
@@ -59,7 +64,8 @@ def bronze_replay(spark: SparkSession, root: str, start_date="2025-03-10", end_d
     """Silver rows rebuilt from bronze for event dates in [start_date, end_date]."""
     from ..functions.timeutil import as_date, utc_date
     first, last = as_date(start_date), as_date(end_date)
-    rows = chain.bronze(spark, root)
+    # Parsed delivery by delivery: copies fold in silver's own deduplication, which shuffles no message text.
+    rows = chain.deliveries(spark, root)
     day = utc_date(F.col("timestamp"))
     in_range = rows.filter(F.col("timestamp").isNotNull() & (day >= F.lit(first)) & (day <= F.lit(last)))
     return silver_ops.silver_batch(in_range, as_of)
@@ -119,6 +125,66 @@ def fuel_consumption_with_refuels(spark: SparkSession, root: str, refuel_pct: fl
     return trips.fuel_consumption(chain.valid_events(spark, root), refuel_pct)
 
 
+def trip_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip of every vehicle with its start, end, distance and standstill."""
+    return driving.trip_log(chain.segments(spark, root))
+
+
+def driver_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly distance, hours, idling and harsh braking per driver, without drivers who objected."""
+    chain.share_silver(spark, root)
+    more = ["driver_id", "ignition"]
+    segments = trips.trip_segments(trips.stage_trips(chain.enriched_events(spark, root), keep=more), keep=more)
+    return driving.driver_scorecard(segments, harsh_braking_alerts(spark, root), chain.valid_events(spark, root),
+                                    read_table(spark, root, "driver_opt_outs"))
+
+
+def vehicle_fault_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnostic codes that each vehicle reported, since when, and whether its latest list still has them."""
+    events = silver_ops.silver_from_messages(read_messages(spark, root), PIPELINE_AS_OF,
+                                             {"diagnostic_codes": diagnostics.text_elements}).filter("is_valid")
+    return diagnostics.fault_codes(events.withColumnRenamed("diagnostic_codes", "codes"), read_table(spark, root, "fleet_vehicles"))
+
+
+def _new_store(spark: SparkSession, name: str) -> str:
+    """A new folder under the cluster's shared checkpoint folder."""
+    folder = shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def nightly_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily summary after a run for every night with messages, from capture to published facts.
+
+    The tables are kept in ``store``, by default a new folder; with an existing
+    one, only nights that its ledger does not have yet are run.
+    """
+    store = store or _new_store(spark, "nightly")
+    grid = read_table(spark, root, "weather_cells")
+    nightly.run_all(spark, store, read_messages(spark, root), partial(nightly.refresh, grid=grid))
+    return spark.read.parquet(f"{store}/daily_summary").select(*trips.DAILY_COLUMNS)
+
+
+def _idle_alert_store(spark: SparkSession, root: str, store: str | None) -> str:
+    store = store or _new_store(spark, "idle-alerts")
+    flags = read_table(spark, root, "alert_flags")
+    nightly.run_all(spark, store, read_messages(spark, root), partial(nightly.idle_alert_run, flags=flags), ALERT_CUT)
+    return store
+
+
+def idle_alert_stream_multi_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Outcome of every idle alert when messages arrive in daily batches, some of them late."""
+    return nightly.stored_outcomes(spark, _idle_alert_store(spark, root, store))
+
+
+def alert_history_compaction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The same outcomes, read back after the stored alert tables were compacted."""
+    store = _idle_alert_store(spark, root, store)
+    last = max((r["batch_id"] for r in nightly.finished_runs(spark, store)), default=0)
+    for table in ("alert_history", "dead_letters", "latency_metrics"):
+        compact_batches(spark, f"{store}/{table}", last)
+    return nightly.stored_outcomes(spark, store)
+
+
 def fuel_vs_speed(spark: SparkSession, root: str, band_kmh: int = 10) -> DataFrame:
     """Fuel drop and distance per speed band of segments."""
     segs = chain.segments(spark, root, extra_previous=["fuel_level_percent"])
@@ -232,6 +298,37 @@ def geofence_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     return geofence.geofence_breaches(events, read_table(spark, root, "geofences"))
 
 
+def harsh_braking_alerts(spark: SparkSession, root: str, max_drop: float = driving.MAX_DROP) -> DataFrame:
+    """Readings at which a vehicle lost more than ``max_drop`` km/h per second, for the whole fleet.
+
+    Shows what the alert type would report once it is rolled out, whatever
+    its flag says now; without a flag row there are no alerts.
+    """
+    chain.share_silver(spark, root)
+    events = chain.valid_events(spark, root)
+    if control.read_flag(read_table(spark, root, "alert_flags"), driving.BRAKING_ALERT) is None:
+        events = events.filter(F.lit(False))
+    return driving.harsh_brakings(events, max_drop)
+
+
+def alert_delivery(spark: SparkSession, root: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Route, geofence and braking alerts, each type within its own limits, with their outcome."""
+    chain.share_silver(spark, root)
+    flags, out = read_table(spark, root, "alert_flags"), None
+    for name, found, key in (
+            (geofence.ROUTE_ALERT, route_deviation_alerts(spark, root), F.col("route_id")),
+            (geofence.GEOFENCE_ALERT, geofence_breach_alerts(spark, root), F.col("zone_id")),
+            (driving.BRAKING_ALERT, harsh_braking_alerts(spark, root), F.lit(None))):
+        flag = control.read_flag(flags, name)
+        candidates = found.select(*alert_ops.ALERT_COLUMNS, key.cast("string").alias("source_key"))
+        limited = alert_ops.limit_per_minute(alert_ops.limit_per_vehicle(candidates, ("source_key", "message")),
+                                             flag["max_alerts_per_minute"] if flag is not None else None)
+        outcomes = alert_ops.finalize_alerts(limited, as_of, "source_key")
+        out = outcomes if out is None else out.unionByName(outcomes)
+    return out.select("alert_type", "vehicle_id", "detection_time", "source_key", "message", "alert_timestamp", "latency_seconds",
+                      "outcome", "failure_reason")
+
+
 def geofence_dwell_time(spark: SparkSession, root: str) -> DataFrame:
     """Seconds inside and entries per vehicle, zone and day, from consecutive valid positions."""
     chain.share_silver(spark, root)
@@ -258,6 +355,19 @@ def active_alerts(spark: SparkSession, root: str, serve_at=ALERT_AS_OF) -> DataF
     return alert_ops.active_alerts(combined_alert_feed(spark, root), serve_at)
 
 
+def idle_threshold_backtest(spark: SparkSession, root: str, feature: str = "idle_detection_threshold") -> DataFrame:
+    """Idle episodes that each version of the threshold would have reported, against the version now in force."""
+    chain.share_silver(spark, root)
+    rows = (read_table(spark, root, "logic_versions").filter(F.col("feature_name") == feature).dropDuplicates(["version"])
+            .withColumn("minutes", episodes.min_minutes_of(F.col("parameters_json"))).collect())
+    live = [r for r in rows if r["is_active"] and r["target_audience"] == "ALL"]
+    current = max(live, key=lambda r: (r["valid_from"], r["version"]))["minutes"] if live else float(episodes.DEFAULT_MIN_MINUTES)
+    runs = episodes.idle_runs(chain.valid_events(spark, root))
+    if not rows:
+        rows, runs = [{"version": None, "minutes": current}], runs.filter(F.lit(False))
+    return episodes.threshold_backtest(runs, [(r["version"], r["minutes"]) for r in rows], current)
+
+
 def idle_episodes(spark: SparkSession, root: str, min_minutes: float = 5) -> DataFrame:
     """Continuous idle stretches longer than ``min_minutes``."""
     chain.share_silver(spark, root)
@@ -421,7 +531,7 @@ def contract_impact(spark: SparkSession, root: str) -> DataFrame:
     candidate = replace(current, version="1.1.0",
                         required=current.required + ("schema_version",),
                         enums={**current.enums, "schema_version": ("1.0.0", "1.1.0")})
-    return contract_ops.contract_impact(chain.bronze(spark, root), current, candidate)
+    return contract_ops.contract_impact(chain.deliveries(spark, root), current, candidate)
 
 
 # --------------------------------------------------------------- quality ----

@@ -918,3 +918,173 @@ SELECT alert_type, vehicle_id, detection_time, source_key, 'newAlert' AS target,
          'alert_timestamp', strftime(alert_timestamp, '%Y-%m-%dT%H:%M:%S.%fZ')))) AS VARCHAR) AS payload_json
 FROM ({COMBINED_ALERT_FEED_SQL})
 """
+
+HARSH_BRAKING_ALERTS_SQL = f"""
+WITH {_SILVER}, {_VALID},
+pairs AS (
+  SELECT vehicle_id, timestamp, speed_kmh, lag(speed_kmh) OVER w AS before,
+         (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w)) / 1000000.0 AS seconds
+  FROM valid WHERE speed_kmh BETWEEN 0 AND 150
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestamp)
+)
+SELECT vehicle_id, 'harsh_braking' AS alert_type, 'Vehicle braked harshly' AS message, timestamp AS detection_time,
+       before AS speed_before_kmh, speed_kmh AS speed_after_kmh, (before - speed_kmh) / seconds AS deceleration
+FROM pairs WHERE round((before - speed_kmh) / seconds, 6) > 10
+  AND EXISTS (SELECT 1 FROM alert_flags WHERE alert_type = 'harsh_braking')
+"""
+
+ALERT_DELIVERY_SQL = f"""
+WITH candidates AS (
+  SELECT alert_type, vehicle_id, detection_time, route_id AS source_key, message FROM ({ROUTE_DEVIATION_ALERTS_SQL})
+  UNION ALL SELECT alert_type, vehicle_id, detection_time, zone_id, message FROM ({GEOFENCE_BREACH_ALERTS_SQL})
+  UNION ALL SELECT alert_type, vehicle_id, detection_time, NULL, message FROM ({HARSH_BRAKING_ALERTS_SQL})
+),
+first AS (SELECT *, row_number() OVER (PARTITION BY alert_type, vehicle_id ORDER BY detection_time, source_key) AS nth FROM candidates),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY alert_type, nth = 1, date_trunc('minute', detection_time)
+                               ORDER BY detection_time, vehicle_id) AS place FROM first
+),
+judged AS (
+  SELECT r.*, CASE WHEN nth > 1 THEN 'rate_limit_exceeded' WHEN place > f.max_alerts_per_minute THEN 'minute_limit_exceeded' END AS failure_reason
+  FROM ranked r LEFT JOIN alert_flags f USING (alert_type)
+)
+SELECT alert_type, vehicle_id, detection_time, source_key, message, {ALERT_AS_OF_SQL} AS alert_timestamp,
+       CAST(epoch_us({ALERT_AS_OF_SQL}) // 1000000 - epoch_us(detection_time) // 1000000 AS BIGINT) AS latency_seconds,
+       CASE WHEN failure_reason IS NULL THEN 'delivered' ELSE 'dead_letter' END AS outcome, failure_reason
+FROM judged
+"""
+
+TRIP_LOG_SQL = f"""
+WITH {_SEGMENTS},
+linked AS (SELECT *, lag(event_at) OVER (PARTITION BY vehicle_id ORDER BY event_at) AS last_end FROM seg),
+chained AS (
+  SELECT *, sum(CASE WHEN last_end = prev_event_at THEN 0 ELSE 1 END) OVER (PARTITION BY vehicle_id ORDER BY event_at) AS trip FROM linked
+)
+SELECT vehicle_id, min(prev_event_at) AS trip_start, max(event_at) AS trip_end, count(*) AS segments,
+       CAST(sum(duration_seconds) AS BIGINT) AS duration_seconds,
+       CAST(coalesce(sum(duration_seconds) FILTER (WHERE speed_kmh < 1), 0) AS BIGINT) AS standstill_seconds, sum(distance_km) AS distance_km,
+       first(prev_lat ORDER BY event_at) AS start_latitude, first(prev_lon ORDER BY event_at) AS start_longitude,
+       last(latitude ORDER BY event_at) AS end_latitude, last(longitude ORDER BY event_at) AS end_longitude
+FROM chained GROUP BY vehicle_id, trip
+"""
+
+DRIVER_SCORECARD_SQL = f"""
+WITH {_SILVER}, {_VALID}, {_SEGMENTS},
+credited AS (
+  SELECT v.driver_id, v.timestamp, s.distance_km, s.duration_seconds, 0 AS brakes, 1 AS segments,
+         CASE WHEN v.speed_kmh < 1 AND v.ignition = 'on' THEN s.duration_seconds ELSE 0 END AS idle
+  FROM seg s JOIN valid v ON v.vehicle_id = s.vehicle_id AND v.timestamp = s.event_at
+  UNION ALL
+  SELECT v.driver_id, v.timestamp, 0, 0, 1, 0, 0
+  FROM ({HARSH_BRAKING_ALERTS_SQL}) a JOIN valid v ON v.vehicle_id = a.vehicle_id AND v.timestamp = a.detection_time
+),
+objected AS (SELECT driver_id, min(timezone('UTC', opted_out_at)) AS since FROM driver_opt_outs GROUP BY ALL)
+SELECT c.driver_id, CAST(date_trunc('week', c.timestamp) AS DATE) AS week_start, sum(distance_km) AS distance_km,
+       sum(duration_seconds) / 3600.0 AS drive_hours, sum(idle) / 3600.0 AS idle_hours, CAST(sum(brakes) AS BIGINT) AS harsh_brakes,
+       CASE WHEN sum(distance_km) > 0 THEN sum(brakes) / sum(distance_km) * 100 END AS harsh_brakes_per_100km
+FROM credited c LEFT JOIN objected o USING (driver_id)
+WHERE c.driver_id IS NOT NULL AND (o.since IS NULL OR c.timestamp < o.since)
+GROUP BY ALL HAVING sum(segments) > 0
+"""
+
+VEHICLE_FAULT_CODES_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL}),
+kept AS (
+  SELECT * FROM bronze WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY enqueued_time, sequence_number) = 1
+),
+lists AS (
+  SELECT sequence_number, vehicle_id, timestamp, j FROM kept
+  WHERE json_type(j, '$.event_id') = 'VARCHAR' AND json_type(j, '$.payload.diagnostic_codes') = 'ARRAY'
+),
+codes AS (
+  SELECT DISTINCT l.sequence_number, l.vehicle_id, l.timestamp, json_extract_string(e.value, '$') AS code
+  FROM lists l, json_each(l.j, '$.payload.diagnostic_codes') e WHERE e.type = 'VARCHAR'
+),
+latest AS (SELECT vehicle_id, max(timestamp) AS latest FROM lists GROUP BY ALL)
+SELECT c.vehicle_id, c.code, f.home_depot, count(*) AS reports, min(c.timestamp) AS first_seen_at, max(c.timestamp) AS last_seen_at,
+       max(c.timestamp) = any_value(l.latest) AS is_current
+FROM codes c JOIN latest l USING (vehicle_id) LEFT JOIN fleet_vehicles f USING (vehicle_id)
+GROUP BY c.vehicle_id, c.code, f.home_depot
+"""
+
+IDLE_THRESHOLD_BACKTEST_SQL = f"""
+WITH runs AS ({IDLE_EPISODES_SQL.replace('> 300000000', '>= 0')}),
+versions AS (
+  SELECT DISTINCT version, is_active, target_audience, valid_from,
+         CASE WHEN json_valid(parameters_json) AND json_type(parameters_json, '$.min_duration_minutes') IN {_NUMBER_TYPES}
+              THEN CAST(json_extract(parameters_json, '$.min_duration_minutes') AS DOUBLE) ELSE 5.0 END AS min_minutes
+  FROM logic_versions WHERE feature_name = 'idle_detection_threshold'
+),
+base AS (
+  SELECT coalesce((SELECT min_minutes FROM versions WHERE is_active AND target_audience = 'ALL'
+                   ORDER BY valid_from DESC, version DESC LIMIT 1), 5.0) AS minutes
+),
+judged AS (
+  SELECT version, min_minutes, CAST(episode_start AS DATE) AS date_day, vehicle_id,
+         epoch_us(episode_end) - epoch_us(episode_start) > min_minutes * 60000000 AS own,
+         epoch_us(episode_end) - epoch_us(episode_start) > minutes * 60000000 AS current
+  FROM runs, versions, base
+)
+SELECT version, date_day, min_minutes, count(*) FILTER (WHERE own) AS episodes, count(DISTINCT vehicle_id) FILTER (WHERE own) AS vehicles,
+       count(*) FILTER (WHERE own AND NOT current) AS added, count(*) FILTER (WHERE current AND NOT own) AS missed
+FROM judged WHERE own OR current GROUP BY ALL
+"""
+
+
+def _batched_silver(shift_seconds: int) -> str:
+    """Silver events with the day of their batch, without rows that came late; a batch begins so long after midnight."""
+    with_arrival = (SILVER_EVENTS_SQL.replace("SELECT k.vehicle_id, k.timestamp,", "SELECT k.enqueued_time, k.vehicle_id, k.timestamp,")
+                    .replace("SELECT event_id, vehicle_id", "SELECT enqueued_time, event_id, vehicle_id"))
+    day = f"CAST(floor((epoch_us(enqueued_time) / 1000000 - {shift_seconds}) / 86400) AS BIGINT)"
+    return f"""
+  arrivals AS (SELECT {day} AS batch, max(timestamp) AS newest FROM ({BRONZE_ROWS_SQL}) GROUP BY 1),
+  marks AS (SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM arrivals),
+  events AS (
+    SELECT s.*, m.batch FROM (SELECT *, {day} AS batch FROM ({with_arrival})) s JOIN marks m USING (batch)
+    WHERE s.vehicle_id IS NULL OR s.timestamp IS NULL OR m.before IS NULL OR s.timestamp > m.before - INTERVAL 10 MINUTE
+  )"""
+
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH {_batched_silver(0)},
+known AS (SELECT r.batch AS run, e.* EXCLUDE (batch) FROM marks r JOIN events e ON e.batch <= r.batch WHERE e.is_valid),
+paired AS (
+  SELECT *, (epoch_us(timestamp) // 1000000) - (epoch_us(lag(timestamp) OVER w) // 1000000) AS seconds
+  FROM known WINDOW w AS (PARTITION BY run, vehicle_id ORDER BY timestamp, event_id)
+),
+daily AS (
+  SELECT run, vehicle_id, CAST(timestamp AS DATE) AS date_day, count(*) AS total_events,
+         sum(coalesce(speed_kmh, 0) / 3600.0 * seconds) AS total_distance_km, sum(seconds) / 3600.0 AS total_drive_hours,
+         avg(speed_kmh) AS avg_speed_kmh, max(speed_kmh) AS max_speed_kmh,
+         max(fuel_level_percent) - min(fuel_level_percent) AS est_fuel_consumed_percent
+  FROM paired WHERE seconds < 3600 GROUP BY ALL
+)
+SELECT vehicle_id || '_' || strftime(date_day, '%Y-%m-%d') AS vehicle_day_id, * EXCLUDE (run) FROM daily
+WHERE run = (SELECT min(run) FROM daily) OR date_day >= DATE '1970-01-01' + CAST(run + 1 - 3 AS INTEGER)
+QUALIFY row_number() OVER (PARTITION BY vehicle_id, date_day ORDER BY run DESC) = 1
+"""
+
+IDLE_ALERT_STREAM_MULTI_BATCH_SQL = f"""
+WITH {_batched_silver(43350)},
+flag AS (SELECT * FROM alert_flags WHERE alert_type = 'idle_detection' AND enabled),
+ticks AS (
+  SELECT e.vehicle_id, e.batch, time_bucket(INTERVAL 5 MINUTE, e.timestamp) + INTERVAL 5 MINUTE AS detection_time,
+         row_number() OVER (PARTITION BY e.vehicle_id, time_bucket(INTERVAL 5 MINUTE, e.timestamp) ORDER BY e.batch) AS nth
+  FROM events e, flag f
+  WHERE e.is_valid AND e.speed_kmh < 1 AND e.ignition = 'on'
+    AND (f.canary_vehicle_ids IS NULL OR len(f.canary_vehicle_ids) = 0 OR list_contains(f.canary_vehicle_ids, 'ALL')
+         OR list_contains(f.canary_vehicle_ids, e.vehicle_id))
+),
+candidates AS (SELECT *, row_number() OVER (PARTITION BY batch, vehicle_id ORDER BY detection_time) AS own FROM ticks WHERE nth = 5),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY batch, own = 1, detection_time ORDER BY vehicle_id) AS place FROM candidates),
+judged AS (
+  SELECT r.*, TIMESTAMP '1970-01-01 12:02:30' + INTERVAL 1 DAY * (batch + 1) AS alert_timestamp,
+         CASE WHEN own > 1 THEN 'rate_limit_exceeded' WHEN place > f.max_alerts_per_minute THEN 'minute_limit_exceeded' END AS failure_reason
+  FROM ranked r, flag f
+)
+SELECT vehicle_id, 'idle_detection' AS alert_type, 'Vehicle idle > 5 min' AS message, detection_time, alert_timestamp,
+       CAST(epoch_us(alert_timestamp) // 1000000 - epoch_us(detection_time) // 1000000 AS BIGINT) AS latency_seconds,
+       CASE WHEN failure_reason IS NULL THEN 'delivered' ELSE 'dead_letter' END AS outcome, failure_reason
+FROM judged
+"""

@@ -31,6 +31,8 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("partition_id", T.IntegerType()),
     T.StructField("vehicle_id", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
+    # Whether the body was valid UTF-8 before its text was repaired; null in rows stored before this was kept.
+    T.StructField("valid_utf8", T.BooleanType()),
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
     T.StructField("day", T.IntegerType()),
@@ -92,7 +94,7 @@ def start_bronze(spark: SparkSession, messages_path: str, bronze_path: str, chec
         fresh.select(*[f.name for f in BRONZE_SCHEMA]).write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(bronze_path)
         batch.unpersist()
 
-    writer = bronze_ops.bronze_rows(src).writeStream.option("checkpointLocation", checkpoint).foreachBatch(capture)
+    writer = bronze_ops.bronze_rows(src, "valid_utf8").writeStream.option("checkpointLocation", checkpoint).foreachBatch(capture)
     return _trigger(writer, trigger).start()
 
 
