@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -10,80 +9,69 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import contracts, control, costs, privacy, tables
-
-# A made-up event that meets the contract; each case below changes one thing.
-BASE_EVENT = {
-    "event_type": "diagnostic",
-    "vehicle_id": "VEH900417",
-    "event_id": "00000000-0000-4000-8000-00000000beef",
-    "timestamp": "2025-03-09T23:59:59.250+01:00",
-    "schema_version": "1.0.0",
-    "payload": {"engine_rpm": 1450, "latitude": -33.5, "longitude": 151.25, "speed_kmh": 0},
-}
-
-
-def _variant(change):
-    event = copy.deepcopy(BASE_EVENT)
-    change(event)
-    return json.dumps(event)
-
-
-def _set(path, value):
-    def change(e):
-        target = e
-        for p in path[:-1]:
-            target = target[p]
-        target[path[-1]] = value
-    return change
-
-
-def _drop(path):
-    def change(e):
-        target = e
-        for p in path[:-1]:
-            target = target[p]
-        del target[path[-1]]
-    return change
-
-
-CASES = [
-    ("base", _variant(lambda e: None), []),
-    ("no event type", _variant(_drop(["event_type"])), ["required"]),
-    ("type in capitals", _variant(_set(["event_type"], "DIAGNOSTIC")), ["enum"]),
-    ("extra payload key", _variant(_set(["payload", "tyre_pressure_bar"], [8.1, 8.3])), []),
-    ("extra root key", _variant(_set(["depot"], {"bay": 4})), ["additional_property"]),
-    ("bad vehicle id", _variant(_set(["vehicle_id"], "VEH-900417")), ["pattern"]),
-    ("no payload", _variant(_drop(["payload"])), []),
-    ("no version", _variant(_drop(["schema_version"])), []),
-    ("latitude 90", _variant(_set(["payload", "latitude"], 90)), []),
-    ("heading 360", _variant(_set(["payload", "heading"], 360)), []),
-    ("non-uuid id", _variant(_set(["event_id"], "abc")), []),
-    ("latitude 90.01", _variant(_set(["payload", "latitude"], 90.01)), ["bound"]),
-    ("negative speed", _variant(_set(["payload", "speed_kmh"], -1)), ["bound"]),
-    ("speed as text", _variant(_set(["payload", "speed_kmh"], "80")), ["type"]),
-    ("speed null", _variant(_set(["payload", "speed_kmh"], None)), ["type"]),
-    ("number in codes", _variant(_set(["payload", "diagnostic_codes"], ["P0301", 7])), ["type"]),
-    ("text codes", _variant(_set(["payload", "diagnostic_codes"], ["P0301"])), []),
-    ("version 1.1.0", _variant(_set(["schema_version"], "1.1.0")), ["unknown_version"]),
-    ("truncated", _variant(lambda e: None)[:40], ["json"]),
-    ("repeated key", '{"event_id":"a","event_id":"b","timestamp":"t","vehicle_id":"VEH000001","event_type":"alert"}',
-     ["json"]),
-    ("text after the object", _variant(lambda e: None) + " end", ["json"]),
-    ("two objects", _variant(lambda e: None) * 2, ["json"]),
-    ("single quotes", "{'event_id': 'a'}", ["json"]),
-    ("array root", "[1, 2]", ["type"]),
-    ("numeric type and bad vehicle", _variant(_set(["event_type"], 5)), ["enum", "type"]),
-]
+from fleetlake.operators import bronze, contracts, control, costs, privacy, silver, tables
+
+CONTRACT = contracts.CONTRACT_1_0_0
+
+
+def message(root=None, payload=None, without=()) -> str:
+    """A made-up event with the least that the contract requires, plus ``root`` and ``payload`` fields."""
+    event = {name: "x" for name in CONTRACT.required}
+    event |= {"event_type": CONTRACT.enums["event_type"][0], "vehicle_id": "VEH123456"} | (root or {})
+    if payload is not None:
+        event["payload"] = payload
+    return json.dumps({name: value for name, value in event.items() if name not in without})
+
+
+def contract_cases():
+    """(name, body, rules it breaks) for every field, value and bound that the contract names."""
+    yield "least event", message(), []
+    for name in CONTRACT.required:
+        yield f"without {name}", message(without=[name]), ["required"]
+    for name in CONTRACT.root_text:
+        expected = {"type", *(["enum"] if name in CONTRACT.enums else [])}
+        # A version that is no text counts as the default one.
+        yield f"number as {name}", message({name: 3}), sorted(expected)
+    for name, allowed in CONTRACT.enums.items():
+        for value in allowed:
+            yield f"{name} {value}", message({name: value}), []
+            yield f"{name} {value} misspelt", message({name: value.title()}), ["enum"]
+    for vehicle in ("VEH12345", "VEH1234567", "veh123456", " VEH123456", "VEH12345x"):
+        yield f"vehicle {vehicle}", message({"vehicle_id": vehicle}), ["pattern"]
+    for name, bounds in CONTRACT.payload_numbers.items():
+        for bound, beyond in zip(bounds, (-0.001, 0.001)):
+            if bound is not None:
+                yield f"{name} at {bound}", message(payload={name: bound}), []
+                yield f"{name} beyond {bound}", message(payload={name: bound + beyond}), ["bound"]
+        for value in ("1", None, [1], True):
+            yield f"{name} {value!r}", message(payload={name: value}), ["type"]
+    for name in CONTRACT.payload_text_arrays:
+        for value, expected in (([], []), (["a", "b"], []), (["a", 1], ["type"]), ("a", ["type"]), (None, ["type"])):
+            yield f"{name} {value}", message(payload={name: value}), expected
+    yield "unknown payload key", message(payload={"unknown": {}}), []
+    yield "unknown root key", message({"unknown": 1}), ["additional_property"]
+    yield "payload is a list", message({"payload": []}), ["type"]
+    yield "two rules at once", message({"unknown": 1, "vehicle_id": "?"}), ["additional_property", "pattern"]
+    yield "unregistered version", message({"schema_version": "9.9.9", "vehicle_id": "?"}), ["unknown_version"]
+    for name, body in (("list", "[]"), ("number", "7"), ("null", "null"), ("text", '"x"')):
+        yield f"{name} as root", body, ["type"]
+    whole = message()
+    for rest in ("]", "] x", " x", ", 1", whole, "}"):
+        yield f"followed by {rest[:5]}", whole + rest, ["json"]
+    for name, body in (("empty", ""), ("cut short", whole[:-1]), ("single quotes", whole.replace('"', "'")), ("repeated key", '{"a": 1, "a": 1}')):
+        yield name, body, ["json"]
+
+
+CASES = list(contract_cases())
 
 
 def test_contract_cases(spark):
     rows = [(i, body, datetime(2025, 3, 4)) for i, (_, body, _) in enumerate(CASES)]
-    bronze = spark.createDataFrame(rows, "sequence_number long, raw_payload string, enqueued_time timestamp")
-    got = {r.sequence_number: list(r.rules) for r in contracts.validate_contract(bronze).collect()}
+    stored = spark.createDataFrame(rows, "sequence_number long, raw_payload string, enqueued_time timestamp")
+    got = {r.sequence_number: list(r.rules) for r in contracts.validate_contract(stored).collect()}
     for i, (name, _, expected) in enumerate(CASES):
         assert got[i] == sorted(expected), name
-    verdicts = contracts.validate_contract(bronze)
+    verdicts = contracts.validate_contract(stored)
     accepted, rejected = contracts.quarantine(verdicts, datetime(2025, 3, 5))
     assert accepted.count() + rejected.count() == len(CASES)
     assert accepted.join(rejected, "sequence_number").count() == 0
@@ -91,6 +79,25 @@ def test_contract_cases(spark):
     assert sum(r.rejected_count for r in errors) == rejected.count()
 
 
+def test_invalid_bytes_fail_although_bronze_repairs_them(spark):
+    body = message({"event_id": "\ufffd"}).encode()
+    bad = message({"event_id": "?"}).encode().replace(b"?", b"\xff")
+    rows = [(i, str(i), datetime(2025, 3, 4), None, bytearray(b)) for i, b in enumerate((body, bad))]
+    messages = spark.createDataFrame(rows, "sequence_number long, partition_id string, enqueued_time timestamp, partition_key string, body binary")
+    stored = bronze.bronze_rows(messages, "valid_utf8")
+    assert {r.sequence_number: list(r.rules) for r in contracts.validate_contract(stored).collect()} == {0: [], 1: ["json"]}
+
+
+def test_only_whole_objects_give_keys_and_fields(spark):
+    whole = '{"vehicle_id": "V", "timestamp": "2025-03-04T00:00:00Z", "event_id": "e"}'
+    bodies = [whole, f" {whole}\n", whole + "]", whole + "] x", whole + ", 1", f"[{whole}]", whole + whole]
+    rows = [(i, "0", datetime(2025, 3, 4), None, bytearray(b.encode())) for i, b in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "sequence_number long, partition_id string, enqueued_time timestamp, partition_key string, body binary")
+    found = silver.parse_events(bronze.bronze_rows(messages)).collect()
+    assert {r.sequence_number for r in found if r.vehicle_id == "V" and r.event_id == "e" and r.timestamp} == {0, 1}
+    assert all(r.vehicle_id is None and r.event_id is None and r.timestamp is None for r in found if r.sequence_number > 1)
+
+
 def test_anonymize_cutoff_and_idempotence(spark):
     as_of = "2024-04-15T08:00:00Z"
     cutoff = datetime(2024, 1, 16)
