@@ -1,9 +1,9 @@
 """The streaming jobs of the lake.
 
-Plain appends (bronze, silver, enriched) use Spark's Parquet file sink,
+Plain appends (enriched events, quarantine) use Spark's Parquet file sink,
 whose commit log makes each micro-batch visible exactly once even after a
-restart from the checkpoint.  Jobs that write several tables per
-micro-batch (alerts, vehicle state) use ``foreachBatch`` with batch-id
+restart from the checkpoint.  Jobs that look up what is stored or write
+several tables per micro-batch (silver, alerts, vehicle state) use ``foreachBatch`` with batch-id
 partitions, so a retried batch replaces its own earlier attempt.
 """
 
@@ -22,6 +22,7 @@ from ..operators import control, enrich, silver, vehicles
 from ..operators.tables import table_exists
 from ..sources.messages import stream_messages, stream_table
 from ..functions.timeutil import utc_date
+from . import increments
 from .sinks import BATCH_COLUMN, append_batch
 
 BRONZE_SCHEMA = T.StructType([
@@ -52,15 +53,18 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
     T.StructField("day", T.IntegerType()),
+    T.StructField(BATCH_COLUMN, T.LongType()),
 ])
 
-ENRICHED_SCHEMA = T.StructType(SILVER_SCHEMA.fields[:-3] + [
+ENRICHED_SCHEMA = T.StructType(SILVER_SCHEMA.fields[:-4] + [
     T.StructField("weather_condition", T.StringType()),
     T.StructField("region", T.StringType()),
-] + SILVER_SCHEMA.fields[-3:])
+] + SILVER_SCHEMA.fields[-4:-1])
 
 DATE_PARTITIONS = ("year", "month", "day")
 LATENESS = "10 minutes"
+#: Folder of the silver job's ledger within the silver table; readers of the table pass over it.
+LEDGER = "_ledger"
 
 
 def _trigger(writer, trigger: dict | None):
@@ -99,23 +103,31 @@ def start_bronze(spark: SparkSession, messages_path: str, bronze_path: str, chec
 
 
 def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
-                 as_of=None, trigger: dict | None = None, lateness: str = LATENESS,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Deduplicate, type and flag bronze events into silver, partitioned by event date.
+                 as_of=None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Deduplicate, type and flag bronze events into silver, partitioned by event date and batch.
 
     ``as_of`` pins ``processed_at``; by default it is the micro-batch's time.
-    Rows later than the watermark are dropped here (they stay in bronze and
-    are recovered by a replay); :func:`rows_dropped_late` reports them.
+    Late rows are dropped here (they stay in bronze and are recovered by a
+    replay); :func:`late_rows` reports how many each micro-batch had.
     """
-    src = stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
-    deduped = silver.deduplicate_stream(src.drop(*DATE_PARTITIONS), delay=lateness)
-    typed = silver.flag_invalid(silver.parse_events(deduped))
-    stamp = F.lit(as_of_instant(as_of)) if as_of is not None else F.current_timestamp()
-    out = bronze_ops.add_date_parts(typed.withColumn("processed_at", stamp).select(*silver.SILVER_COLUMNS))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .partitionBy(*DATE_PARTITIONS))
-    return _trigger(writer, trigger).start(silver_path)
+    src = stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger).drop(*DATE_PARTITIONS)
+    ledger = f"{silver_path}/{LEDGER}"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if any(r[BATCH_COLUMN] == batch_id for r in increments.finished_runs(session, ledger)):
+            return
+        batch = batch.persist()
+        entry = increments.append_silver(session, batch, silver_path, ledger, batch_id, as_of or datetime.now(timezone.utc), DATE_PARTITIONS)
+        append_batch(entry, ledger, batch_id)
+        batch.unpersist()
+
+    return _trigger(src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), trigger).start()
+
+
+def late_rows(spark: SparkSession, silver_path: str) -> dict[int, int]:
+    """How many rows of each micro-batch of the silver job came late."""
+    return {r[BATCH_COLUMN]: r["late_rows"] for r in increments.finished_runs(spark, f"{silver_path}/{LEDGER}")}
 
 
 def start_enrich(spark: SparkSession, silver_path: str, grid: DataFrame, enriched_path: str, checkpoint: str,
@@ -129,15 +141,6 @@ def start_enrich(spark: SparkSession, silver_path: str, grid: DataFrame, enriche
     return _trigger(writer, trigger).start(enriched_path)
 
 
-def rows_dropped_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
-
-
 def as_of_instant(value):
     from ..functions.timeutil import as_utc
     return as_utc(value)

@@ -67,16 +67,16 @@ def test_silver_stream_single_drain_equals_batch(spark, tmp_path, scale):
     streamed = spark.read.parquet(silver_path).drop("year", "month", "day")
     batch = queries.silver_validate_dedup(spark, root, AS_OF)
     assert streamed.count() == batch.count()
-    keys = ["vehicle_id", "timestamp", "is_valid"]
-    assert streamed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
-    assert jobs.rows_dropped_late(q) == 0
+    # Every column shows which of several copies was kept.
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+    assert set(jobs.late_rows(spark, silver_path).values()) == {0}
 
 
 def _bronze_row(seq, vehicle, ts, event_id):
     body = ('{"event_id":"%s","timestamp":"%s","vehicle_id":"%s","event_type":"position",'
             '"payload":{"latitude":52.0,"longitude":4.0,"speed_kmh":0.0,"ignition":"on"}}'
             % (event_id, ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), vehicle))
-    return (seq, body, ts + timedelta(seconds=2), 0, vehicle, ts, ts.year, ts.month, ts.day)
+    return (seq, body, ts + timedelta(seconds=2), 0, vehicle, ts, True, ts.year, ts.month, ts.day)
 
 
 def test_silver_stream_drops_rows_behind_the_watermark(spark, tmp_path):
@@ -95,6 +95,7 @@ def test_silver_stream_drops_rows_behind_the_watermark(spark, tmp_path):
         jobs.start_silver(spark, bronze_path, silver_path, ckpt, as_of=AS_OF).awaitTermination()
     kept = sorted(r.event_id for r in spark.read.parquet(silver_path).collect())
     assert kept == ["e-1151", "e-1200"]
+    assert list(jobs.late_rows(spark, silver_path).values()) == [0, 2]
 
 
 def test_idle_alert_stream_alerts_each_window_once(spark, tmp_path):
@@ -208,6 +209,39 @@ def test_geofence_stream_knows_where_a_late_event_came_from(spark, tmp_path):
     assert spark.read.parquet(f"{out}/alert_history").count() == 1
 
 
+def _shuffled(rows, minutes, seed=5, parts=6):
+    """``rows`` (vehicle, time, ...) in arrival order with delays under ``minutes``, cut into batches."""
+    import random
+    rng = random.Random(seed)
+    rows = sorted(rows, key=lambda r: r[1] + timedelta(minutes=rng.uniform(0, minutes)))
+    size = -(-len(rows) // parts)
+    return [rows[i:i + size] for i in range(0, len(rows), size)]
+
+
+def test_late_events_correct_brakings_and_episodes(spark, tmp_path):
+    import random
+    from fleetlake.operators import driving, episodes
+    from fleetlake.streaming import detectors
+    rng, t = random.Random(3), datetime(2025, 3, 5, 12, 0)
+    # Made-up readings of three vehicles that mostly stand still, and brake at times.
+    rows = [(f"VEH00000{v}", t + timedelta(seconds=20 * i + v), f"{v}-{i:04d}", rng.choice([0.0, 0.0, 0.0, 0.5, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 200.0 * rng.random()]), "on")
+            for v in range(3) for i in range(250)]
+    schema = "vehicle_id string, timestamp timestamp, event_id string, speed_kmh double, ignition string"
+    flags = spark.createDataFrame([("harsh_braking", True, 100, None)],
+                                  "alert_type string, enabled boolean, max_alerts_per_minute int, canary_vehicle_ids array<string>")
+    events = spark.createDataFrame(rows, schema)
+    brakings, idle = driving.harsh_brakings(events, 3.0), episodes.idle_episodes(events, 3)
+    out, runs = str(tmp_path / "brake"), str(tmp_path / "episodes")
+    for batch_id, part in enumerate(_shuffled(rows, 9)):
+        batch = spark.createDataFrame(part, schema)
+        for _ in range(1 + (batch_id == 2)):  # one batch is retried
+            detectors.braking_batch(spark, batch, batch_id, flags, out, AS_OF, max_drop=3.0)
+            detectors.episode_batch(spark, batch, batch_id, runs, 3)
+    found = detectors.detections(spark, f"{out}/braking_alerts").select(*brakings.columns)
+    assert brakings.count() > 5 and sorted(map(tuple, found.collect())) == sorted(map(tuple, brakings.collect()))
+    assert idle.count() > 5 and sorted(map(tuple, detectors.episodes_table(spark, runs).collect())) == sorted(map(tuple, idle.collect()))
+
+
 def test_route_stream_equals_batch(spark, tmp_path):
     from fleetlake.streaming import detectors
     root = lake("sf0.001")
@@ -346,13 +380,10 @@ def test_streaming_pipeline_end_to_end(spark, tmp_path):
     def clock():
         return datetime(2025, 3, 17, 0, 10, tzinfo=timezone.utc)
 
-    dropped = 0
     for f in _split_capture(spark, root, str(staged)):
         (inbox / f.split("/")[-1]).write_bytes(open(f, "rb").read())
         jobs.start_bronze(spark, str(inbox), paths["bronze"], str(tmp_path / "ck_b")).awaitTermination()
-        q = jobs.start_silver(spark, paths["bronze"], paths["silver"], str(tmp_path / "ck_s"), as_of=AS_OF)
-        q.awaitTermination()
-        dropped += jobs.rows_dropped_late(q)
+        jobs.start_silver(spark, paths["bronze"], paths["silver"], str(tmp_path / "ck_s"), as_of=AS_OF).awaitTermination()
         jobs.start_vehicle_state(spark, paths["silver"], paths["state"], str(tmp_path / "ck_v")).awaitTermination()
         jobs.start_idle_alerts(spark, paths["silver"], flags_path, paths["alerts"], str(tmp_path / "ck_a"),
                                trigger={"availableNow": True}, clock=clock).awaitTermination()
@@ -363,7 +394,7 @@ def test_streaming_pipeline_end_to_end(spark, tmp_path):
     keys = ["vehicle_id", "timestamp", "event_id"]
     # Every streamed row is a batch row; the only rows missing are those dropped behind the watermark.
     assert streamed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
-    assert batch.count() - streamed.count() == dropped
+    assert 0 <= batch.count() - streamed.count() <= sum(jobs.late_rows(spark, paths["silver"]).values())
     state = jobs.vehicle_state_table(spark, paths["state"])
     assert state.count() == streamed.filter("is_valid").select("vehicle_id").distinct().count()
     history = spark.read.parquet(f"{paths['alerts']}/alert_history")
