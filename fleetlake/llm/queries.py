@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
-from . import byte_bpe, collocations, exact_dedup, hilbert, language, merkle, packing, ppm, quality_rules, sentencepiece_codec, simhash, substring_dedup
+from . import (byte_bpe, collocations, exact_dedup, hilbert, language, merkle, packing, ppm, quality_rules, sentencepiece_codec,
+               simhash, substring_dedup, url_filter)
 from .common import LOWER, UPPER
 
 
@@ -57,6 +58,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+#: Hosts and paths of the page table that a crawl blocks, or allows again within what is blocked.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_pages(spark: SparkSession, root: str, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """The rule that decides on each page's URL, and its verdict."""
+    listed = spark.createDataFrame(URL_RULES if rules is None else rules, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), listed).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
 def _fold(folds: int):
     """Which of so many equal folds each document belongs to, by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -291,3 +291,20 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
     left = corpus_pipeline.exact(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted((lower(r.text), r.doc_id or 0) for r in left.collect()) == [("", 4), ("alone", 0), ("last", 5), ("one two", 2), ("other", 1)]
+
+
+def test_pipeline_tells_texts_with_one_id_apart(spark):
+    import corpus_pipeline
+    shared = prose(60, 21)
+    texts = [(1, shared), (1, prose(80, 22)), (2, prose(80, 22).replace(" ", "\n", 1)), (3, "short"), (3, shared + " " + prose(40, 23)), (None, prose(30, 24)),
+             (None, prose(30, 25)), (4, None)]
+    docs = spark.createDataFrame([(i, t, None, "n") for i, t in texts], DOCS)
+    near = corpus_pipeline.near(spark, docs, "")
+    assert near.columns == docs.columns
+    # Of the two texts with the same words, one stays; no other text goes with it.
+    left = [r.text for r in near.collect()]
+    assert len(left) == 7 and {shared, "short", None, texts[4][1], texts[5][1], texts[6][1]} < set(left)
+    cut = corpus_pipeline.passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    words = sum(len((r.text or "").split()) for r in cut.collect())
+    assert words == sum(len((t or "").split()) for _, t in texts) - 60 - 80
