@@ -2,6 +2,7 @@
 
 Each module holds one operation as a function of DataFrames: exact, near and
 substring deduplication, quality rules, URL filters, language identification,
-language-model scores, SentencePiece encoding, sharding and packing.
+language-model scores, SentencePiece and byte-level BPE encoding, sharding,
+packing, a Merkle manifest and phrase collocations.
 ``queries`` applies them to the tables of a lake.
 """

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .slabs import PART_BYTES, parts, slabs, slices, text_bytes
+from .slabs import parts, slabs, slices, text_bytes
 
 #: How texts are split into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +29,8 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 #: Frequent words, at most so many and this long, travel with the tasks: about 30 MB.
 HELD_WORDS = 500_000
 HELD_BYTES = 32
+#: Bytes of text, codes or ids handled at once; several workers share an executor's memory.
+PART_BYTES = 1 << 20
 #: Texts by which words are judged frequent.
 SAMPLED_TEXTS = 20_000
 
@@ -101,7 +103,7 @@ def _words(column: pa.Array):
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) of every distinct word of the binary column ``text``."""
     def run(batches):
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", PART_BYTES):
             for words, _ in _words(batch.column("text")):
                 counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
                 yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(counts)], names=["word", "count"])
@@ -176,7 +178,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
             yield words, places.to_numpy()[words.indices.to_numpy()] + 1, starts
 
     def scatter(batches):
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", PART_BYTES):
             offsets = text_bytes(batch.column("text"))[1]
             for words, codes, starts in coded(batch.column("text")):
                 at = np.flatnonzero(codes == 0)
@@ -186,7 +188,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
                      words.dictionary.take(words.indices.take(pa.array(at)))], names=["key", "place", "word"])
 
     def compact(batches):
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", PART_BYTES):
             offsets, found = text_bytes(batch.column("text"))[1], [(np.empty(0, np.int64), np.empty(0, np.int64))]
             found += [(starts, codes) for _, codes, starts in coded(batch.column("text"))]
             starts, codes = map(np.concatenate, zip(*found))
@@ -198,7 +200,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
 
     def gather(batches):
         known = held.value[1]
-        for batch in parts(batches, "codes"):
+        for batch in parts(batches, "codes", PART_BYTES):
             data = batch.column("codes").to_pylist()
             codes = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(d, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for d in data)]).astype(np.int64)
             rest = batch.column("returned").flatten()
@@ -235,7 +237,7 @@ def decode_ids(tokens: DataFrame, ranks: bytes, ids: str = "ids", data: str = "d
     kept = [c for c in tokens.columns if c != data]
 
     def run(batches):
-        for batch in parts(batches, ids):
+        for batch in parts(batches, ids, PART_BYTES):
             own = batch.column(ids)
             edges = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(own), 0).to_numpy())))
             found, ends = text_bytes(table.value.take(own.flatten()))

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 PART_BYTES = 4 << 20
 
 
-def parts(batches, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` with about ``PART_BYTES`` in the given column, of text or of lists of 32-bit numbers."""
+def parts(batches, column: str, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with about ``size`` bytes in the given column, of text or of lists of 32-bit numbers."""
     for batch in batches:
         held = batch.column(column)
         sizes = 4 * pc.list_value_length(held).cast(pa.int64()).fill_null(0).to_numpy() if pa.types.is_list(held.type) \
             else pc.binary_length(held).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
