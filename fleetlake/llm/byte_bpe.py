@@ -26,8 +26,8 @@ ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode's white-space characters.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Frequent words, at most so many and this long, travel with the tasks: about 30 MB.
-HELD_WORDS = 500_000
+#: Frequent words, at most so many and this long, travel with the tasks: about 50 MB.
+HELD_WORDS = 1_000_000
 HELD_BYTES = 32
 #: Bytes of text, codes or ids handled at once; several workers share an executor's memory.
 PART_BYTES = 1 << 20
@@ -131,18 +131,16 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
 
 def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
-    """``words`` with the ``ids`` of each ``word``; where equal words follow each other, they are encoded once."""
+    """``words`` with the ``ids`` of each ``word``."""
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
         encode = _encoding(shared.value).encode_ordinary
         for batch in batches:
-            distinct = batch.column("word").dictionary_encode()
-            ids = pa.array([encode(word.decode()) for word in distinct.dictionary.to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids.take(distinct.indices)], names=[*kept, "ids"])
+            ids = pa.array([encode(word.decode()) for word in batch.column("word").to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
-    kept = [c for c in words.columns if c != "word"] if "key" in words.columns else words.columns
-    return words.mapInArrow(run, words.select(*kept).withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    return words.mapInArrow(run, words.withColumn("ids", F.lit(None).cast("array<int>")).schema)
 
 
 def frequent_words(texts: DataFrame, ranks: bytes) -> tuple[pa.Array, pa.Array]:
@@ -170,6 +168,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     rows = docs.select(F.col(doc_id).alias("id"), F.struct(F.col(doc_id), F.xxhash64(body)).alias("key"),
                        body.cast("binary").alias("text"))
     held = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def coded(column):
         """Of each slab: the words, their places among the held ones plus one (0: not held), and where they begin."""
@@ -187,6 +186,16 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
                     [batch.column("key").take(pa.array(row)), pa.array(starts[at] - offsets[row], pa.int32()),
                      words.dictionary.take(words.indices.take(pa.array(at)))], names=["key", "place", "word"])
 
+    def answer(batches):
+        encode = _encoding(shared.value).encode_ordinary
+        for batch in batches:
+            # Equal words follow each other, and are encoded once.
+            words = batch.column("word").dictionary_encode()
+            ids = [np.array(encode(word.decode()), dtype="<i4").tobytes() for word in words.dictionary.to_pylist()]
+            places = batch.column("place").to_numpy().astype(">u4").tobytes()
+            part = [places[4 * i:4 * i + 4] + ids[code] for i, code in enumerate(words.indices.to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(part, pa.binary())], names=["key", "part"])
+
     def compact(batches):
         for batch in parts(batches, "text", PART_BYTES):
             offsets, found = text_bytes(batch.column("text"))[1], [(np.empty(0, np.int64), np.empty(0, np.int64))]
@@ -203,8 +212,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
         for batch in parts(batches, "codes", PART_BYTES):
             data = batch.column("codes").to_pylist()
             codes = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(d, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for d in data)]).astype(np.int64)
-            rest = batch.column("returned").flatten()
-            ids = pa.concat_arrays([known, rest.field("ids") if len(rest) else known[:0]])
+            # Each part is a place, which put them in order, and the ids.
+            rest, begins = text_bytes(batch.column("returned").flatten())
+            rest = np.delete(rest.view("<i4"), begins[:-1] // 4)
+            ends = pa.array(begins // 4 - np.arange(len(begins)), pa.int32())
+            ids = pa.concat_arrays([known, pa.ListArray.from_arrays(ends, pa.array(rest, pa.int32())).cast(known.type)])
             gaps = codes == 0
             codes[gaps] = len(known) + np.arange(np.count_nonzero(gaps))
             found = ids.take(pa.array(np.where(gaps, codes, codes - 1)))
@@ -218,11 +230,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     rare = rows.select("key", "text").mapInArrow(scatter, f"key {key}, place int, word binary")
     # Equal words meet in one partition; adaptive execution splits a partition that grows too large.
     met = rare.hint("rebalance", "word").sortWithinPartitions("word")
-    returned = (encode_words(met, ranks).groupBy("key")
-                .agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("returned")))
+    returned = (met.mapInArrow(answer, f"key {key}, part binary").groupBy("key")
+                .agg(F.sort_array(F.collect_set("part")).alias("returned")))
     whole = rows.mapInArrow(compact, f"id {own}, key {key}, codes binary")
     joined = whole.join(returned, "key", "left").select(
-        "id", "codes", F.coalesce("returned", F.array().cast(returned.schema["returned"].dataType)).alias("returned"))
+        "id", "codes", F.coalesce("returned", F.array().cast("array<binary>")).alias("returned"))
     return joined.mapInArrow(gather, docs.select(doc_id, F.lit(None).cast("array<int>").alias("ids")).schema)
 
 
