@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
+from ..functions.jsontext import json_object, variant_text
 from ..functions.quantiles import long_quantile, long_sketch
 from ..functions.timeutil import seconds_between, ts_lit, tumbling
 
 IDLE_ALERT = "idle_detection"
 IDLE_MESSAGE = "Vehicle idle > 5 min"
+DEVICE_ALERT_COLUMNS = ["sequence_number", "event_id", "vehicle_id", "alert_code", "detection_time", "received_at", "delay_seconds"]
 ALERT_COLUMNS = ["vehicle_id", "alert_type", "message", "detection_time"]
 
 
@@ -35,6 +37,25 @@ def idle_windows(events: DataFrame, minutes: int = 5, min_ticks: int = 5) -> Dat
             .filter(F.col("idle_ticks") >= min_ticks))
 
 
+def device_alerts(bronze: DataFrame) -> DataFrame:
+    """Alerts that devices raise themselves, such as a panic button: one row each, as it first arrived.
+
+    Devices resend messages, so alerts with the same event id are one, as are
+    those without an id whose whole text is the same; ``alert_key`` tells them
+    apart.  No alert is dropped for being late or incomplete.
+    """
+    body = json_object(F.col("raw_payload"), "struct<event_id: variant, event_type: variant, payload: struct<alert_code: variant>>")
+    event_id = variant_text(F.col("_e.event_id"))
+    raised = bronze.withColumn("_e", body).where(variant_text(F.col("_e.event_type")) == "alert")
+    first = raised.select(
+        F.coalesce(F.concat(F.lit("id:"), event_id), F.concat(F.lit("text:"), F.sha2("raw_payload", 256))).alias("alert_key"),
+        F.struct(F.col("enqueued_time").alias("received_at"), "sequence_number", event_id.alias("event_id"), "vehicle_id",
+                 variant_text(F.col("_e.payload.alert_code")).alias("alert_code"), F.col("timestamp").alias("detection_time")).alias("_a"))
+    return (first.groupBy("alert_key").agg(F.min("_a").alias("_a")).select("alert_key", "_a.*")
+            .withColumn("delay_seconds", seconds_between(F.col("received_at"), F.col("detection_time")))
+            .select("alert_key", *DEVICE_ALERT_COLUMNS))
+
+
 def idle_candidates(windows: DataFrame) -> DataFrame:
     """Idle windows as alert candidates detected at the window end."""
     return windows.select("vehicle_id", F.lit(IDLE_ALERT).alias("alert_type"),

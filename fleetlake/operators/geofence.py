@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
-from ..functions.geo import point_segment_distance_m, ring_contains
+from ..functions.geo import haversine_km, point_segment_distance_m, ring_contains
+from ..functions.timeutil import seconds_between, utc_date
 from .sequence import with_previous
 
 GEOFENCE_ALERT = "geofence_breach"
@@ -126,6 +127,26 @@ def deviations_from_legs(events: DataFrame, legs: DataFrame, max_m: float = 500.
                     F.col("timestamp").alias("detection_time"), "route_id", "distance_m"))
 
 
+def route_progress(segments: DataFrame, routes: DataFrame, reach_m: float = 500.0, max_kmh: float = 150.0) -> DataFrame:
+    """How near each vehicle came to every waypoint of its route per UTC day, and when it first reached it.
+
+    Distances are to the straight legs between readings, so a waypoint passed
+    between two of them is reached.  Legs faster than ``max_kmh`` are position
+    errors.  Waypoints and legs without coordinates are left out.  Each task
+    folds its legs into one row per waypoint and day before they are shuffled.
+    """
+    hours = (F.unix_micros("event_at") - F.unix_micros("prev_event_at")) / 3.6e9
+    km = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("latitude"), F.col("longitude"))
+    legs = segments.where(km <= max_kmh * hours).select(
+        "vehicle_id", "event_at", utc_date(F.col("event_at")).alias("date_day"), "prev_lat", "prev_lon", "latitude", "longitude")
+    points = small(routes.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                   .select("vehicle_id", "route_id", "seq", "lat", "lon").distinct())
+    distance = point_segment_distance_m(*map(F.col, ("lat", "lon", "prev_lat", "prev_lon", "latitude", "longitude")))
+    return (legs.join(points, "vehicle_id").withColumn("_m", distance)
+            .groupBy("vehicle_id", "route_id", "seq", "date_day")
+            .agg(F.min("_m").alias("distance_m"), F.min(F.when(F.col("_m") <= reach_m, F.col("event_at"))).alias("reached_at")))
+
+
 def zone_dwell(events: DataFrame, zones: DataFrame, max_gap_s: int = 3600,
                cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Time each vehicle spends inside each zone per UTC day, and how often it enters.
@@ -135,7 +156,6 @@ def zone_dwell(events: DataFrame, zones: DataFrame, max_gap_s: int = 3600,
     day; an event inside a zone its previous event was not in counts as a
     visit.  One row per vehicle, zone and day with dwell time or a visit.
     """
-    from ..functions.timeutil import seconds_between, utc_date
     located = (events.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select("vehicle_id", "timestamp", "event_id", "latitude", "longitude"))
     paired = with_previous(zones_containing(located, zones, cell_deg), "vehicle_id", "timestamp", "event_id",

@@ -9,10 +9,16 @@ production.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import small
+from ..functions.jsontext import json_object, variant_text
 from ..functions.timeutil import add_months, as_utc, midnight_before, ts_lit
 
 HEX64 = "^[0-9a-fA-F]{64}$"
@@ -42,6 +48,81 @@ def anonymize(df: DataFrame, time_col: str, as_of, days: int = 90, salt: str = "
     })
 
 
+_BLANK = re.compile(r"[ \t\n\r]*")
+# Numbers are skipped, not read, as they may have any length; ``int`` refuses NaN and Infinity, which are not JSON.
+_JSON = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int)
+
+
+def _members(text: str) -> Iterator[tuple[str, str]]:
+    """(key, text of the value) of each member of a valid JSON object."""
+    at = _BLANK.match(text, text.index("{") + 1).end()
+    while text[at] != "}":
+        key, at = _JSON.raw_decode(text, at)
+        start = _BLANK.match(text, text.index(":", at) + 1).end()
+        end = _JSON.raw_decode(text, start)[1]
+        yield key, text[start:end]
+        at = _BLANK.match(text, end).end()
+        if text[at] == ",":
+            at = _BLANK.match(text, at + 1).end()
+
+
+def _with_members(text: str, values: dict) -> str:
+    """A JSON object with new values for some keys that it has, or without them where the value is null; the rest stays verbatim."""
+    kept = [(k, v if k not in values else json.dumps(values[k])) for k, v in _members(text) if values.get(k, v) is not None]
+    return "{" + ", ".join(f"{json.dumps(k)}: {v}" for k, v in kept) + "}"
+
+
+def anonymous_body(text: str | None, vehicle_id: str | None, latitude: float | None, longitude: float | None) -> str | None:
+    """A message text with these values in place of its own and without its driver; null unless it and its payload are objects."""
+    try:
+        if text is None or not isinstance(_JSON.decode(text), dict):
+            return None
+    except (ValueError, RecursionError):
+        return None
+    payloads = [value for key, value in _members(text) if key == "payload"]
+    if any(value[0] != "{" for value in payloads):
+        return None
+    text = _with_members(text, {"vehicle_id": vehicle_id})
+    if not payloads:
+        return text
+    inner = _with_members(payloads[-1], {"latitude": latitude, "longitude": longitude, "driver_id": None})
+    members = [(k, v) for k, v in _members(text) if k != "payload"] + [("payload", inner)]
+    return "{" + ", ".join(f"{json.dumps(k)}: {v}" for k, v in members) + "}"
+
+
+def anonymize_messages(bronze: DataFrame, as_of, days: int = 90, salt: str = "") -> DataFrame:
+    """Bronze rows with the personal data of old messages replaced inside their JSON text, as :func:`anonymize` does in silver.
+
+    Due are rows not yet stamped whose event time, or arrival where that is
+    null, lies before the cut-off.  The driver is always removed, and so are a
+    vehicle id that is not text and a coordinate that is not a number.  A due
+    text that is no JSON object, or whose payload is none, becomes null.
+    ``latitude``, ``longitude`` and ``driver_id`` show what the text now holds.
+    """
+    rows = bronze if "anonymized_at" in bronze.columns else bronze.withColumn("anonymized_at", F.lit(None).cast("timestamp"))
+    due = F.col("anonymized_at").isNull() & (F.coalesce("timestamp", "enqueued_time") < F.lit(midnight_before(as_of, days)))
+
+    @F.pandas_udf("string")
+    def rewrite(text: pd.Series, vehicle: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.Series:
+        given = (column.astype(object).where(column.notna(), None) for column in (text, vehicle, lat, lon))
+        return pd.Series([anonymous_body(*row) for row in zip(*given)], dtype=object)
+
+    def changed(columns: dict[str, Column]) -> dict[str, Column]:
+        return {name: F.when(F.col("_due"), value).otherwise(F.col(name)) for name, value in columns.items()}
+
+    place = json_object(F.col("raw_payload"), "struct<payload: struct<latitude: double, longitude: double, driver_id: variant>>")
+    read = (rows.withColumn("_due", F.coalesce(due, F.lit(False))).withColumn("_p", place)
+            .withColumns({"latitude": F.col("_p.payload.latitude"), "longitude": F.col("_p.payload.longitude"),
+                          "driver_id": variant_text(F.col("_p.payload.driver_id"))}).drop("_p")
+            .withColumns(changed({"vehicle_id": F.sha2(F.concat(F.lit(salt), "vehicle_id"), 256),
+                                  "latitude": half_away_round(F.col("latitude"), 2), "longitude": half_away_round(F.col("longitude"), 2),
+                                  "driver_id": F.lit(None).cast("string"), "anonymized_at": ts_lit(as_of)})))
+    # Only due texts go through Python.
+    old = F.when(F.col("_due"), F.col("raw_payload"))
+    return (read.withColumn("_new", rewrite(old, "vehicle_id", "latitude", "longitude"))
+            .withColumn("raw_payload", F.when(F.col("_due"), F.col("_new")).otherwise(F.col("raw_payload"))).drop("_due", "_new"))
+
+
 def audit_identifiers(df: DataFrame, as_of, days: int = 90, time_col: str = "timestamp") -> DataFrame:
     """Old rows, old rows with a non-hashed id, old rows with precise coordinates, and the verdict."""
     cutoff = midnight_before(as_of, days)

@@ -118,6 +118,32 @@ def anonymize_partitions(spark: SparkSession, path: str, as_of, time_col: str =
     return count
 
 
+def anonymize_bronze(spark: SparkSession, path: str, as_of, days: int = 90, salt: str = "") -> int:
+    """Remove personal data from old stored messages in place, rewriting only the date partitions that hold due rows.
+
+    Messages without an event time lie in a partition of their own and are
+    judged by their arrival.  Returns the number of partitions rewritten.
+    """
+    assert_not_stream_output(spark, path)
+    table = spark.read.option("mergeSchema", "true").parquet(path)
+    due = F.coalesce("timestamp", "enqueued_time") < F.lit(midnight_before(as_of, days))
+    if "anonymized_at" in table.columns:
+        due = due & F.col("anonymized_at").isNull()
+    touched = [tuple(r) for r in table.where(due).select(*DATE_PARTITIONS).distinct().collect()]
+    if touched:
+        within = F.lit(False)
+        for values in touched:
+            same = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(DATE_PARTITIONS, values)]
+            within = within | (same[0] & same[1] & same[2])
+        rewritten = privacy.anonymize_messages(table.where(within), as_of, days, salt).select(
+            *[c for c in table.columns if c not in (*DATE_PARTITIONS, "anonymized_at")], "anonymized_at", *DATE_PARTITIONS)
+        staged = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+        rewritten.write.partitionBy(*DATE_PARTITIONS).parquet(staged)
+        overwrite_partitions(spark.read.schema(rewritten.schema).parquet(staged), path, DATE_PARTITIONS)
+        _remove_own(spark, staged)
+    return len(touched)
+
+
 def compact_into(spark: SparkSession, source_path: str, dest_path: str,
                  target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Rewrite a date-partitioned table into fewer, larger files clustered by vehicle and time.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.broadcast import small
 from ..operators import alerts as alert_ops
 from ..operators import contracts as contract_ops
-from ..operators import control, costs, diagnostics, driving, enrich, episodes, geofence, monitoring, privacy, quality, reports
+from ..operators import control, costs, diagnostics, drift, driving, enrich, episodes, geofence, monitoring, privacy, quality, reports
 from ..operators import silver as silver_ops
 from ..operators import trips, vehicles
 from ..operators.bronze import add_date_parts
@@ -130,6 +130,11 @@ def trip_log(spark: SparkSession, root: str) -> DataFrame:
     return driving.trip_log(chain.segments(spark, root))
 
 
+def route_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Which waypoints of its planned route each vehicle reached on each day, when, and which it missed."""
+    return geofence.route_progress(chain.segments(spark, root), read_table(spark, root, "planned_routes"))
+
+
 def driver_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Weekly distance, hours, idling and harsh braking per driver, without drivers who objected."""
     chain.share_silver(spark, root)
@@ -164,6 +169,17 @@ def nightly_refresh(spark: SparkSession, root: str, store: str | None = None) ->
     return spark.read.parquet(f"{store}/daily_summary").select(*trips.DAILY_COLUMNS)
 
 
+def late_data_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Vehicle-days of the nightly summary that messages dropped as late change, before and after their repair.
+
+    ``store`` holds the tables of :func:`nightly_refresh`; nights that its
+    ledger lacks are run first.
+    """
+    store = store or _new_store(spark, "nightly")
+    nightly_refresh(spark, root, store)
+    return nightly.backfill(spark, store, read_table(spark, root, "weather_cells"))
+
+
 def _idle_alert_store(spark: SparkSession, root: str, store: str | None) -> str:
     store = store or _new_store(spark, "idle-alerts")
     flags = read_table(spark, root, "alert_flags")
@@ -171,6 +187,11 @@ def _idle_alert_store(spark: SparkSession, root: str, store: str | None) -> str:
     return store
 
 
+def device_alert_relay(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert that a device raised itself, once, with the time it took to arrive."""
+    return alert_ops.device_alerts(chain.deliveries(spark, root)).select(*alert_ops.DEVICE_ALERT_COLUMNS)
+
+
 def idle_alert_stream_multi_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Outcome of every idle alert when messages arrive in daily batches, some of them late."""
     return nightly.stored_outcomes(spark, _idle_alert_store(spark, root, store))
@@ -534,6 +555,11 @@ def contract_impact(spark: SparkSession, root: str) -> DataFrame:
     return contract_ops.contract_impact(chain.deliveries(spark, root), current, candidate)
 
 
+def schema_drift_profile(spark: SparkSession, root: str) -> DataFrame:
+    """JSON fields and types that devices really send, since when, and whether the event contract knows them."""
+    return drift.schema_drift(read_messages(spark, root))
+
+
 # --------------------------------------------------------------- quality ----
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -616,6 +642,12 @@ def anonymize_history(spark: SparkSession, root: str, as_of=PRIVACY_AS_OF) -> Da
     return privacy.anonymize(chain.silver_events(spark, root), "timestamp", as_of)
 
 
+def bronze_anonymize(spark: SparkSession, root: str, as_of=PRIVACY_AS_OF) -> DataFrame:
+    """Captured messages with the personal data of those older than 90 days removed from their JSON text."""
+    return privacy.anonymize_messages(chain.bronze(spark, root), as_of).select(
+        "sequence_number", "vehicle_id", "timestamp", "latitude", "longitude", "driver_id", "raw_payload", "anonymized_at")
+
+
 def gdpr_audit(spark: SparkSession, root: str, as_of=PRIVACY_AS_OF) -> DataFrame:
     """Audit of old trip events after pseudonymisation."""
     return privacy.audit_identifiers(anonymize_history(spark, root, as_of), as_of)

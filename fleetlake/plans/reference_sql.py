@@ -1088,3 +1088,83 @@ SELECT vehicle_id, 'idle_detection' AS alert_type, 'Vehicle idle > 5 min' AS mes
        CASE WHEN failure_reason IS NULL THEN 'delivered' ELSE 'dead_letter' END AS outcome, failure_reason
 FROM judged
 """
+
+DEVICE_ALERT_RELAY_SQL = f"""
+WITH raised AS (
+  SELECT *, CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id') END AS event_id,
+         CASE WHEN json_type(j, '$.payload.alert_code') = 'VARCHAR' THEN json_extract_string(j, '$.payload.alert_code') END AS alert_code
+  FROM ({BRONZE_ROWS_SQL}) WHERE json_type(j, '$.event_type') = 'VARCHAR' AND json_extract_string(j, '$.event_type') = 'alert'
+)
+SELECT sequence_number, event_id, vehicle_id, alert_code, timestamp AS detection_time, enqueued_time AS received_at,
+       CAST(epoch_us(enqueued_time) // 1000000 - epoch_us(timestamp) // 1000000 AS BIGINT) AS delay_seconds
+FROM raised
+QUALIFY row_number() OVER (PARTITION BY event_id, CASE WHEN event_id IS NULL THEN raw_payload END ORDER BY enqueued_time, sequence_number) = 1
+"""
+
+ROUTE_PROGRESS_SQL = f"""
+WITH {_SEGMENTS}, lengths AS ({GEODESIC_SEGMENT_DISTANCE_SQL}),
+legs AS (
+  SELECT s.* FROM seg s JOIN (SELECT DISTINCT event_id, vehicle_id, event_at, geodesic_km FROM lengths) l USING (event_id, vehicle_id, event_at)
+  WHERE l.geodesic_km IS NOT NULL AND NOT l.geodesic_km / ((epoch_us(s.event_at) - epoch_us(s.prev_event_at)) / 3.6e9) > 150
+),
+points AS (SELECT DISTINCT vehicle_id, route_id, seq, lat, lon FROM planned_routes WHERE lat IS NOT NULL AND lon IS NOT NULL),
+flat AS (
+  SELECT p.vehicle_id, p.route_id, p.seq, g.event_at, 6371000.0 * cos(radians(p.lat)) AS kx,
+         kx * radians(g.prev_lon - p.lon) AS ax, 6371000.0 * radians(g.prev_lat - p.lat) AS ay,
+         kx * radians(g.longitude - g.prev_lon) AS dx, 6371000.0 * radians(g.latitude - g.prev_lat) AS dy
+  FROM points p JOIN legs g USING (vehicle_id)
+),
+near AS (
+  SELECT *, CASE WHEN dx * dx + dy * dy > 0 THEN greatest(0.0, least(1.0, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) ELSE 0.0 END AS t,
+         sqrt((ax + t * dx) ** 2 + (ay + t * dy) ** 2) AS m
+  FROM flat
+)
+SELECT vehicle_id, route_id, seq, CAST(event_at AS DATE) AS date_day, min(m) AS distance_m, min(event_at) FILTER (WHERE m <= 500) AS reached_at
+FROM near GROUP BY ALL
+"""
+
+_CONTRACT_FIELDS = (["object ", "object /payload", "array /payload/diagnostic_codes", "string /payload/diagnostic_codes/*"]
+                    + [f"string /{f}" for f in _TEXT_FIELDS] + [f"number /payload/{f}" for f in _READ_FIELDS])
+
+SCHEMA_DRIFT_PROFILE_SQL = f"""
+WITH RECURSIVE bodies AS (
+  SELECT DISTINCT sequence_number, timezone('UTC', enqueued_time) AS enqueued_time, decode(body) AS raw
+  FROM telemetry_messages WHERE json_valid(decode(body))
+),
+nodes AS (SELECT b.sequence_number, t.id, t.parent, t.key, t.type FROM bodies b, json_tree(b.raw) t),
+repeated AS (
+  SELECT DISTINCT n.sequence_number FROM nodes n JOIN nodes p ON p.sequence_number = n.sequence_number AND p.id = n.parent
+  WHERE p.type = 'OBJECT' GROUP BY n.sequence_number, n.parent, n.key HAVING count(*) > 1
+),
+walked AS (
+  SELECT sequence_number, id, type, '' AS path FROM nodes WHERE parent IS NULL
+  UNION ALL
+  SELECT n.sequence_number, n.id, n.type,
+         w.path || '/' || CASE WHEN w.type = 'ARRAY' THEN '*' ELSE replace(replace(n.key, '~', '~0'), '/', '~1') END
+  FROM walked w JOIN nodes n ON n.sequence_number = w.sequence_number AND n.parent = w.id
+),
+named AS (
+  SELECT DISTINCT w.sequence_number, w.path,
+         CASE w.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM walked w ANTI JOIN repeated r USING (sequence_number)
+)
+SELECT CASE WHEN json_type(b.raw) = 'OBJECT' AND json_type(b.raw, '$.schema_version') = 'VARCHAR'
+            THEN json_extract_string(b.raw, '$.schema_version') ELSE '1.0.0' END AS schema_version,
+       n.path, n.json_type, count(*) AS messages, min(b.enqueued_time) AS first_seen_at, max(b.enqueued_time) AS last_seen_at,
+       n.json_type || ' ' || n.path IN ({", ".join(f"'{f}'" for f in _CONTRACT_FIELDS)}) AS in_contract
+FROM named n JOIN bodies b USING (sequence_number)
+GROUP BY ALL
+"""
+
+_MEASURES = ["total_events", "total_distance_km", "total_drive_hours", "avg_speed_kmh", "max_speed_kmh", "est_fuel_consumed_percent"]
+
+LATE_DATA_BACKFILL_SQL = f"""
+WITH published AS ({NIGHTLY_REFRESH_SQL}), corrected AS ({DAILY_VEHICLE_STATS_SQL})
+SELECT c.vehicle_day_id, c.vehicle_id, c.date_day, p.total_events AS published_events, c.total_events AS corrected_events,
+       p.total_distance_km AS published_distance_km, c.total_distance_km AS corrected_distance_km,
+       p.total_drive_hours AS published_drive_hours, c.total_drive_hours AS corrected_drive_hours
+FROM corrected c LEFT JOIN published p USING (vehicle_day_id)
+WHERE p.vehicle_day_id IS NULL
+   OR {" OR ".join(f"(p.{m} IS NULL) <> (c.{m} IS NULL) OR coalesce(abs(p.{m} - c.{m}) > 1e-6, false)" for m in _MEASURES)}
+"""

@@ -23,7 +23,7 @@ from ..operators.tables import table_exists
 from ..sources.messages import stream_messages, stream_table
 from ..functions.timeutil import utc_date
 from . import increments
-from .sinks import BATCH_COLUMN, append_batch
+from .sinks import BATCH_COLUMN, append_batch, read_batches
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("sequence_number", T.LongType()),
@@ -286,6 +286,25 @@ def vehicle_state_table(spark: SparkSession, state_path: str) -> DataFrame:
     return current_vehicle_state(spark, state_path).select(*vehicles.STATE_COLUMNS)
 
 
+def start_device_alerts(spark: SparkSession, bronze_path: str, history_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Append every alert that a device raised itself to the alert history, once and however late it arrives.
+
+    Known alerts are found in the history, not in streaming state, so no
+    watermark ends the search.  A retried micro-batch replaces its own rows.
+    """
+    def relay(df: DataFrame, batch_id: int) -> None:
+        found = alert_ops.device_alerts(df)
+        if table_exists(spark, history_path):
+            known = read_batches(spark, history_path).where(F.col(BATCH_COLUMN) < batch_id)
+            found = found.join(known.select("alert_key"), "alert_key", "left_anti")
+        append_batch(found, history_path, batch_id)
+
+    writer = (stream_table(spark, bronze_path, BRONZE_SCHEMA).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(relay))
+    return _trigger(writer, trigger).start()
+
+
 # -------------------------------------------------------------- contracts ---
 
 def start_quarantine(spark: SparkSession, bronze_path: str, rejected_path: str, accepted_path: str,

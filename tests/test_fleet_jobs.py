@@ -18,6 +18,9 @@ CASES = [
     ("driver_scorecard", reference_sql.DRIVER_SCORECARD_SQL),
     ("vehicle_fault_codes", reference_sql.VEHICLE_FAULT_CODES_SQL),
     ("idle_threshold_backtest", reference_sql.IDLE_THRESHOLD_BACKTEST_SQL),
+    ("device_alert_relay", reference_sql.DEVICE_ALERT_RELAY_SQL),
+    ("route_progress", reference_sql.ROUTE_PROGRESS_SQL),
+    ("schema_drift_profile", reference_sql.SCHEMA_DRIFT_PROFILE_SQL),
 ]
 
 
@@ -166,3 +169,108 @@ def test_idle_alerts_over_batches_and_after_compaction(spark, small_lake, tmp_pa
     compact_batches(spark, history, last)
     assert_rows_equal(spark_rows(nightly.stored_outcomes(spark, store).select(*cols)), expected)
     assert len(spark.read.parquet(_compactions(spark, history)[-1][1]).inputFiles()) == 1 < len(nightly.finished_runs(spark, store))
+
+
+def test_backfill_repairs_the_summary_and_then_finds_nothing(spark, small_lake, tmp_path, monkeypatch):
+    from fleetlake.plans import nightly
+    store, upsert = str(tmp_path / "store"), nightly.upsert_partitions
+    cols, expected = duck_folder(small_lake, reference_sql.LATE_DATA_BACKFILL_SQL)
+    assert expected
+    queries.nightly_refresh(spark, small_lake, store)
+    grid = spark.read.parquet(f"{small_lake}/weather_cells.parquet")
+
+    def fails_late(spark, path, *rest):
+        upsert(spark, path, *rest)
+        if path.endswith("/daily_summary"):
+            raise Stopped
+
+    monkeypatch.setattr(nightly, "upsert_partitions", fails_late)
+    with pytest.raises(Stopped):
+        nightly.backfill(spark, store, grid)
+    monkeypatch.setattr(nightly, "upsert_partitions", upsert)
+    assert_rows_equal(spark_rows(nightly.backfill(spark, store, grid).select(*cols)), expected)
+    cols, whole = duck_folder(small_lake, reference_sql.DAILY_VEHICLE_STATS_SQL)
+    assert_rows_equal(spark_rows(spark.read.parquet(f"{store}/daily_summary").select(*cols)), whole)
+    cols, whole = duck_folder(small_lake, reference_sql.TRIP_FACTS_SQL)
+    assert_rows_equal(spark_rows(spark.read.parquet(f"{store}/trip_facts").select(*cols)), whole)
+    assert nightly.backfill(spark, store, grid).count() == 0
+
+
+# ------------------------------------------------- messages (all made up) ---
+
+def captured(spark, bodies):
+    rows = [(n, str(n % 2), at(60 * n), None, bytearray(body if isinstance(body, bytes) else body.encode())) for n, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "sequence_number long, partition_id string, enqueued_time timestamp, partition_key string, body binary")
+
+
+def test_fields_of_messages_at_any_depth(spark):
+    from fleetlake.operators.drift import schema_drift
+    deep = '{"a": [1, 2.5, "x", [null]], "schema_version": "2", "~/": {"*": true}}'
+    bodies = [deep, deep, '{"payload": {"latitude": 1e999}, "schema_version": 2}', "7", '{"a": 1, "a": 2}', '{"b": {"a": 1, "a": 2}}', "{} {}", "",
+              "[NaN]", b'"\xff"', '{"n": ' + "9" * 5000 + "}"]
+    messages = captured(spark, bodies)
+    found = {(r.schema_version, r.path, r.json_type, r.messages, r.in_contract) for r in schema_drift(messages.union(messages)).collect()}
+    assert found == {
+        ("2", "", "object", 2, True), ("2", "/a", "array", 2, False), ("2", "/a/*", "number", 2, False), ("2", "/a/*", "string", 2, False),
+        ("2", "/a/*", "array", 2, False), ("2", "/a/*/*", "null", 2, False), ("2", "/schema_version", "string", 2, True),
+        ("2", "/~0~1", "object", 2, False), ("2", "/~0~1/*", "boolean", 2, False),
+        ("1.0.0", "", "object", 2, True), ("1.0.0", "/payload", "object", 1, True), ("1.0.0", "/payload/latitude", "number", 1, True),
+        ("1.0.0", "/schema_version", "number", 1, False), ("1.0.0", "", "number", 1, False), ("1.0.0", "/n", "number", 1, False)}
+    assert schema_drift(messages.limit(0)).count() == 0
+
+
+def test_device_alerts_reach_the_history_once(spark, tmp_path):
+    from fleetlake.operators import alerts
+    from fleetlake.operators.bronze import bronze_ingest
+    from fleetlake.streaming import jobs
+    alert = '{"event_type": "alert", "event_id": "%s", "vehicle_id": "V", "timestamp": "2025-03-02T23:59:59.9Z", "payload": {"alert_code": %s}}'
+    nameless = '{"event_type": "alert", "payload": 3}'
+    bodies = [alert % ("a", '"SOS"'), alert % ("b", "1"), nameless, '{"event_type": "Alert", "event_id": "c"}', alert % ("a", '"late copy"'), nameless,
+              nameless + " ", "alert"]
+    bronze = bronze_ingest(captured(spark, bodies))
+    expected = {(0, "a", "V", "SOS", 1), (1, "b", "V", None, 61), (2, None, None, None, None), (6, None, None, None, None)}
+    columns = ["sequence_number", "event_id", "vehicle_id", "alert_code", "delay_seconds"]
+    assert {tuple(r) for r in alerts.device_alerts(bronze).select(columns).collect()} == expected
+    table, history = str(tmp_path / "bronze"), str(tmp_path / "history")
+    for numbers in ((0, 1, 2), (3, 4, 5), (6, 7)):
+        bronze.where(bronze.sequence_number.isin(*numbers)).write.mode("append").partitionBy("year", "month", "day").parquet(table)
+        jobs.start_device_alerts(spark, table, history, str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    assert sorted(map(str, spark.read.parquet(history).select(columns).collect())) == sorted(map(str, alerts.device_alerts(bronze).select(columns).collect()))
+
+
+def test_personal_data_leaves_old_message_texts(spark, tmp_path):
+    import hashlib
+    import json
+    from fleetlake.operators.bronze import bronze_ingest
+    from fleetlake.operators.privacy import anonymize_messages
+    from fleetlake.plans.maintenance import anonymize_bronze
+    old, new = "2025-03-01T00:00:00Z", "2025-03-02T12:00:00Z"
+    body = '{"vehicle_id": %s, "timestamp": "%s", "n": 1.10, "payload": {"latitude": %s, "longitude": -5.005, "driver_id": "D", "x": [1e999, {"driver_id": 1}]}}'
+    bodies = [body % ('"V"', old, "52.126"), body % ("7", old, '"north"'), body % ('"V"', new, "52.126"), '{"timestamp": "%s", "payload": []}' % old,
+              '{"timestamp": "%s", "vehicle_id": "W"}' % old, "broken", '{"timestamp": "%s", "payload": {"driver_id": "D", "driver_id": 5}}' % old]
+    bronze = bronze_ingest(captured(spark, bodies))
+    as_of = "2025-05-31T08:00:00Z"
+    once = anonymize_messages(bronze, as_of)
+    rows = {r.sequence_number: r for r in once.collect()}
+    name = hashlib.sha256(b"V").hexdigest()
+    rest = '"timestamp": "%s", "n": 1.10, "payload": {%s"longitude": -5.01, "x": [1e999, {"driver_id": 1}]}}'
+    assert rows[0].raw_payload == f'{{"vehicle_id": "{name}", ' + rest % (old, '"latitude": 52.13, ')
+    assert rows[1].raw_payload == "{" + rest % (old, "")
+    assert (rows[0].vehicle_id, rows[0].latitude, rows[0].longitude, rows[0].driver_id) == (name, 52.13, -5.01, None)
+    # Not old enough: a newer event, and a broken message that arrived later.
+    assert [(rows[n].raw_payload, rows[n].anonymized_at) for n in (2, 5)] == [(bodies[2], None), (bodies[5], None)]
+    assert (rows[2].driver_id, rows[2].latitude) == ("D", 52.126)
+    assert rows[3].raw_payload is None and rows[3].anonymized_at is not None
+    assert json.loads(rows[4].raw_payload) == {"timestamp": old, "vehicle_id": hashlib.sha256(b"W").hexdigest()}
+    assert json.loads(rows[6].raw_payload) == {"timestamp": old, "payload": {}}
+    assert sorted(map(str, anonymize_messages(once, as_of).collect())) == sorted(map(str, rows.values()))
+    table = str(tmp_path / "bronze")
+    bronze.write.partitionBy("year", "month", "day").parquet(table)
+    assert anonymize_bronze(spark, table, as_of) == 1
+    columns = ["sequence_number", "vehicle_id", "raw_payload", "anonymized_at"]
+    stored = spark.read.option("mergeSchema", "true").parquet(table).select(columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, once.select(columns).collect()))
+    assert anonymize_bronze(spark, table, as_of) == 0
+    # Later the broken message, which has no event time, is due by its arrival.
+    assert anonymize_bronze(spark, table, "2025-06-02T00:00:00Z") == 2
+    assert spark.read.parquet(table).where("raw_payload is not null").count() == 5
