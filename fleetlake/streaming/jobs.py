@@ -320,10 +320,10 @@ def start_quarantine(spark: SparkSession, bronze_path: str, rejected_path: str,
     src = stream_table(spark, bronze_path, BRONZE_SCHEMA)
     verdicts = contracts.validate_contract(src)
     stamp = F.lit(as_of_instant(as_of)) if as_of is not None else F.current_timestamp()
-    rejected = (verdicts.filter(~F.col("is_valid"))
+    rejected = (contracts.with_verdict(verdicts, False)
                 .select("sequence_number", "enqueued_time", "schema_version", "rules", "raw_payload",
                         stamp.alias("quarantined_at")))
-    accepted = verdicts.filter(F.col("is_valid")).drop("schema_version", "is_valid", "rules")
+    accepted = contracts.with_verdict(verdicts, True).drop("schema_version", "is_valid", "rules")
     q1 = _trigger(rejected.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_root}/rejected"),
                   trigger).start(rejected_path)
     q2 = _trigger(accepted.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_root}/accepted")
