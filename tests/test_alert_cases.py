@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import ring_contains
+from fleetlake.functions.jsontext import may_hold_text
 from fleetlake.operators import alerts, control, episodes, geofence
+from fleetlake.plans import chain
+from fleetlake.sources import MESSAGE_SCHEMA, read_messages
 
 UTC = timezone.utc
 T0 = datetime(2025, 3, 5, 12, 0)
@@ -267,3 +270,19 @@ def test_noisiest_vehicles_ranks_with_ties_by_id(spark):
         "vehicle_id string, dlq_ingest_time timestamp")
     out = [(r.rank, r.vehicle_id, r.blocked_count) for r in monitoring.noisiest_vehicles(dlq, T0, k=2).collect()]
     assert out == [(1, "A", 2), (2, "B", 2)]
+
+
+def test_only_messages_that_may_name_an_admitted_vehicle_are_parsed(spark, tmp_path):
+    # Made-up messages: a plain id, one written with an escape, and other vehicles.
+    bodies = ['{"event_id":"a","timestamp":"2025-03-10T08:00:00Z","vehicle_id":"VEH000002"}',
+              '{"event_id":"b","timestamp":"2025-03-10T08:01:00Z","vehicle_id":"\\u0056EH000002"}',
+              '{"event_id":"c","timestamp":"2025-03-10T08:02:00Z","vehicle_id":"VEH000003"}',
+              '{"event_id":"VEH000002","timestamp":"2025-03-10T08:03:00Z","vehicle_id":"VEH000004"}']
+    rows = [(i, "0", T0, None, body.encode()) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "telemetry_messages.parquet"))
+    flags = spark.createDataFrame([("route_deviation", True, ["VEH000002"], 10)], control.FLAG_SCHEMA)
+    events = chain.admitted_events(spark, str(tmp_path), flags, "route_deviation")
+    assert sorted(r.event_id for r in events.collect()) == ["a", "b"]
+    text = F.col("body").cast("string")
+    kept = read_messages(spark, str(tmp_path)).where(may_hold_text(text, ["VEH000002"]))
+    assert sorted(r.sequence_number for r in kept.collect()) == [0, 1, 3]
