@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -256,3 +257,16 @@ def test_cost_per_event_without_events_and_anomaly_filter_after_window(spark):
     rows = costs.cost_anomalies(_usage(spark, days), date(2025, 3, 10)).collect()
     assert [(r.usage_date, r.status) for r in rows] == [(date(2025, 3, 1), "High Anomaly")]
     assert rows[0].avg_7d == pytest.approx(100.0)
+
+
+def test_impact_of_a_stricter_contract_takes_one_parse(spark):
+    candidate = replace(contracts.CONTRACT_1_0_0, required=(*contracts.CONTRACT_1_0_0.required, "schema_version"))
+    # Made-up messages: without a version, with one, twice the same delivery, and one that fails today already.
+    event = '{"event_id":"a","timestamp":"2025-03-10T08:00:00Z","vehicle_id":"VEH000001","event_type":"position"'
+    bodies = [(1, event + "}"), (2, event + ',"schema_version":"1.0.0"}'), (1, event + "}"), (3, '{"event_id":"a"}')]
+    rows = spark.createDataFrame(bodies, "sequence_number long, raw_payload string")
+    impact = contracts.contract_impact(rows, contracts.CONTRACT_1_0_0, candidate)
+    assert [tuple(r) for r in impact.collect()] == [("required", 1)]
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+    verdicts = contracts.validate_contract(rows).select("rules")
+    assert parses(impact) == parses(verdicts) > 0
