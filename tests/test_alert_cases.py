@@ -286,3 +286,13 @@ def test_only_messages_that_may_name_an_admitted_vehicle_are_parsed(spark, tmp_p
     text = F.col("body").cast("string")
     kept = read_messages(spark, str(tmp_path)).where(may_hold_text(text, ["VEH000002"]))
     assert sorted(r.sequence_number for r in kept.collect()) == [0, 1, 3]
+
+
+def test_idle_runs_read_the_events_once(spark, tmp_path):
+    # Made-up ticks across hours, with a drive between two of the stretches.
+    ticks = _ticks(spark, [0, 30, 59, 61, 200, 260]).union(_ticks(spark, [100], speed=30.0))
+    ticks.write.parquet(str(tmp_path / "events"))
+    runs = episodes.idle_runs(spark.read.parquet(str(tmp_path / "events")))
+    assert sorted((r.episode_start, r.episode_end, r.ticks) for r in runs.collect()) == [
+        (T0, T0 + timedelta(minutes=61), 4), (T0 + timedelta(minutes=200), T0 + timedelta(minutes=260), 2)]
+    assert runs._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
