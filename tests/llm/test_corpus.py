@@ -97,7 +97,7 @@ def test_repeated_passages_are_found_and_cut(spark):
     docs = table(spark, texts)
     found = substring_dedup.repeated_passages(docs)
     rows = {(r.doc_id, r.source_id): r for r in found.collect()}
-    assert rows.keys() == {(2, 0), (4, 3), (6, 0)}
+    assert rows.keys() == {(2, 0), (4, 3), (6, 0), (6, 2)}
     assert (rows[2, 0].start_word, rows[2, 0].end_word, rows[2, 0].source_start_word) == (0, 70, 90)
     assert (rows[4, 3].start_word, rows[4, 3].end_word, rows[4, 3].agreeing_words) == (40, 119, 78)
     left = {r.doc_id: r.text for r in substring_dedup.without_passages(docs, found).collect()}
@@ -131,6 +131,38 @@ def test_repeat_is_found_where_its_halves_occur_earlier_elsewhere(spark):
     assert [(r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start_word) for r in rows] == [(4, 3, 40, 100, 40)]
 
 
+def test_edited_repeat_is_found_where_its_unchanged_runs_occur_earlier_elsewhere(spark):
+    words = [f"w{i}" for i in range(60)]
+    edited = [f"new{i}" if i % 10 == 9 else word for i, word in enumerate(words)]
+    around = lambda name, words: " ".join([*(f"{name}a{i}" for i in range(40)), *words, *(f"{name}b{i}" for i in range(40))])
+    texts = [*(around(f"part{i}", words[i:i + 9]) for i in range(0, 60, 10)), around("source", words), around("copy", edited)]
+    rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.agreeing_words) for r in rows] == [(7, 6, 54)]
+
+
+def test_equal_texts_refer_to_the_first_of_them(spark):
+    text, other = prose(120, 20), prose(70, 21)
+    texts = [text, text.upper(), other + " " + text, text, None, other + " " + text]
+    rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in rows} == {
+        (1, 0, 0, 120), (3, 0, 0, 120), (2, 0, 70, 190), (5, 2, 0, 190)}
+
+
+def test_passages_keep_shared_seeds_whichever_seeds_are_common():
+    for case in range(300):
+        dice = random.Random(case)
+        words = np.array([dice.getrandbits(64) for _ in range(250)], dtype=np.uint64)
+        other = np.array([dice.getrandbits(64) for _ in range(250)], dtype=np.uint64)
+        other[100:150] = words[100:150]
+        # Made-up edits: ten of the fifty shared words.
+        other[100 + np.array(dice.sample(range(50), 10))] += np.uint64(1)
+        every = [substring_dedup.seeds_of(w, np.zeros(250, dtype=int), np.empty(0, np.uint64))[1] for w in (words, other)]
+        seeds = np.unique(np.concatenate(every))
+        common = seeds[np.array([dice.random() for _ in seeds]) < dice.choice([0.02, 0.1, 0.5, 1])]
+        kept = [substring_dedup.seeds_of(w, np.zeros(250, dtype=int), common)[1] for w in (words, other)]
+        assert len(np.intersect1d(*kept)) >= 3
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = hilbert.hilbert_index(cells, 3)
