@@ -4,8 +4,9 @@ These change stored Parquet tables, so they follow three rules:
 
 * only partitions that hold affected rows are read and rewritten (partition
   filters prune the scan, dynamic partition overwrite replaces just those);
-* a table written by a streaming file sink (it has a ``_spark_metadata``
-  log) is never rewritten in place, because its readers trust that log;
+* a table written by a stream (it has a ``_spark_metadata`` log, or the
+  ledger of the silver job) is never rewritten in place, because its readers
+  trust that log;
 * nothing is deleted by hand: a job that must drop whole partitions writes
   the new version of the table to a new location instead.
 """
@@ -35,10 +36,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def assert_not_stream_output(spark: SparkSession, path: str) -> None:
-    """Refuse to rewrite a table that a streaming file sink maintains."""
+    """Refuse to rewrite a table that a streaming file sink or the streaming silver job maintains."""
+    from ..streaming.jobs import LEDGER
     hpath, fs = _hadoop_fs(spark, path)
-    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_spark_metadata")
-    if fs.exists(log):
+    logs = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, name) for name in ("_spark_metadata", LEDGER)]
+    if any(fs.exists(log) for log in logs):
         raise ValueError(f"{path} is written by a streaming query; rewrite a copy, not the live table")
 
 
