@@ -49,3 +49,8 @@ def test_capture_scan_reads_only_needed_columns(spark):
     plan = _plan(trips.daily_vehicle_stats(trips.trip_segments(trips.stage_trips(events.withColumns(
         {"weather_condition": F.lit("x"), "region": F.lit("y")})))))
     assert "ReadSchema: struct<sequence_number:bigint,enqueued_time:timestamp,body:binary>" in plan
+
+
+def test_messages_are_dealt_out_before_their_parse(spark):
+    above, below = _plan(queries.bronze_ingest(spark, lake("sf0.001"))).split("Exchange hashpartitioning(sequence_number")
+    assert "from_json" in above and "from_json" not in below
