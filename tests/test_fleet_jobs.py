@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from fleetlake.operators import diagnostics, driving, episodes
+from fleetlake.operators import diagnostics, driving, episodes, trips
 from fleetlake.plans import queries, reference_sql
 
 from .conftest import assert_rows_equal, duck_run, lake, spark_rows
@@ -150,6 +150,25 @@ def test_nightly_runs_resume_and_repeat_without_a_trace(spark, small_lake, tmp_p
     assert before == {t: sorted(map(str, spark.read.parquet(f"{store}/{t}").collect())) for t in tables}
 
 
+def test_a_night_leaves_settled_days_of_segments_alone(spark, small_lake, tmp_path):
+    import glob
+    from fleetlake.plans import nightly
+    store = str(tmp_path / "store")
+    grid, messages = spark.read.parquet(f"{small_lake}/weather_cells.parquet"), spark.read.parquet(f"{small_lake}/telemetry_messages.parquet")
+    written = []
+
+    def night(spark, store, run, arrived, as_of):
+        nightly.refresh(spark, store, run, arrived, as_of, grid)
+        written.append(set(glob.glob(f"{store}/trip_segments/date_day=2025-03-03/*.parquet")))
+
+    nightly.run_all(spark, store, messages, night)
+    assert written[0] != written[1] == written[2] == written[-1]
+    # What is kept and what is added make up the same table as all events at once.
+    whole = trips.trip_segments(trips.stage_trips(spark.read.parquet(f"{store}/enriched")))
+    stored = spark.read.parquet(f"{store}/trip_segments").select(*whole.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_idle_alerts_over_batches_and_after_compaction(spark, small_lake, tmp_path):
     from fleetlake.plans import nightly
     from fleetlake.streaming.sinks import _compactions, compact_batches
