@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import exact_dedup, hilbert, language, packing, ppm, quality_rules, sentencepiece_codec, simhash
 from fleetlake.llm import queries, substring_dedup, url_filter
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.words import pieces
 
 from ..conftest import lake
 
@@ -235,6 +236,54 @@ def test_ppm_predicts_a_distribution(monkeypatch):
     assert 0.85 < sum(first) <= 1
 
 
+def ppm_by_hand(training: list[str], text: str) -> float:
+    """log10 probability of a text, byte by byte, from plain counts of what followed each context."""
+    stream = lambda t: b" " + b"".join(w.encode() + b" " for w in words_of(lower(t))) + b"\n"
+    seen: dict = {}
+    for data in map(stream, training):
+        for i in range(1, len(data)):
+            for order in range(min(i, 5) + 1):
+                seen.setdefault(data[i - order:i], Counter())[data[i]] += 1
+    score, data = 0.0, stream(text)
+    for i in range(1, len(data)):
+        excluded: set = set()
+        for order in range(min(i, 5), -1, -1):
+            every = seen.get(data[i - order:i], {})
+            left = {b: n for b, n in every.items() if b not in excluded}
+            if data[i] in left:
+                score += log10((2 * left[data[i]] - 1) / (2 * sum(left.values())))
+                break
+            if left:
+                score += log10(len(left) / (2 * sum(left.values())))
+            excluded |= set(every)
+        else:
+            score -= log10(256 - len(excluded))
+    return score
+
+
+def test_ppm_predicts_across_words(spark):
+    texts = [*[t for t in ODD if t is None or len(t) < 100], *[prose(50, s) for s in range(12)], "Naïve unseen-word " + prose(9, 1)]
+    texts += [" ".join(reversed(words_of(texts[-2])))]
+    training = [t for i, t in enumerate(texts) if i % 4]
+    found = {r.doc_id: r.score for r in ppm.score_texts(table(spark, texts), F.col("doc_id") % 4 != 0).collect()}
+    assert found == pytest.approx({i: ppm_by_hand(training, t) for i, t in enumerate(texts)})
+    # The same words in another order are another text.
+    assert abs(found[len(texts) - 1] - found[len(texts) - 3]) > 1
+
+
+def test_long_texts_keep_their_context_between_stretches(monkeypatch):
+    text = (prose(60, 3) + "  a b c \n " + prose(9, 4)).encode()
+    def symbols():
+        found = Counter()
+        for stretch, sign in ppm._stretches(text):
+            for symbol in ppm._symbols([stretch])[0].tolist():
+                found[symbol] += sign
+        return {symbol: n for symbol, n in found.items() if n}
+    whole = symbols()
+    monkeypatch.setattr(ppm, "pieces", lambda data: pieces(data, 3))
+    assert len(list(ppm._stretches(text))) > 100 and symbols() == whole
+
+
 def test_large_trie_keeps_rare_contexts(spark, monkeypatch):
     letters = np.random.default_rng(3).integers(97, 123, (40_000, 10), dtype=np.uint8)
     words = sorted({row.tobytes() for row in letters})
