@@ -213,6 +213,10 @@ def test_backfill_repairs_the_summary_and_then_finds_nothing(spark, small_lake,
     cols, whole = duck_folder(small_lake, reference_sql.TRIP_FACTS_SQL)
     assert_rows_equal(spark_rows(spark.read.parquet(f"{store}/trip_facts").select(*cols)), whole)
     assert nightly.backfill(spark, store, grid).count() == 0
+    # The first repair stores the facts it corrects, the second finds none.
+    changed = spark.read.parquet(f"{store}/changed_facts")
+    assert {r["batch_id"] for r in changed.select("batch_id").distinct().collect()} == {nightly.finished_runs(spark, store)[-2]["batch_id"]}
+    assert changed.drop("batch_id").exceptAll(spark.read.parquet(f"{store}/trip_facts").select(*changed.drop("batch_id").columns)).isEmpty()
 
 
 # ------------------------------------------------- messages (all made up) ---
